@@ -1,18 +1,293 @@
-"""DuckDB statements that state what some jobs return, used to test them.
+"""DuckDB statements that state what the standard jobs return, to test them.
 
-Each statement is its own ``<job>.sql`` file beside the jobs in this package
-and reads the source tables as views named after them.
+Each ``*_SQL`` constant is a complete statement over the source tables
+registered as views under their own names, for the standard parameters of
+:mod:`tagwright.plans.jobs` (work date 2026-12-28, category '0', segment
+'2000'). They are written independently of the Spark code: plain joins,
+window functions and list lambdas, with decimals scaled to integers where
+DuckDB would otherwise divide in floating point.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+_RESOLVED = """
+resolved AS (
+  SELECT DISTINCT lower(r.indx_tbl_nm) AS tbl, r.inds_cls_cd AS segment, lower(r.indx_clmn_nm) AS column_name,
+         r.statt_indx_id AS metric_id, r.dim_id, r.indx_calc_mode_cd AS mode, t.flat_mode_cd AS layout
+  FROM flat_rules r
+  JOIN (SELECT DISTINCT indx_calc_mode_cd FROM calc_modes) m ON m.indx_calc_mode_cd = r.indx_calc_mode_cd
+  JOIN indx_tbl_info t ON t.indx_cat_cd = r.indx_cat_cd AND t.indx_tbl_nm = r.indx_tbl_nm
+                      AND t.inds_cls_cd = r.inds_cls_cd
+  WHERE r.active_ind = '1' AND r.indx_cat_cd = '0' AND t.inds_cls_cd IN ('', '2000')
+)"""
+
+_FACTS = """
+facts AS (
+  SELECT CAST(gu_indv_id AS BIGINT) AS entity_id, CAST(statt_dt AS DATE) AS stat_date,
+         CAST(data_dt AS DATE) AS data_date, prod_grp_id AS dim_id, statt_indx_id AS metric_id, *
+  FROM indx_facts WHERE gu_indv_id IS NOT NULL
+)"""
+
+_JOINED = """
+fact_rules AS (
+  SELECT DISTINCT dim_id, metric_id, column_name AS measure, mode FROM resolved
+  WHERE layout = '20' AND mode IN ('10', '20', '21')
+),
+joined AS (
+  SELECT f.entity_id, f.stat_date, f.data_date, r.mode,
+         lower('metric.' || r.dim_id || '.' || r.metric_id || '.' || r.measure || '.' ||
+               CASE r.mode WHEN '10' THEN 'current' WHEN '20' THEN 'sum7d' ELSE 'sum30d' END) AS name,
+         COALESCE(CASE r.measure
+           WHEN 'day_indx_val' THEN f.day_indx_val WHEN 'month_indx_val' THEN f.month_indx_val
+           WHEN 'quarter_indx_val' THEN f.quarter_indx_val WHEN 'year_indx_val' THEN f.year_indx_val
+           WHEN 'accm_indx_val' THEN f.accm_indx_val WHEN 'rec_60d_indx_val' THEN f.rec_60d_indx_val
+           WHEN 'rec_90d_indx_val' THEN f.rec_90d_indx_val WHEN 'rec_180d_indx_val' THEN f.rec_180d_indx_val
+           WHEN 'rec_360d_indx_val' THEN f.rec_360d_indx_val END, CAST(0 AS DECIMAL(18,2))) AS v
+  FROM facts f JOIN fact_rules r ON f.dim_id = r.dim_id AND f.metric_id = r.metric_id
+)"""
+
+_METRICS = """
+current_rows AS (
+  SELECT entity_id, name, CAST(v AS VARCHAR) AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY data_date DESC, v DESC) AS rn
+    FROM joined WHERE mode = '10' AND stat_date = DATE '2026-12-28') WHERE rn = 1
+),
+sum_rows AS (
+  SELECT entity_id, name, CAST(SUM(v) AS VARCHAR) AS value FROM joined
+  WHERE (mode = '20' AND stat_date > DATE '2026-12-28' - 7 AND stat_date <= DATE '2026-12-28')
+     OR (mode = '21' AND stat_date > DATE '2026-12-28' - 30 AND stat_date <= DATE '2026-12-28')
+  GROUP BY entity_id, name
+),
+metrics AS (SELECT * FROM current_rows UNION ALL SELECT * FROM sum_rows)"""
+
+
+def _flatten(table: str) -> str:
+    return f"""
+long_{table} AS (
+  UNPIVOT (
+    SELECT CAST(gu_indv_id AS BIGINT) AS entity_id,
+           COALESCE(CAST(COLUMNS(* EXCLUDE (gu_indv_id)) AS VARCHAR),
+                    CASE WHEN typeof(COLUMNS(* EXCLUDE (gu_indv_id))) LIKE 'DECIMAL%' THEN '0.00'
+                         WHEN typeof(COLUMNS(* EXCLUDE (gu_indv_id))) IN ('TINYINT','SMALLINT','INTEGER','BIGINT')
+                         THEN '0' END)
+    FROM {table} WHERE gu_indv_id IS NOT NULL
+  ) ON COLUMNS(* EXCLUDE (entity_id)) INTO NAME col VALUE value
+),
+attr_{table} AS (
+  SELECT DISTINCT l.entity_id, '{table}.' || lower(l.col) AS name, l.value
+  FROM long_{table} l
+  JOIN (SELECT DISTINCT column_name FROM resolved WHERE layout = '10' AND tbl = '{table}'
+        AND segment = CASE WHEN '{table}' = 'cust_common' THEN '' ELSE '2000' END) r
+    ON lower(l.col) = r.column_name
+  WHERE l.value <> ''
+)"""
+
+
+_MERGED = (
+    _flatten("cust_common")
+    + ","
+    + _flatten("cust_hotel")
+    + """,
+merged AS (
+  SELECT entity_id, name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY priority DESC, value DESC) AS rn FROM (
+      SELECT entity_id, name, value, 1 AS priority FROM metrics
+      UNION ALL SELECT entity_id, name, value, 2 FROM attr_cust_hotel
+      UNION ALL SELECT entity_id, name, value, 3 FROM attr_cust_common)) WHERE rn = 1
+)"""
+)
+
+_TAGS = """
+params AS (
+  SELECT dsps_alg_id, list(rule_para_value ORDER BY rule_para_seq) AS params FROM dsps_params GROUP BY dsps_alg_id
+),
+tag_rules AS (
+  SELECT DISTINCT lower(m.flat_clmn_nm) AS name, m.tag_ctgy_id AS tag_id, m.dsps_alg_id AS alg_id,
+         a.dsps_alg_type_cd AS alg_type, p.params
+  FROM tag_mapping m JOIN dsps_algs a ON a.dsps_alg_id = m.dsps_alg_id
+  JOIN params p ON p.dsps_alg_id = m.dsps_alg_id
+),
+classes AS (SELECT DISTINCT dsps_mapping_para_class AS cls FROM dsps_lookups),
+cand AS (
+  SELECT g.entity_id, g.name, 'ctgy_' || CAST(r.tag_id AS VARCHAR) AS tag_name, r.alg_type, r.tag_id, r.params,
+         g.value, TRY_CAST(g.value AS DECIMAL(38,10)) AS num
+  FROM merged g JOIN tag_rules r ON r.name = g.name
+),
+evaluated AS (
+  SELECT c.entity_id, c.name, c.tag_name,
+    CASE
+      WHEN c.alg_type IN ('10', '40') AND c.num IS NULL THEN 'Not numeric -> ' || c.value
+      WHEN c.alg_type = '10' THEN CAST(c.tag_id AS VARCHAR) || printf('%02d', COALESCE(
+          list_max(list_filter(range(1, len(c.params) // 2 + 1),
+            lambda i: TRY_CAST(c.params[2 * i - 1] AS DECIMAL(38,10)) < c.num
+                 AND c.num <= TRY_CAST(c.params[2 * i] AS DECIMAL(38,10)))),
+          len(c.params) // 2 + 1))
+      WHEN c.alg_type = '40' THEN
+        CASE WHEN c.num >= TRY_CAST(c.params[1] AS DECIMAL(38,10)) AND c.num <= TRY_CAST(c.params[2] AS DECIMAL(38,10))
+                  AND TRY_CAST(c.params[3] AS DECIMAL(38,10)) > 0
+             THEN CAST(c.tag_id AS VARCHAR) || printf('%02d',
+                  CAST((c.num - TRY_CAST(c.params[1] AS DECIMAL(38,10))) * 10000000000 AS HUGEINT)
+                  // CAST(TRY_CAST(c.params[3] AS DECIMAL(38,10)) * 10000000000 AS HUGEINT))
+             ELSE 'Out of bound -> ' || c.value END
+      WHEN c.alg_type = '30' THEN
+        CASE WHEN k.cls IS NULL THEN 'Missing mapping class ' || COALESCE(c.params[1], 'null')
+             WHEN l.dsps_mapping_para_key IS NULL THEN 'Missing value for key ' || c.value
+             ELSE CAST(c.tag_id AS VARCHAR) || COALESCE(l.dsps_mapping_para_value, 'null') END
+      ELSE 'Unknown dsps type of ' || c.alg_type
+    END AS tag_value,
+    CASE
+      WHEN c.alg_type IN ('10', '40') AND c.num IS NULL THEN 'not_numeric'
+      WHEN c.alg_type = '10' THEN 'ok'
+      WHEN c.alg_type = '40' THEN
+        CASE WHEN c.num >= TRY_CAST(c.params[1] AS DECIMAL(38,10)) AND c.num <= TRY_CAST(c.params[2] AS DECIMAL(38,10))
+                  AND TRY_CAST(c.params[3] AS DECIMAL(38,10)) > 0 THEN 'ok' ELSE 'out_of_bound' END
+      WHEN c.alg_type = '30' THEN
+        CASE WHEN k.cls IS NULL THEN 'missing_class' WHEN l.dsps_mapping_para_key IS NULL THEN 'missing_key' ELSE 'ok' END
+      ELSE 'unknown_type'
+    END AS status
+  FROM cand c
+  LEFT JOIN classes k ON c.alg_type = '30' AND k.cls = c.params[1]
+  LEFT JOIN dsps_lookups l ON c.alg_type = '30' AND l.dsps_mapping_para_class = c.params[1]
+                          AND l.dsps_mapping_para_key = c.value
+),
+tags AS (
+  SELECT entity_id, tag_name, tag_value, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY name DESC, tag_value DESC) AS rn
+    FROM evaluated) WHERE rn = 1
+)"""
+
+_BASE = "WITH " + _RESOLVED + "," + _FACTS + "," + _JOINED + "," + _METRICS
+
+RESOLVE_METRIC_RULES_SQL = (
+    "WITH " + _RESOLVED + """
+SELECT tbl AS "table", segment, column_name, metric_id, dim_id, mode, layout FROM resolved"""
+)
+
+RESOLVE_RULE_WINDOWS_SQL = (
+    "WITH " + _RESOLVED + """
+SELECT metric_id, dim_id, CAST(max(CASE mode WHEN '21' THEN 30 WHEN '20' THEN 7 ELSE 1 END) AS INTEGER) AS n_days
+FROM resolved WHERE layout = '20' GROUP BY metric_id, dim_id"""
+)
+
+SCAN_RULE_FACTS_SQL = (
+    "WITH " + _RESOLVED + "," + _FACTS + """,
+windows AS (
+  SELECT metric_id, dim_id, max(CASE mode WHEN '21' THEN 30 WHEN '20' THEN 7 ELSE 1 END) AS n_days
+  FROM resolved WHERE layout = '20' GROUP BY metric_id, dim_id
+)
+SELECT f.entity_id, f.stat_date, f.statt_dt_typ_cd, f.dim_id, f.metric_id, f.day_indx_val, f.month_indx_val,
+       f.quarter_indx_val, f.year_indx_val, f.accm_indx_val, f.rec_60d_indx_val, f.rec_90d_indx_val,
+       f.rec_180d_indx_val, f.rec_360d_indx_val, f.data_date, f.inds_cls_cd AS segment
+FROM facts f
+WHERE EXISTS (SELECT 1 FROM windows w WHERE w.metric_id = f.metric_id AND w.dim_id = f.dim_id
+              AND f.stat_date > DATE '2026-12-28' - CAST(w.n_days AS INTEGER) AND f.stat_date <= DATE '2026-12-28')"""
+)
+
+COMPUTE_METRICS_SQL = _BASE + "\nSELECT entity_id, name, value FROM metrics"
+METRIC_CURRENT_SQL = _BASE + "\nSELECT entity_id, name, value FROM current_rows"
+METRIC_TRAILING_SUM_SQL = _BASE + "\nSELECT entity_id, name, value FROM sum_rows"
+
+FLATTEN_COMMON_ATTRIBUTES_SQL = (
+    "WITH " + _RESOLVED + "," + _flatten("cust_common") + "\nSELECT entity_id, name, value FROM attr_cust_common"
+)
+FLATTEN_SEGMENT_ATTRIBUTES_SQL = (
+    "WITH " + _RESOLVED + "," + _flatten("cust_hotel") + "\nSELECT entity_id, name, value FROM attr_cust_hotel"
+)
+MERGE_METRICS_SQL = _BASE + "," + _MERGED + "\nSELECT entity_id, name, value FROM merged"
+
+ASSIGN_TAGS_SQL = _BASE + "," + _MERGED + "," + _TAGS + "\nSELECT entity_id, tag_name, tag_value, status FROM tags"
+TAG_COUNTS_SQL = (
+    _BASE + "," + _MERGED + "," + _TAGS
+    + "\nSELECT tag_value, count(*) AS n FROM tags GROUP BY tag_value ORDER BY tag_value"
+)
+BUILD_TAG_BITMAPS_SQL = (
+    _BASE + "," + _MERGED + "," + _TAGS
+    + """
+SELECT 'tt_test:' || tag_value AS key, entity_id // 32 AS word_idx,
+       CAST(bit_or(CAST(1 AS BIGINT) << CAST(31 - entity_id % 32 AS INTEGER)) AS BIGINT) AS word
+FROM tags GROUP BY 1, 2"""
+)
+
+RESOLVE_TAG_RULES_SQL = """
+WITH params AS (
+  SELECT dsps_alg_id, list(rule_para_value ORDER BY rule_para_seq) AS params FROM dsps_params GROUP BY dsps_alg_id
+)
+SELECT DISTINCT lower(m.flat_clmn_nm) AS name, m.tag_ctgy_id AS tag_id, m.dsps_alg_id AS alg_id,
+       a.dsps_alg_type_cd AS alg_type, p.params
+FROM tag_mapping m JOIN dsps_algs a ON a.dsps_alg_id = m.dsps_alg_id JOIN params p ON p.dsps_alg_id = m.dsps_alg_id"""
+
+FACT_DAILY_VOLUME_SQL = """
+SELECT statt_dt, prod_grp_id, count(*) AS rows, count(DISTINCT gu_indv_id) AS customers,
+       CAST(sum(COALESCE(day_indx_val, 0)) AS DECIMAL(28,2)) AS day_total
+FROM indx_facts GROUP BY statt_dt, prod_grp_id"""
+
+DEDUPE_FACT_RESTATEMENTS_SQL = """
+SELECT statt_dt, statt_dt_typ_cd, gu_indv_id, prod_grp_id, statt_indx_id, day_indx_val, month_indx_val,
+       quarter_indx_val, year_indx_val, accm_indx_val, data_dt, rec_60d_indx_val, rec_90d_indx_val,
+       rec_180d_indx_val, rec_360d_indx_val, inds_cls_cd
+FROM (SELECT *, row_number() OVER (PARTITION BY statt_dt, gu_indv_id, prod_grp_id, statt_indx_id
+        ORDER BY data_dt DESC, day_indx_val DESC NULLS LAST, month_indx_val DESC NULLS LAST,
+                 quarter_indx_val DESC NULLS LAST, year_indx_val DESC NULLS LAST, accm_indx_val DESC NULLS LAST,
+                 rec_60d_indx_val DESC NULLS LAST, rec_90d_indx_val DESC NULLS LAST,
+                 rec_180d_indx_val DESC NULLS LAST, rec_360d_indx_val DESC NULLS LAST,
+                 statt_dt_typ_cd DESC NULLS LAST, inds_cls_cd DESC NULLS LAST) AS rn
+      FROM indx_facts WHERE gu_indv_id IS NOT NULL) WHERE rn = 1"""
+
+SEGMENT_OVERLAP_SQL = """
+WITH c AS (
+  SELECT CAST(gu_indv_id AS BIGINT) AS id,
+    max(CASE WHEN estate_purc_inte_ind = 1 OR estate_purc_ind = 1 THEN 1 ELSE 0 END) AS s1100,
+    max(CASE WHEN lodger_ind = 1 THEN 1 ELSE 0 END) AS s2000,
+    max(CASE WHEN sport_user_ind = 1 THEN 1 ELSE 0 END) AS s3110,
+    max(CASE WHEN hd_fax_usr_ind = 1 THEN 1 ELSE 0 END) AS s7020
+  FROM cust_common WHERE gu_indv_id IS NOT NULL GROUP BY 1
+), m AS (
+  UNPIVOT c ON s1100, s2000, s3110, s7020 INTO NAME seg VALUE member
+)
+SELECT substr(a.seg, 2) AS seg_a, substr(b.seg, 2) AS seg_b,
+       CAST(count(*) FILTER (WHERE a.member = 1 AND b.member = 1) AS BIGINT) AS customers
+FROM m a JOIN m b ON a.id = b.id AND a.seg <= b.seg
+GROUP BY 1, 2"""
+
+LATE_FACT_REPORT_SQL = """
+WITH c AS (
+  SELECT CAST(statt_dt AS DATE) AS statt_dt,
+         CAST(date_diff('day', CAST(statt_dt AS DATE), CAST(data_dt AS DATE)) AS INTEGER) AS lag_days,
+         count(*) AS rows
+  FROM indx_facts GROUP BY 1, 2
+)
+SELECT statt_dt, lag_days, rows, bool_or(lag_days > 1) OVER (PARTITION BY statt_dt) AS rerun_needed FROM c"""
+
+QUARANTINE_BAD_FACTS_SQL = """
+SELECT gu_indv_id, statt_dt, data_dt, prod_grp_id, statt_indx_id, reason FROM (
+  SELECT *, CASE
+    WHEN gu_indv_id IS NULL THEN 'null_id'
+    WHEN NOT regexp_full_match(gu_indv_id, '[0-9]{1,19}') OR TRY_CAST(gu_indv_id AS BIGINT) IS NULL THEN 'bad_id'
+    WHEN NOT regexp_full_match(statt_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(statt_dt AS DATE) IS NULL
+      OR NOT regexp_full_match(data_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(data_dt AS DATE) IS NULL
+      THEN 'bad_date'
+    WHEN CAST(data_dt AS DATE) < CAST(statt_dt AS DATE) THEN 'load_before_stat'
+  END AS reason FROM indx_facts) WHERE reason IS NOT NULL"""
+
+FACT_QUALITY_REPORT_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT r.statt_indx_id, r.dim_id FROM flat_rules r
+  WHERE lower(r.indx_tbl_nm) IN (SELECT lower(indx_tbl_nm) FROM indx_tbl_info WHERE flat_mode_cd = '20')
+), d AS (SELECT statt_dt, count(*) AS n FROM (SELECT DISTINCT * FROM indx_facts) GROUP BY statt_dt)
+SELECT f.statt_dt, count(*) AS rows,
+       count(*) FILTER (WHERE gu_indv_id IS NULL) AS null_ids,
+       count(*) - any_value(d.n) AS exact_repeats,
+       count(*) FILTER (WHERE day_indx_val IS NULL) AS null_day,
+       count(*) FILTER (WHERE day_indx_val < 0) AS negative_day,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.statt_indx_id = f.statt_indx_id
+                                          AND p.dim_id = f.prod_grp_id)) AS unmatched
+FROM indx_facts f JOIN d ON d.statt_dt = f.statt_dt GROUP BY f.statt_dt"""
 
 
 def all_sql() -> dict[str, str]:
-    """Every bundled statement, keyed by job name."""
-    out = {}
-    for entry in resources.files("tagwright.plans").iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return out
+    """Every statement, keyed by job name."""
+    return {
+        name[: -len("_SQL")].lower(): value
+        for name, value in globals().items()
+        if name.endswith("_SQL") and isinstance(value, str)
+    }
