@@ -229,10 +229,71 @@ def backfill_work_dates(
     """Run the daily job for every work date in [first, last], in date order.
 
     Upserting each date's cells in turn leaves, per (row_key, qualifier), the
-    value of the latest date that wrote it; bitmaps accumulate over dates.
-    Both are computed in one pass over all dates (as_of is a grouping key)
-    and published as one upsert and one bitmap merge. Returns all cells.
+    value of the latest date that wrote it, and bitmaps accumulate every
+    date's winners. Both are computed in one pass over all dates:
+
+    * fact metrics carry their work date; profile attributes, identical on
+      every date, are taken once at the last date, so a cell's final value is
+      the greatest (date, merge priority, value) of its rows;
+    * a tag's final value is the greatest (date, name, tag_value) of its
+      candidates, on the same reasoning;
+    * the bitmap bits are the union over dates of each date's winner, which
+      per (customer, tag) is the better of the best attribute candidate and
+      that date's best metric candidate, plus the attribute candidate alone
+      when some date has no metric candidate.
+
+    Profile rows are therefore never repeated per date. Returns all cells.
     """
+    days = date_range(first, last)
+    last_day = days[-1]
+    resolved = run.resolved(category, segment)
+    if resolved.where((F.col("layout") == R.ATTRIBUTE_LAYOUT) & (F.col("table") == "metric")).limit(1).count():
+        return _backfill_by_date(run, first, last, category, segment, stores, prefix)
+    metrics = metric_set(run, category, segment, first, last).persist(StorageLevel.MEMORY_AND_DISK)
+    attrs = (
+        attribute_set(run, category, segment)
+        .groupBy("run_segment", "entity_id", "name")
+        .agg(F.max_by("value", F.struct("priority", "value")).alias("value"), F.max("priority").alias("priority"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    rules = run.tag_rules()
+
+    cell_rows = metrics.withColumn("priority", F.lit(P.PRIORITY_FACTS)).unionByName(
+        attrs.withColumn("as_of", F.lit(last_day))
+    )
+    metric_cells = (
+        cell_rows.groupBy("entity_id", "name")
+        .agg(F.max_by("value", F.struct("as_of", "priority", "value")).alias("value"))
+    )
+    stores.metric_cells.upsert(S.to_cells(metric_cells, "name", "value"))
+
+    m_cands = T.tag_candidates(metrics, rules, run.hint)
+    a_cands = T.tag_candidates(attrs.drop("priority"), rules, run.hint)
+    tag_final = (
+        m_cands.select("as_of", "entity_id", "name", "tag_name", "tag_value")
+        .unionByName(a_cands.select(F.lit(last_day).alias("as_of"), "entity_id", "name", "tag_name", "tag_value"))
+        .groupBy("entity_id", "tag_name")
+        .agg(F.max_by("tag_value", F.struct("as_of", "name", "tag_value")).alias("tag_value"))
+    )
+    stores.tag_cells.upsert(S.to_cells(tag_final, "tag_name", "tag_value"))
+
+    m_best = m_cands.groupBy("as_of", "entity_id", "tag_name").agg(F.max(F.struct("name", "tag_value")).alias("w"))
+    a_best = a_cands.groupBy("entity_id", "tag_name").agg(F.max(F.struct("name", "tag_value")).alias("a"))
+    per_day = m_best.join(a_best, ["entity_id", "tag_name"], "left").select(
+        "entity_id", F.greatest("w", "a")["tag_value"].alias("tag_value")
+    )
+    m_days = m_best.groupBy("entity_id", "tag_name").agg(F.count(F.lit(1)).alias("n_days"))
+    attr_days = (
+        a_best.join(m_days, ["entity_id", "tag_name"], "left")
+        .where(F.coalesce(F.col("n_days"), F.lit(0)) < len(days))
+        .select("entity_id", F.col("a")["tag_value"].alias("tag_value"))
+    )
+    stores.bitmaps.set_bits(S.build_tag_bitmaps(per_day.unionByName(attr_days), prefix))
+    return stores.all_cells()
+
+
+def _backfill_by_date(run, first, last, category, segment, stores, prefix) -> DataFrame:
+    """Backfill with every date merged on its own (used when names could collide)."""
     merged = merged_set(run, category, segment, first, last).persist(StorageLevel.MEMORY_AND_DISK)
     tags = tag_set(run, merged).persist(StorageLevel.MEMORY_AND_DISK)
     stores.metric_cells.upsert(cells_later_wins(merged, "name", "value", "as_of"))

@@ -33,8 +33,15 @@ METRIC_COLUMNS = ("entity_id", "name", "value")
 TAG_COLUMNS = ("entity_id", "tag_name", "tag_value", "status")
 
 
+_SMALL_RULES: dict[str, bool] = {}
+
+
 def _run(spark: SparkSession, source_dir: str) -> D.Run:
-    return D.Run.from_folder(spark, source_dir)
+    """A run over ``source_dir``; the rule-size check is done once per folder."""
+    read = TB.parquet_folder(spark, source_dir)
+    if source_dir not in _SMALL_RULES:
+        _SMALL_RULES[source_dir] = TB.load_rule_tables(read).small
+    return D.Run(spark, read, TB.load_rule_tables(read, checked=_SMALL_RULES[source_dir]))
 
 
 # ---------------------------------------------------------------------------

@@ -190,10 +190,16 @@ def load_rule_tables(
     read: TableSource,
     names: dict[str, str] | None = None,
     max_rows: int = MAX_BROADCAST_RULE_ROWS,
+    checked: bool | None = None,
 ) -> RuleTables:
-    """Read the rule tables through ``read`` and check their sizes once."""
+    """Read the rule tables through ``read`` and check their sizes once.
+
+    ``checked`` passes the verdict of an earlier check of the same tables.
+    """
     names = {**RULE_TABLE_NAMES, **(names or {})}
     tables = {role: bind_lower(read(name)) for role, name in names.items()}
+    if checked is not None:
+        return RuleTables(small=checked, **tables)
     sizes = None
     for df in tables.values():
         n = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
