@@ -474,3 +474,56 @@ def profile_duplicate_ids(spark: SparkSession, source_dir: str, tables=PROFILE_T
 def quarantine_bad_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, bad = RP.quarantine_bad_facts(_raw(spark, source_dir, D.FACTS_TABLE))
     return bad
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+def _facts_path(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/{D.FACTS_TABLE}.parquet"
+
+
+def _fact_schema(spark: SparkSession, source_dir: str):
+    return spark.read.parquet(_facts_path(source_dir)).schema
+
+
+def stream_fact_metrics(spark: SparkSession, source_dir: str, as_of=AS_OF, category=CATEGORY, segment=SEGMENT) -> DataFrame:
+    """The metric set maintained from the facts read as a stream of files."""
+    from tagwright.streaming import streams as ST
+
+    run = _run(spark, source_dir)
+    root = S.new_folder(spark, "stream-metrics")
+    raw = ST.fact_stream(spark, source_dir, _fact_schema(spark, source_dir), f"{D.FACTS_TABLE}.parquet")
+    store = S.SnapshotStore(spark, f"{root}/metrics", ST.METRIC_SCHEMA)
+    return ST.stream_fact_metrics(raw, run.resolved(category, segment), as_of, store, f"{root}/_checkpoint", run.hint)
+
+
+def stream_dedupe_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current fact versions maintained from the facts read as a stream of files."""
+    from tagwright.streaming import streams as ST
+
+    root = S.new_folder(spark, "stream-dedupe")
+    raw = ST.fact_stream(spark, source_dir, _fact_schema(spark, source_dir), f"{D.FACTS_TABLE}.parquet")
+    schema = ", ".join(f"{c} string" if c != "day_indx_val" else f"{c} decimal(18,2)" for c in ST.DEDUPE_COLUMNS)
+    store = S.SnapshotStore(spark, f"{root}/facts", schema)
+    return ST.stream_dedupe_facts(raw, store, f"{root}/_checkpoint")
+
+
+def stream_tag_counts(spark: SparkSession, source_dir: str, as_of=AS_OF, category=CATEGORY, segment=SEGMENT) -> DataFrame:
+    """Tag counts kept current while the facts are read as a stream of files."""
+    from tagwright.streaming import streams as ST
+
+    run = _run(spark, source_dir)
+    root = S.new_folder(spark, "stream-tag-counts")
+    raw = ST.fact_stream(spark, source_dir, _fact_schema(spark, source_dir), f"{D.FACTS_TABLE}.parquet")
+    resolved = run.resolved(category, segment)
+    attrs = P.flatten_attributes(run.read, resolved, run.hint, distinct=False)
+    stores = {
+        "metrics": S.SnapshotStore(spark, f"{root}/metrics", ST.METRIC_SCHEMA),
+        "tags": S.SnapshotStore(spark, f"{root}/tags", "entity_id bigint, tag_name string, tag_value string, status string"),
+        "counts": S.SnapshotStore(spark, f"{root}/counts", "tag_value string, n bigint"),
+    }
+    return ST.stream_tag_counts(
+        raw, resolved, attrs, run.tag_rules(), as_of, stores, f"{root}/_checkpoint", run.hint
+    )
