@@ -267,7 +267,7 @@ def fact_daily_volume(raw: DataFrame) -> DataFrame:
     )
 
 
-def fact_quality_report(raw: DataFrame, rule_pairs: DataFrame) -> DataFrame:
+def fact_quality_report(raw: DataFrame, rule_pairs: DataFrame, hint=F.broadcast) -> DataFrame:
     """Daily data-quality counts: NULL ids, exact repeats, NULL or negative day values, unmatched pairs.
 
     Identical rows are first counted once per distinct row (one shuffle), so
@@ -279,7 +279,7 @@ def fact_quality_report(raw: DataFrame, rule_pairs: DataFrame) -> DataFrame:
         F.col("statt_indx_id").alias("r_metric"), F.col("dim_id").alias("r_dim")
     ).distinct().withColumn("matched", F.lit(True))
     j = distinct_rows.join(
-        F.broadcast(pairs),
+        hint(pairs),
         (F.col("statt_indx_id") == F.col("r_metric")) & (F.col("prod_grp_id") == F.col("r_dim")),
         "left",
     )

@@ -136,7 +136,8 @@ class SnapshotStore:
 
     ``commit`` writes a new snapshot folder and only then appends its entry
     to the manifest, so a run that dies mid-write leaves the previous
-    snapshot current. Snapshots are never overwritten.
+    snapshot current. Snapshots are never overwritten. One writer per store
+    is assumed; the latest entry is remembered after it has been read once.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -144,33 +145,37 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.schema = schema
         self.manifest = f"{self.root}/_manifest"
-
-    def _entries(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("seq long, path string").json(self.manifest)
-        except Exception:  # no manifest yet: the store is empty
-            return None
+        self._latest: tuple[int, str] | None | bool = False
+
+    def _read_latest(self) -> tuple[int, str] | None:
+        if self._latest is False:
+            try:
+                entries = self.spark.read.schema("seq long, path string").json(self.manifest)
+                top = entries.orderBy(F.col("seq").desc()).limit(1).collect()
+            except Exception:  # no manifest yet: the store is empty
+                top = []
+            self._latest = (top[0]["seq"], top[0]["path"]) if top else None
+        return self._latest
 
     def current(self) -> DataFrame | None:
-        entries = self._entries()
-        latest = entries.orderBy(F.col("seq").desc()).limit(1).collect() if entries is not None else []
-        if not latest:
+        latest = self._read_latest()
+        if latest is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(latest[0]["path"])
+        return self.spark.read.schema(self.schema).parquet(latest[1])
 
     def read(self) -> DataFrame:
         cur = self.current()
         return cur if cur is not None else self.spark.createDataFrame([], self.schema)
 
     def commit(self, df: DataFrame) -> DataFrame:
-        entries = self._entries()
-        last = entries.agg(F.max("seq")).collect()[0][0] if entries is not None else None
-        seq = 0 if last is None else last + 1
+        latest = self._read_latest()
+        seq = 0 if latest is None else latest[0] + 1
         path = f"{self.root}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(seq, path)], "seq long, path string").coalesce(1).write.mode(
             "append"
         ).json(self.manifest)
+        self._latest = (seq, path)
         return self.spark.read.schema(self.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +46,24 @@ def date_range(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
 
 @dataclass
 class Run:
-    """Where a job reads its inputs and the rule tables it was given."""
+    """Where a job reads its inputs and the rule tables it was given.
+
+    Resolved rule sides are derived from the small rule tables only; a run
+    keeps each in memory once built, since one job joins against it several
+    times (metrics, windows, attributes, tags).
+    """
 
     spark: SparkSession
     read: TableSource
     rules: RuleTables
     facts_table: str = FACTS_TABLE
+    _memo: dict = field(default_factory=dict, repr=False)
+
+    def _cached(self, key, build):
+        if key not in self._memo:
+            df = build()
+            self._memo[key] = df.cache() if self.rules.small else df
+        return self._memo[key]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Run":
@@ -77,10 +89,13 @@ class Run:
         return scan_facts(raw)
 
     def resolved(self, category: str, segments: str | Iterable[str]) -> DataFrame:
-        return R.resolve_metric_rules(self.rules, category, segments)
+        key = ("resolved", category, (segments,) if isinstance(segments, str) else tuple(segments))
+        return self._cached(key, lambda: R.resolve_metric_rules(self.rules, category, segments))
 
     def tag_rules(self) -> DataFrame:
-        return T.prepare_tag_rules(R.resolve_tag_rules(self.rules), self.rules.lookups)
+        return self._cached(
+            ("tag_rules",), lambda: T.prepare_tag_rules(R.resolve_tag_rules(self.rules), self.rules.lookups)
+        )
 
 
 def metric_set(run: Run, category: str, segments, first, last=None, modes=M.EMITTING_MODES) -> DataFrame:

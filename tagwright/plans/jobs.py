@@ -455,8 +455,8 @@ def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     fact_tables = run.rules.tbl_info.where(F.col("flat_mode_cd") == R.FACT_LAYOUT).select(
         F.lower("indx_tbl_nm").alias("t")
     ).distinct()
-    pairs = run.rules.flat_rules.join(F.broadcast(fact_tables), F.lower("indx_tbl_nm") == F.col("t"), "left_semi")
-    return RP.fact_quality_report(run.raw_facts(), pairs)
+    pairs = run.rules.flat_rules.join(run.hint(fact_tables), F.lower("indx_tbl_nm") == F.col("t"), "left_semi")
+    return RP.fact_quality_report(run.raw_facts(), pairs, run.hint)
 
 
 def late_fact_report(spark: SparkSession, source_dir: str) -> DataFrame:
