@@ -149,6 +149,7 @@ def compute_metrics(
     last: str | dt.date | None = None,
     modes: Iterable[str] = EMITTING_MODES,
     hint: Hint = _no_hint,
+    current_facts: DataFrame | None = None,
 ) -> DataFrame:
     """The metric set for every work date in [first, last] (default: one date).
 
@@ -157,22 +158,38 @@ def compute_metrics(
     30-day windows ending on the work date. An empty window gives no row; any
     other mode emits nothing. Columns: run_segment, as_of, entity_id, name,
     value (text with the measure's two decimals).
+
+    The two kinds are aggregated apart: sums as a hash aggregation over the
+    window, current values (which need an ordering) over the work dates only.
+    ``current_facts`` may be a scan restricted to the work dates themselves,
+    so that branch reads one day per work date.
     """
     first = as_date(first)
     last = as_date(last) if last is not None else first
-    rows = _metric_inputs(facts, resolved, first, last, modes, hint)
-    if first == last:
-        rows = rows.withColumn("as_of", F.lit(first))
-    else:
-        rows = rows.withColumn("as_of", F.explode(_work_dates(first, last)))
-        # The current value is read on its own stat date only.
-        rows = rows.where((F.col("mode") != CURRENT_MODE) | (F.col("as_of") == F.col("stat_date")))
-    agg = rows.groupBy("run_segment", "as_of", "entity_id", "name", "mode").agg(
-        F.max_by("v", F.struct("data_date", "v")).alias("current"),
-        F.sum("v").alias("total"),
-    )
-    value = F.when(F.col("mode") == CURRENT_MODE, F.col("current")).otherwise(F.col("total"))
-    return agg.select("run_segment", "as_of", "entity_id", "name", value_text(value).alias("value"))
+    modes = list(modes)
+    keys = ["run_segment", "as_of", "entity_id", "name"]
+    parts = []
+    if CURRENT_MODE in modes:
+        cur = _metric_inputs(
+            current_facts if current_facts is not None else facts, resolved, first, last, [CURRENT_MODE], hint
+        ).withColumn("as_of", F.col("stat_date"))
+        parts.append(cur.groupBy(*keys).agg(value_text(F.max_by("v", F.struct("data_date", "v"))).alias("value")))
+    sums = [m for m in modes if m in SUM_MODES]
+    if sums:
+        rows = _metric_inputs(facts, resolved, first, last, sums, hint)
+        if first == last:
+            rows = rows.withColumn("as_of", F.lit(first))
+        else:
+            rows = rows.withColumn("as_of", F.explode(_work_dates(first, last)))
+        parts.append(rows.groupBy(*keys).agg(value_text(F.sum("v")).alias("value")))
+    if not parts:
+        return facts.sparkSession.createDataFrame(
+            [], "run_segment string, as_of date, entity_id bigint, name string, value string"
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def metric_current(facts: DataFrame, resolved: DataFrame, as_of, hint: Hint = _no_hint) -> DataFrame:

@@ -88,6 +88,10 @@ class Run:
             raw = M.stat_text_range(raw, lo, hi)
         return scan_facts(raw)
 
+    def facts_on(self, first, last) -> DataFrame:
+        """Scanned facts whose stat date is one of the work dates in [first, last]."""
+        return scan_facts(M.stat_text_range(self.raw_facts(), first, last))
+
     def resolved(self, category: str, segments: str | Iterable[str]) -> DataFrame:
         key = ("resolved", category, (segments,) if isinstance(segments, str) else tuple(segments))
         return self._cached(key, lambda: R.resolve_metric_rules(self.rules, category, segments))
@@ -101,7 +105,11 @@ class Run:
 def metric_set(run: Run, category: str, segments, first, last=None, modes=M.EMITTING_MODES) -> DataFrame:
     """Fact metrics (run_segment, as_of, entity_id, name, value) for the work dates."""
     resolved = run.resolved(category, segments)
-    return M.compute_metrics(run.facts(first, last), resolved, first, last, modes=modes, hint=run.hint)
+    last = last if last is not None else first
+    return M.compute_metrics(
+        run.facts(first, last), resolved, first, last, modes=modes, hint=run.hint,
+        current_facts=run.facts_on(first, last),
+    )
 
 
 def attribute_set(run: Run, category: str, segments, distinct: bool = False) -> DataFrame:
