@@ -188,10 +188,11 @@ def refresh_segment_profiles(
     sinks read them.
     """
     keyed = merged_set(run, category, segment, as_of)
+    if not dry_run and stores is not None:
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     merged = single(keyed)
     tags = single(tag_set(run, keyed))
     if not dry_run and stores is not None:
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         tags = tags.persist(StorageLevel.MEMORY_AND_DISK)
         stores.metric_cells.upsert(S.to_cells(merged, "name", "value"))
         stores.tag_cells.upsert(S.to_cells(tags, "tag_name", "tag_value"))

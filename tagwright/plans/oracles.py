@@ -46,17 +46,22 @@ joined AS (
   FROM facts f JOIN fact_rules r ON f.dim_id = r.dim_id AND f.metric_id = r.metric_id
 )"""
 
+def _dates(*days: str) -> str:
+    rows = ", ".join(f"(DATE '{d}')" for d in days)
+    return f"\ndates AS (SELECT * FROM (VALUES {rows}) t(as_of))"
+
+
 _METRICS = """
 current_rows AS (
-  SELECT entity_id, name, CAST(v AS VARCHAR) AS value FROM (
-    SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY data_date DESC, v DESC) AS rn
-    FROM joined WHERE mode = '10' AND stat_date = DATE '2026-12-28') WHERE rn = 1
+  SELECT as_of, entity_id, name, CAST(v AS VARCHAR) AS value FROM (
+    SELECT d.as_of, j.*, row_number() OVER (PARTITION BY d.as_of, entity_id, name ORDER BY data_date DESC, v DESC) AS rn
+    FROM joined j JOIN dates d ON j.stat_date = d.as_of WHERE mode = '10') WHERE rn = 1
 ),
 sum_rows AS (
-  SELECT entity_id, name, CAST(SUM(v) AS VARCHAR) AS value FROM joined
-  WHERE (mode = '20' AND stat_date > DATE '2026-12-28' - 7 AND stat_date <= DATE '2026-12-28')
-     OR (mode = '21' AND stat_date > DATE '2026-12-28' - 30 AND stat_date <= DATE '2026-12-28')
-  GROUP BY entity_id, name
+  SELECT d.as_of, entity_id, name, CAST(SUM(v) AS VARCHAR) AS value FROM joined j JOIN dates d
+    ON j.stat_date <= d.as_of AND j.stat_date > d.as_of - CASE j.mode WHEN '20' THEN 7 ELSE 30 END
+  WHERE mode IN ('20', '21')
+  GROUP BY d.as_of, entity_id, name
 ),
 metrics AS (SELECT * FROM current_rows UNION ALL SELECT * FROM sum_rows)"""
 
@@ -89,14 +94,13 @@ _MERGED = (
     + _flatten("cust_hotel")
     + """,
 merged AS (
-  SELECT entity_id, name, value FROM (
-    SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY priority DESC, value DESC) AS rn FROM (
-      SELECT entity_id, name, value, 1 AS priority FROM metrics
-      UNION ALL SELECT entity_id, name, value, 2 FROM attr_cust_hotel
-      UNION ALL SELECT entity_id, name, value, 3 FROM attr_cust_common)) WHERE rn = 1
+  SELECT as_of, entity_id, name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY as_of, entity_id, name ORDER BY priority DESC, value DESC) AS rn FROM (
+      SELECT as_of, entity_id, name, value, 1 AS priority FROM metrics
+      UNION ALL SELECT d.as_of, entity_id, name, value, 2 FROM attr_cust_hotel, dates d
+      UNION ALL SELECT d.as_of, entity_id, name, value, 3 FROM attr_cust_common, dates d)) WHERE rn = 1
 )"""
 )
-
 _TAGS = """
 params AS (
   SELECT dsps_alg_id, list(rule_para_value ORDER BY rule_para_seq) AS params FROM dsps_params GROUP BY dsps_alg_id
@@ -109,12 +113,12 @@ tag_rules AS (
 ),
 classes AS (SELECT DISTINCT dsps_mapping_para_class AS cls FROM dsps_lookups),
 cand AS (
-  SELECT g.entity_id, g.name, 'ctgy_' || CAST(r.tag_id AS VARCHAR) AS tag_name, r.alg_type, r.tag_id, r.params,
+  SELECT g.as_of, g.entity_id, g.name, 'ctgy_' || CAST(r.tag_id AS VARCHAR) AS tag_name, r.alg_type, r.tag_id, r.params,
          g.value, TRY_CAST(g.value AS DECIMAL(38,10)) AS num
   FROM merged g JOIN tag_rules r ON r.name = g.name
 ),
 evaluated AS (
-  SELECT c.entity_id, c.name, c.tag_name,
+  SELECT c.as_of, c.entity_id, c.name, c.tag_name, c.alg_type,
     CASE
       WHEN c.alg_type IN ('10', '40') AND c.num IS NULL THEN 'Not numeric -> ' || c.value
       WHEN c.alg_type = '10' THEN CAST(c.tag_id AS VARCHAR) || printf('%02d', COALESCE(
@@ -151,12 +155,27 @@ evaluated AS (
                           AND l.dsps_mapping_para_key = c.value
 ),
 tags AS (
-  SELECT entity_id, tag_name, tag_value, status FROM (
-    SELECT *, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY name DESC, tag_value DESC) AS rn
+  SELECT as_of, entity_id, tag_name, tag_value, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY as_of, entity_id, tag_name ORDER BY name DESC, tag_value DESC) AS rn
     FROM evaluated) WHERE rn = 1
 )"""
 
-_BASE = "WITH " + _RESOLVED + "," + _FACTS + "," + _JOINED + "," + _METRICS
+
+
+def _with(*days: str, merged: bool = False, tags: bool = False) -> str:
+    """The shared CTEs for the given work dates, up to the merged or tag set."""
+    parts = [_RESOLVED, _FACTS, _JOINED, _dates(*days), _METRICS]
+    if merged or tags:
+        parts.append(_MERGED)
+    if tags:
+        parts.append(_TAGS)
+    return "WITH " + ",".join(parts)
+
+
+_NEW, _OLD = "2026-12-28", "2026-12-21"
+_ONE = _with(_NEW)
+_ONE_MERGED = _with(_NEW, merged=True)
+_ONE_TAGS = _with(_NEW, tags=True)
 
 RESOLVE_METRIC_RULES_SQL = (
     "WITH " + _RESOLVED + """
@@ -169,23 +188,101 @@ SELECT metric_id, dim_id, CAST(max(CASE mode WHEN '21' THEN 30 WHEN '20' THEN 7
 FROM resolved WHERE layout = '20' GROUP BY metric_id, dim_id"""
 )
 
+_SCANNED_COLUMNS = """f.entity_id, f.stat_date, f.statt_dt_typ_cd, f.dim_id, f.metric_id, f.day_indx_val,
+       f.month_indx_val, f.quarter_indx_val, f.year_indx_val, f.accm_indx_val, f.rec_60d_indx_val,
+       f.rec_90d_indx_val, f.rec_180d_indx_val, f.rec_360d_indx_val, f.data_date, f.inds_cls_cd AS segment"""
+
 SCAN_RULE_FACTS_SQL = (
     "WITH " + _RESOLVED + "," + _FACTS + """,
 windows AS (
   SELECT metric_id, dim_id, max(CASE mode WHEN '21' THEN 30 WHEN '20' THEN 7 ELSE 1 END) AS n_days
   FROM resolved WHERE layout = '20' GROUP BY metric_id, dim_id
 )
-SELECT f.entity_id, f.stat_date, f.statt_dt_typ_cd, f.dim_id, f.metric_id, f.day_indx_val, f.month_indx_val,
-       f.quarter_indx_val, f.year_indx_val, f.accm_indx_val, f.rec_60d_indx_val, f.rec_90d_indx_val,
-       f.rec_180d_indx_val, f.rec_360d_indx_val, f.data_date, f.inds_cls_cd AS segment
+SELECT """ + _SCANNED_COLUMNS + """
 FROM facts f
 WHERE EXISTS (SELECT 1 FROM windows w WHERE w.metric_id = f.metric_id AND w.dim_id = f.dim_id
               AND f.stat_date > DATE '2026-12-28' - CAST(w.n_days AS INTEGER) AND f.stat_date <= DATE '2026-12-28')"""
 )
 
-COMPUTE_METRICS_SQL = _BASE + "\nSELECT entity_id, name, value FROM metrics"
-METRIC_CURRENT_SQL = _BASE + "\nSELECT entity_id, name, value FROM current_rows"
-METRIC_TRAILING_SUM_SQL = _BASE + "\nSELECT entity_id, name, value FROM sum_rows"
+SCAN_FACTS_SQL = "WITH " + _FACTS + "\nSELECT " + _SCANNED_COLUMNS + " FROM facts f"
+
+SCAN_RULE_TABLE_SQL = "SELECT * FROM flat_rules"
+
+
+def _scan_profile_sql(table: str) -> str:
+    return f"SELECT CAST(gu_indv_id AS BIGINT) AS entity_id, * EXCLUDE (gu_indv_id) FROM {table} WHERE gu_indv_id IS NOT NULL"
+
+
+SCAN_PROFILE_COMMON_SQL = _scan_profile_sql("cust_common")
+SCAN_PROFILE_ESTATE_SQL = _scan_profile_sql("cust_estate")
+SCAN_PROFILE_HOTEL_SQL = _scan_profile_sql("cust_hotel")
+SCAN_PROFILE_SOCCER_SQL = _scan_profile_sql("cust_soccer")
+
+FILTER_SEGMENT_SQL = """
+SELECT CAST(gu_indv_id AS BIGINT) AS entity_id, data_dt FROM cust_common
+WHERE gu_indv_id IS NOT NULL AND (estate_purc_inte_ind = 1 OR estate_purc_ind = 1)"""
+
+JOIN_METRIC_RULES_SQL = (
+    "WITH " + _RESOLVED + "," + _FACTS + """
+SELECT f.entity_id, f.stat_date, f.data_date, f.dim_id, f.metric_id, r.column_name AS measure, r.mode
+FROM facts f JOIN (SELECT DISTINCT dim_id, metric_id, column_name, mode FROM resolved WHERE layout = '20') r
+  ON f.dim_id = r.dim_id AND f.metric_id = r.metric_id"""
+)
+
+SELECT_MEASURE_SQL = (
+    "WITH " + _RESOLVED + "," + _FACTS + """
+SELECT f.entity_id, f.dim_id, f.metric_id, r.column_name AS measure, r.mode,
+       COALESCE(CASE r.column_name
+         WHEN 'day_indx_val' THEN f.day_indx_val WHEN 'month_indx_val' THEN f.month_indx_val
+         WHEN 'quarter_indx_val' THEN f.quarter_indx_val WHEN 'year_indx_val' THEN f.year_indx_val
+         WHEN 'accm_indx_val' THEN f.accm_indx_val WHEN 'rec_60d_indx_val' THEN f.rec_60d_indx_val
+         WHEN 'rec_90d_indx_val' THEN f.rec_90d_indx_val WHEN 'rec_180d_indx_val' THEN f.rec_180d_indx_val
+         WHEN 'rec_360d_indx_val' THEN f.rec_360d_indx_val END, CAST(0 AS DECIMAL(18,2))) AS v
+FROM facts f JOIN (SELECT DISTINCT dim_id, metric_id, column_name, mode FROM resolved WHERE layout = '20') r
+  ON f.dim_id = r.dim_id AND f.metric_id = r.metric_id
+WHERE f.stat_date = DATE '2026-12-28'"""
+)
+
+NAME_METRICS_SQL = (
+    "WITH " + _RESOLVED + "," + _FACTS + "," + _JOINED + """
+SELECT DISTINCT r.dim_id, r.metric_id, r.measure, r.mode,
+       lower('metric.' || r.dim_id || '.' || r.metric_id || '.' || r.measure || '.' ||
+             CASE r.mode WHEN '10' THEN 'current' WHEN '20' THEN 'sum7d' ELSE 'sum30d' END) AS name
+FROM fact_rules r WHERE EXISTS (SELECT 1 FROM facts f WHERE f.dim_id = r.dim_id AND f.metric_id = r.metric_id)"""
+)
+
+COMPUTE_METRICS_SQL = _ONE + "\nSELECT entity_id, name, value FROM metrics"
+METRIC_CURRENT_SQL = _ONE + "\nSELECT entity_id, name, value FROM current_rows"
+METRIC_TRAILING_SUM_SQL = _ONE + "\nSELECT entity_id, name, value FROM sum_rows"
+INCREMENTAL_TRAILING_SUMS_SQL = METRIC_TRAILING_SUM_SQL
+STREAM_FACT_METRICS_SQL = COMPUTE_METRICS_SQL
+PIVOT_METRICS_SQL = _ONE + """
+SELECT entity_id, map_from_entries(list(struct_pack(k := name, v := value))) AS metrics,
+       CAST(count(*) AS INTEGER) AS n_metrics
+FROM metrics GROUP BY entity_id"""
+PREVIEW_STAGE_SQL = _ONE + """
+SELECT entity_id, name, value, (SELECT count(*) FROM metrics) AS total_rows
+FROM metrics ORDER BY entity_id, name LIMIT 100"""
+TOP_CUSTOMERS_PER_METRIC_SQL = _ONE + """
+SELECT name, CAST(rank AS INTEGER) AS rank, entity_id, value FROM (
+  SELECT name, entity_id, CAST(value AS DECIMAL(28,2)) AS value,
+         row_number() OVER (PARTITION BY name ORDER BY CAST(value AS DECIMAL(28,2)) DESC, entity_id) AS rank
+  FROM metrics WHERE name LIKE '%.sum30d') WHERE rank <= 10"""
+UNUSED_METRIC_RULES_SQL = _ONE + """
+SELECT DISTINCT dim_id, metric_id, measure, mode,
+       lower('metric.' || dim_id || '.' || metric_id || '.' || measure || '.' ||
+             CASE mode WHEN '10' THEN 'current' WHEN '20' THEN 'sum7d' ELSE 'sum30d' END) AS name
+FROM fact_rules r
+WHERE lower('metric.' || dim_id || '.' || metric_id || '.' || measure || '.' ||
+            CASE mode WHEN '10' THEN 'current' WHEN '20' THEN 'sum7d' ELSE 'sum30d' END)
+      NOT IN (SELECT name FROM metrics)"""
+DAILY_TRAILING_SUMS_SQL = (
+    "WITH " + ",".join([_RESOLVED, _FACTS, _JOINED]) + """,
+dates AS (SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2026-10-01', DATE '2026-12-31', INTERVAL 1 DAY) t(d))
+SELECT d.as_of, entity_id, name, CAST(SUM(v) AS VARCHAR) AS value FROM joined j JOIN dates d
+  ON j.stat_date <= d.as_of AND j.stat_date > d.as_of - CASE j.mode WHEN '20' THEN 7 ELSE 30 END
+WHERE mode IN ('20', '21') GROUP BY d.as_of, entity_id, name"""
+)
 
 FLATTEN_COMMON_ATTRIBUTES_SQL = (
     "WITH " + _RESOLVED + "," + _flatten("cust_common") + "\nSELECT entity_id, name, value FROM attr_cust_common"
@@ -193,20 +290,92 @@ FLATTEN_COMMON_ATTRIBUTES_SQL = (
 FLATTEN_SEGMENT_ATTRIBUTES_SQL = (
     "WITH " + _RESOLVED + "," + _flatten("cust_hotel") + "\nSELECT entity_id, name, value FROM attr_cust_hotel"
 )
-MERGE_METRICS_SQL = _BASE + "," + _MERGED + "\nSELECT entity_id, name, value FROM merged"
+MERGE_METRICS_SQL = _ONE_MERGED + "\nSELECT entity_id, name, value FROM merged"
+METRIC_COVERAGE_SQL = _ONE_MERGED + """
+SELECT name, count(DISTINCT entity_id) AS n_customers, count(TRY_CAST(value AS DECIMAL(38,10))) AS n_numeric,
+       CAST(min(TRY_CAST(value AS DECIMAL(38,10))) AS DECIMAL(38,2)) AS min_value,
+       CAST(max(TRY_CAST(value AS DECIMAL(38,10))) AS DECIMAL(38,2)) AS max_value
+FROM merged GROUP BY name"""
+EXPORT_BATCHED_SQL = _ONE_MERGED + "\nSELECT count(DISTINCT entity_id) AS n_entities, count(*) AS n_entries FROM merged"
 
-ASSIGN_TAGS_SQL = _BASE + "," + _MERGED + "," + _TAGS + "\nSELECT entity_id, tag_name, tag_value, status FROM tags"
-TAG_COUNTS_SQL = (
-    _BASE + "," + _MERGED + "," + _TAGS
-    + "\nSELECT tag_value, count(*) AS n FROM tags GROUP BY tag_value ORDER BY tag_value"
-)
-BUILD_TAG_BITMAPS_SQL = (
-    _BASE + "," + _MERGED + "," + _TAGS
-    + """
+_ROW_KEY = "lpad(upper(to_hex(entity_id)), 16, '0')"
+UPSERT_CELLS_SQL = _with(_OLD, _NEW, merged=True) + f"""
+SELECT {_ROW_KEY} AS row_key, 'cf' AS family, name AS qualifier, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY as_of DESC) AS rn FROM merged) WHERE rn = 1"""
+READ_CELLS_PROFILE_SQL = _with(_OLD, _NEW, merged=True) + """
+SELECT entity_id, name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY as_of DESC) AS rn FROM merged) WHERE rn = 1"""
+UPSERT_TAG_CELLS_SQL = _with(_OLD, _NEW, tags=True) + f"""
+SELECT {_ROW_KEY} AS row_key, 'cf' AS family, tag_name AS qualifier, tag_value AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY as_of DESC) AS rn FROM tags) WHERE rn = 1"""
+METRIC_CHANGES_SQL = _with(_OLD, _NEW, merged=True) + f"""
+SELECT COALESCE(o.entity_id, n.entity_id) AS entity_id, COALESCE(o.name, n.name) AS name,
+       o.value AS old_value, n.value AS new_value,
+       CASE WHEN o.value IS NULL THEN 'added' WHEN n.value IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM (SELECT * FROM merged WHERE as_of = DATE '{_OLD}') o
+FULL JOIN (SELECT * FROM merged WHERE as_of = DATE '{_NEW}') n ON o.entity_id = n.entity_id AND o.name = n.name
+WHERE o.value IS DISTINCT FROM n.value"""
+TAG_CHANGES_SQL = _with(_OLD, _NEW, tags=True) + f"""
+SELECT COALESCE(o.entity_id, n.entity_id) AS entity_id, COALESCE(o.tag_name, n.tag_name) AS tag_name,
+       o.tag_value AS old_value, n.tag_value AS new_value,
+       CASE WHEN o.tag_value IS NULL THEN 'added' WHEN n.tag_value IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM (SELECT * FROM tags WHERE as_of = DATE '{_OLD}') o
+FULL JOIN (SELECT * FROM tags WHERE as_of = DATE '{_NEW}') n ON o.entity_id = n.entity_id AND o.tag_name = n.tag_name
+WHERE o.tag_value IS DISTINCT FROM n.tag_value"""
+TAG_COUNT_TREND_SQL = _with(*[f"2026-12-{d}" for d in range(22, 29)], tags=True) + """
+SELECT as_of, tag_value, count(*) AS n FROM tags GROUP BY as_of, tag_value"""
+
+ASSIGN_TAGS_SQL = _ONE_TAGS + "\nSELECT entity_id, tag_name, tag_value, status FROM tags"
+REFRESH_SEGMENT_PROFILES_SQL = ASSIGN_TAGS_SQL
+TAG_COUNTS_SQL = _ONE_TAGS + "\nSELECT tag_value, count(*) AS n FROM tags GROUP BY tag_value ORDER BY tag_value"
+STREAM_TAG_COUNTS_SQL = TAG_COUNTS_SQL
+TAG_FAILURES_SQL = _ONE_TAGS + """
+SELECT DISTINCT tag_name, tag_value FROM tags
+WHERE status IN ('missing_key', 'missing_class', 'unknown_type', 'not_numeric')"""
+TAG_COUNTS_BY_NAME_SQL = _ONE_TAGS + """
+SELECT tag_name, tag_value, count(DISTINCT entity_id) AS n,
+       count(DISTINCT entity_id) / (SELECT CAST(count(DISTINCT entity_id) AS DOUBLE) FROM tags) AS share
+FROM tags GROUP BY tag_name, tag_value"""
+TAG_VALUE_COLLISIONS_SQL = _ONE_TAGS + """
+SELECT tag_value, count(DISTINCT tag_name) AS n_tags, list_sort(list(DISTINCT tag_name)) AS tag_names
+FROM tags GROUP BY tag_value HAVING count(DISTINCT tag_name) >= 2"""
+CUSTOMER_PROFILE_WIDE_SQL = _ONE_TAGS + """,
+ids AS (SELECT entity_id FROM merged UNION SELECT entity_id FROM tags)
+SELECT i.entity_id,
+       COALESCE((SELECT map_from_entries(list(struct_pack(k := name, v := value))) FROM merged m
+                 WHERE m.entity_id = i.entity_id), MAP {}) AS metrics,
+       COALESCE((SELECT map_from_entries(list(struct_pack(k := tag_name, v := tag_value))) FROM tags t
+                 WHERE t.entity_id = i.entity_id), MAP {}) AS tags
+FROM ids i"""
+TAG_CROSS_TAB_SQL = _ONE_TAGS + """
+SELECT a.tag_value AS value_a, b.tag_value AS value_b, count(DISTINCT a.entity_id) AS customers
+FROM tags a JOIN tags b ON a.entity_id = b.entity_id
+WHERE a.tag_name IN (SELECT 'ctgy_' || tag_ctgy_id FROM tag_mapping WHERE lower(flat_clmn_nm) = 'cust_common.gender_cd')
+  AND b.tag_name IN (SELECT 'ctgy_' || tag_ctgy_id FROM tag_mapping WHERE lower(flat_clmn_nm) = 'cust_hotel.room_typ_cd')
+GROUP BY 1, 2"""
+
+
+def _tags_of_type(alg_type: str) -> str:
+    return _ONE_TAGS + f"""
+SELECT entity_id, name, tag_name, tag_value, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, name, tag_name ORDER BY tag_value DESC) AS rn
+  FROM evaluated WHERE alg_type = '{alg_type}') WHERE rn = 1"""
+
+
+TAG_BY_RANGES_SQL = _tags_of_type("10")
+TAG_BY_STEP_SQL = _tags_of_type("40")
+TAG_BY_LOOKUP_SQL = _tags_of_type("30")
+
+_BITMAP_OF_TAGS = """
 SELECT 'tt_test:' || tag_value AS key, entity_id // 32 AS word_idx,
        CAST(bit_or(CAST(1 AS BIGINT) << CAST(31 - entity_id % 32 AS INTEGER)) AS BIGINT) AS word
 FROM tags GROUP BY 1, 2"""
-)
+BUILD_TAG_BITMAPS_SQL = _ONE_TAGS + _BITMAP_OF_TAGS
+STREAM_BITMAP_UPDATES_SQL = BUILD_TAG_BITMAPS_SQL
+BITMAP_MEMBERS_SQL = _ONE_TAGS + "\nSELECT DISTINCT 'tt_test:' || tag_value AS key, entity_id FROM tags"
+BITMAP_CARDINALITY_SQL = _ONE_TAGS + """
+SELECT 'tt_test:' || tag_value AS key, count(DISTINCT entity_id) AS members FROM tags GROUP BY 1"""
+CLEAR_TAG_INDEX_SQL = _with(_OLD, tags=True) + _BITMAP_OF_TAGS.replace("'tt_test:'", "'keep:'")
 
 RESOLVE_TAG_RULES_SQL = """
 WITH params AS (
