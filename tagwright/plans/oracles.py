@@ -460,3 +460,73 @@ def all_sql() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith("_SQL") and isinstance(value, str)
     }
+
+FILTER_RULE_WINDOWS_SQL = SCAN_RULE_FACTS_SQL.replace("IN ('', '2000')", "IN ('', '3110')")
+
+STREAM_DEDUPE_FACTS_SQL = (
+    "SELECT statt_dt, gu_indv_id, prod_grp_id, statt_indx_id, data_dt, day_indx_val FROM ("
+    + DEDUPE_FACT_RESTATEMENTS_SQL
+    + ")"
+)
+
+VALIDATE_TAG_RULES_SQL = """
+WITH params AS (
+  SELECT dsps_alg_id, list(rule_para_value ORDER BY rule_para_seq) AS params FROM dsps_params GROUP BY dsps_alg_id
+), classes AS (SELECT DISTINCT dsps_mapping_para_class AS cls FROM dsps_lookups),
+checked AS (
+  SELECT m.flat_clmn_nm, m.tag_ctgy_id, m.dsps_alg_id, a.dsps_alg_type_cd AS t, p.params,
+         len(list_filter(p.params, lambda x: TRY_CAST(x AS DECIMAL(38,10)) IS NULL)) AS n_bad,
+         a.dsps_alg_id IS NOT NULL AS known
+  FROM tag_mapping m LEFT JOIN dsps_algs a ON a.dsps_alg_id = m.dsps_alg_id
+  LEFT JOIN params p ON p.dsps_alg_id = m.dsps_alg_id
+)
+SELECT DISTINCT flat_clmn_nm, tag_ctgy_id, dsps_alg_id, reason FROM (
+  SELECT *, CASE
+    WHEN NOT known THEN 'unknown_algorithm'
+    WHEN params IS NULL OR len(params) = 0 THEN 'no_parameters'
+    WHEN len(list_filter(params, lambda x: x IS NULL)) > 0 THEN 'null_parameter'
+    WHEN t IS NULL OR t NOT IN ('10', '30', '40') THEN 'unknown_type'
+    WHEN t = '10' AND (len(params) < 2 OR n_bad > 0) THEN 'bad_range'
+    WHEN t = '40' AND NOT (len(params) = 3 AND n_bad = 0 AND TRY_CAST(params[3] AS DECIMAL(38,10)) > 0
+                           AND TRY_CAST(params[1] AS DECIMAL(38,10)) <= TRY_CAST(params[2] AS DECIMAL(38,10)))
+      THEN 'bad_step'
+    WHEN t = '30' AND params[1] NOT IN (SELECT cls FROM classes) THEN 'missing_class'
+  END AS reason FROM checked) WHERE reason IS NOT NULL"""
+
+
+def _duplicates(table: str) -> str:
+    return f"""
+SELECT '{table}' AS "table", gu_indv_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct,
+       max(data_dt) AS latest_data_dt
+FROM (SELECT *, count(*) AS c FROM {table} GROUP BY ALL) WHERE gu_indv_id IS NOT NULL
+GROUP BY gu_indv_id HAVING sum(c) >= 2
+UNION ALL
+SELECT '{table}', NULL, count(*), NULL, NULL FROM {table} WHERE gu_indv_id IS NULL HAVING count(*) > 0"""
+
+
+PROFILE_DUPLICATE_IDS_SQL = "\nUNION ALL\n".join(
+    _duplicates(t) for t in ("cust_common", "cust_estate", "cust_hotel", "cust_soccer")
+)
+
+AUDIENCE_AND_SQL = _ONE_TAGS + """,
+ok AS (SELECT * FROM tags WHERE status = 'ok'),
+counts AS (SELECT tag_name, tag_value, count(DISTINCT entity_id) AS n FROM ok GROUP BY tag_name, tag_value),
+a AS (SELECT * FROM counts ORDER BY n DESC, tag_value, tag_name LIMIT 1),
+b AS (SELECT * FROM counts WHERE tag_name <> (SELECT tag_name FROM a) ORDER BY n DESC, tag_value, tag_name LIMIT 1)
+SELECT DISTINCT x.entity_id, x.tag_value AS value_a, y.tag_value AS value_b
+FROM ok x JOIN ok y ON x.entity_id = y.entity_id
+WHERE x.tag_name = (SELECT tag_name FROM a) AND x.tag_value = (SELECT tag_value FROM a)
+  AND y.tag_name = (SELECT tag_name FROM b) AND y.tag_value = (SELECT tag_value FROM b)"""
+
+
+def _latest_cells(days: list[str]) -> str:
+    return _with(*days, tags=True) + f"""
+SELECT {_ROW_KEY} AS row_key, 'cf' AS family, name AS qualifier, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, name ORDER BY as_of DESC) AS rn FROM merged) WHERE rn = 1
+UNION ALL
+SELECT {_ROW_KEY}, 'cf', tag_name, tag_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY as_of DESC) AS rn FROM tags) WHERE rn = 1"""
+
+
+RERUN_WORK_DATE_SQL = _latest_cells([_OLD, _NEW])
+BACKFILL_WORK_DATES_SQL = _latest_cells([f"2026-12-{d:02d}" for d in range(1, 32)])

@@ -132,3 +132,21 @@ def test_inactive_unregistered_and_other_segment_rules_drop_out(spark):
     rt = rule_tables(spark, rules)
     got = rows(R.resolve_metric_rules(rt, "0", "1100"), "metric_id", "mode")
     assert got == [("M", "10")]
+
+
+def test_non_numeric_customer_id_fails(spark):
+    # Made-up id text for the test: not a number.
+    facts = [fact("2016-05-10", "12x", "D", "M", 1)]
+    rt = rule_tables(spark, [rule("day_indx_val", "M", "D", "10")])
+    resolved = R.resolve_metric_rules(rt, "0", "1100")
+    import pytest
+
+    with pytest.raises(Exception, match="non-numeric customer id"):
+        M.compute_metrics(scan_facts(facts_df(spark, facts)), resolved, "2016-05-10").collect()
+
+
+def test_window_is_longest_lookback_of_the_pair(spark):
+    rules = [rule("day_indx_val", "M", "D", m) for m in ("10", "99", "21")] + [rule("day_indx_val", "N", "D", "20")]
+    rt = rule_tables(spark, rules)
+    got = rows(R.resolve_rule_windows(R.resolve_metric_rules(rt, "0", "1100")), "metric_id", "dim_id", "n_days")
+    assert got == [("M", "D", 30), ("N", "D", 7)]
