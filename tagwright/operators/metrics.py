@@ -27,7 +27,7 @@ from tagwright.functions.exprs import (
     value_text,
 )
 from tagwright.operators.rules import fact_rules
-from tagwright.sources.tables import DATE_FORMAT, FACT_MEASURES
+from tagwright.sources.tables import FACT_MEASURES
 
 MAX_LOOKBACK_DAYS = max(MODE_LOOKBACK_DAYS.values())
 EMITTING_MODES = tuple(MODE_LOOKBACK_DAYS)
@@ -253,6 +253,3 @@ def trailing_sums_from_state(state: DataFrame, as_of) -> DataFrame:
         value_text(F.sum("day_sum").cast("decimal(28,2)")).alias("value")
     )
 
-
-def date_text(d: Column) -> Column:
-    return F.date_format(d, DATE_FORMAT)

@@ -146,6 +146,7 @@ class Stores:
     metric_cells: S.CellStore
     tag_cells: S.CellStore
     bitmaps: S.BitmapStore
+    tag_counts: S.SnapshotStore
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Stores":
@@ -154,6 +155,7 @@ class Stores:
             S.CellStore(spark, f"{root}/metric_cells"),
             S.CellStore(spark, f"{root}/tag_cells"),
             S.BitmapStore(spark, f"{root}/bitmaps"),
+            S.SnapshotStore(spark, f"{root}/tag_counts", "tag_value string, n bigint"),
         )
 
     @classmethod
@@ -183,9 +185,9 @@ def refresh_segment_profiles(
     """The daily job for one work date and segment.
 
     Computes metrics, attributes, the merged set and the tag set; unless
-    ``dry_run``, upserts the merged set and the tag set as cells and sets
-    the tag bitmaps. The merged and tag sets are persisted because several
-    sinks read them.
+    ``dry_run``, upserts the merged set and the tag set as cells, sets the
+    tag bitmaps and publishes the run's tag counts. The merged and tag sets
+    are persisted because several sinks read them.
     """
     keyed = merged_set(run, category, segment, as_of)
     if not dry_run and stores is not None:
@@ -197,6 +199,8 @@ def refresh_segment_profiles(
         stores.metric_cells.upsert(S.to_cells(merged, "name", "value"))
         stores.tag_cells.upsert(S.to_cells(tags, "tag_name", "tag_value"))
         stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
+        counts = stores.tag_counts.commit(tag_counts(tags))
+        return DailyResult(merged, tags, counts)
     return DailyResult(merged, tags, tag_counts(tags))
 
 

@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tagwright.sources.tables import RuleTables
 
@@ -60,6 +59,3 @@ def rows(df, *cols):
 def facts_df(spark, facts):
     return spark.createDataFrame(facts, FACT_SCHEMA)
 
-
-def no_hint(df):
-    return F.broadcast(df)

@@ -72,3 +72,11 @@ def test_daily_trailing_sums_equal_single_dates(spark, sf001):
         one = jobs.metric_trailing_sum(spark, sf001, as_of=day)
         got = multi.where(F.col("as_of") == F.lit(day).cast("date"))
         assert rows(got, "entity_id", "name", "value") == rows(one, "entity_id", "name", "value")
+
+
+def test_refresh_publishes_tag_counts(spark, sf001):
+    run = D.Run.from_folder(spark, sf001)
+    stores = D.Stores.fresh(spark, "test-counts")
+    result = D.refresh_segment_profiles(run, "2026-12-28", "0", "2000", stores)
+    assert rows(stores.tag_counts.read(), "tag_value", "n") == rows(jobs.tag_counts(spark, sf001), "tag_value", "n")
+    assert rows(result.counts, "tag_value", "n") == rows(stores.tag_counts.read(), "tag_value", "n")
