@@ -33,15 +33,20 @@ METRIC_COLUMNS = ("entity_id", "name", "value")
 TAG_COLUMNS = ("entity_id", "tag_name", "tag_value", "status")
 
 
-_SMALL_RULES: dict[str, bool] = {}
+_RUNS: dict[tuple[str, str], D.Run] = {}
 
 
 def _run(spark: SparkSession, source_dir: str) -> D.Run:
-    """A run over ``source_dir``; the rule-size check is done once per folder."""
-    read = TB.parquet_folder(spark, source_dir)
-    if source_dir not in _SMALL_RULES:
-        _SMALL_RULES[source_dir] = TB.load_rule_tables(read).small
-    return D.Run(spark, read, TB.load_rule_tables(read, checked=_SMALL_RULES[source_dir]))
+    """The run over ``source_dir`` for this application.
+
+    The rule tables are size-checked and their resolved sides cached once per
+    application and folder, so consecutive jobs over the same tables share
+    them; the facts and profiles are read afresh by every job.
+    """
+    key = (spark.sparkContext.applicationId, source_dir)
+    if key not in _RUNS:
+        _RUNS[key] = D.Run.from_folder(spark, source_dir)
+    return _RUNS[key]
 
 
 # ---------------------------------------------------------------------------

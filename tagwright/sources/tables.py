@@ -79,7 +79,9 @@ def catalog_source(spark: SparkSession, database: str | None = None) -> TableSou
 
 def bind_lower(df: DataFrame) -> DataFrame:
     """Rename every column to lower case so later code binds by name only."""
-    return df.select([F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
+    names = df.columns
+    lowered = [c.lower() for c in names]
+    return df if lowered == names else df.toDF(*lowered)
 
 
 def parse_customer_id(id_col: Column, label: str = "customer id") -> Column:
@@ -124,9 +126,10 @@ def scan_profile(raw: DataFrame, id_col: str = "gu_indv_id") -> DataFrame:
     """
     df = bind_lower(raw)
     key = id_col.lower()
-    rest = [c for c in df.columns if c != key]
-    return df.where(F.col(key).isNotNull()).select(
-        parse_customer_id(F.col(key)).alias("entity_id"), *[F.col(c) for c in rest]
+    return (
+        df.where(F.col(key).isNotNull())
+        .select(parse_customer_id(F.col(key)).alias("entity_id"), "*")
+        .drop(key)
     )
 
 
