@@ -530,3 +530,85 @@ SELECT {_ROW_KEY}, 'cf', tag_name, tag_value FROM (
 
 RERUN_WORK_DATE_SQL = _latest_cells([_OLD, _NEW])
 BACKFILL_WORK_DATES_SQL = _latest_cells([f"2026-12-{d:02d}" for d in range(1, 32)])
+
+VALIDATE_METRIC_RULES_SQL = """
+WITH reg AS (
+  SELECT DISTINCT indx_cat_cd, indx_tbl_nm, inds_cls_cd, flat_mode_cd AS layout FROM indx_tbl_info
+), cols AS (
+  SELECT DISTINCT lower(table_name) AS t, lower(column_name) AS c FROM duckdb_columns()
+  WHERE table_name IN (SELECT indx_tbl_nm FROM indx_tbl_info WHERE flat_mode_cd = '10')
+)
+SELECT DISTINCT r.indx_cat_cd, r.indx_tbl_nm, r.inds_cls_cd, r.indx_clmn_nm, r.statt_indx_id, r.dim_id,
+       r.indx_calc_mode_cd, CASE
+  WHEN r.active_ind IS DISTINCT FROM '1' THEN 'inactive'
+  WHEN r.indx_calc_mode_cd NOT IN (SELECT indx_calc_mode_cd FROM calc_modes) THEN 'unknown_mode'
+  WHEN g.layout IS NULL THEN 'unregistered'
+  WHEN g.layout = '10' AND NOT EXISTS (SELECT 1 FROM cols WHERE t = lower(r.indx_tbl_nm) AND c = lower(r.indx_clmn_nm))
+    THEN 'unknown_column'
+  WHEN g.layout = '20' AND lower(r.indx_clmn_nm) NOT IN ('day_indx_val', 'month_indx_val', 'quarter_indx_val',
+       'year_indx_val', 'accm_indx_val', 'rec_60d_indx_val', 'rec_90d_indx_val', 'rec_180d_indx_val',
+       'rec_360d_indx_val') THEN 'unknown_measure'
+  END AS reason
+FROM flat_rules r LEFT JOIN reg g
+  ON g.indx_cat_cd = r.indx_cat_cd AND g.indx_tbl_nm = r.indx_tbl_nm AND g.inds_cls_cd = r.inds_cls_cd
+WHERE reason IS NOT NULL"""
+
+# Columns of the hotel profile after its id, in stored order, and which of them hold text.
+_HOTEL_COLUMNS = (
+    "hotel_mem_ind", "lodger_ind", "bevrg_cust_ind", "rest_mem_ind", "recrn_cust_ind", "sport_mem_ind",
+    "memb_crd_qty", "point_bal", "accm_point", "mem_crd_bal", "mem_crd_accm_rec_amt", "mem_crd_accm_consm_amt",
+    "hotel_urbn_qty", "room_bookn_ttl_cnt", "live_ttl_cnt", "bookn_live_ttl_days", "live_ttl_days",
+    "avg_live_days", "max_live_days", "max_live_in_cnt", "live_consm_amt", "rest_consm_amt", "met_consm_amt",
+    "spa_consm_amt", "sport_consm_amt", "ent_consm_amt", "oth_consm_amt", "consm_totl_amt", "hyear_total_amt",
+    "mon_total_amt", "wek_total_amt", "avg_consm_amt", "with_child_ind", "ear_live_dt", "rec_live_dt",
+    "rec_hyear_live_cnt", "rec_mon_live_cnt", "rec_wek_live_cnt", "room_typ_cd", "com_bookn_chnl", "com_pay_typ",
+    "com_bookn_cust_typ_cd", "now_diff_ear", "now_diff_rec", "rec_diff_ear", "ear_week_day", "ear_mon", "data_dt",
+)
+_HOTEL_TEXT_COLUMNS = (
+    "ear_live_dt", "rec_live_dt", "room_typ_cd", "com_bookn_chnl", "com_pay_typ", "com_bookn_cust_typ_cd",
+    "ear_week_day", "ear_mon", "data_dt",
+)
+
+FILL_DEFAULTS_SQL = (
+    "SELECT CAST(gu_indv_id AS BIGINT) AS entity_id, "
+    + ", ".join(
+        f"COALESCE({c}, {chr(39) * 2 if c in _HOTEL_TEXT_COLUMNS else 0}) AS {c}" for c in _HOTEL_COLUMNS
+    )
+    + " FROM cust_hotel WHERE gu_indv_id IS NOT NULL"
+)
+
+# Each segment's own profile table.
+_SEGMENT_PROFILE = {"1100": "cust_estate", "2000": "cust_hotel", "3110": "cust_soccer"}
+
+
+def _segment_tags(segment: str) -> str:
+    """The tag set of one segment at the standard work date, as a subquery."""
+    text = (_ONE_TAGS + "\nSELECT entity_id, tag_name, tag_value, status FROM tags")
+    text = text.replace("'2000'", f"'{segment}'").replace("cust_hotel", _SEGMENT_PROFILE[segment])
+    return f"({text})"
+
+
+_ALL_SEGMENT_TAGS = "\nUNION ALL\n".join(
+    f"SELECT '{seg}' AS segment, {i} AS seg_order, * FROM {_segment_tags(seg)}"
+    for i, seg in enumerate(("1100", "2000", "3110"))
+)
+
+TAG_COVERAGE_BY_SEGMENT_SQL = f"""
+WITH t AS ({_ALL_SEGMENT_TAGS}),
+c AS (SELECT * FROM cust_common WHERE gu_indv_id IS NOT NULL),
+m AS (
+  SELECT '1100' AS segment, count(DISTINCT gu_indv_id) AS n FROM c WHERE estate_purc_inte_ind = 1 OR estate_purc_ind = 1
+  UNION ALL SELECT '2000', count(DISTINCT gu_indv_id) FROM c WHERE lodger_ind = 1
+  UNION ALL SELECT '3110', count(DISTINCT gu_indv_id) FROM c WHERE sport_user_ind = 1
+)
+SELECT t.segment, t.tag_name, count(DISTINCT t.entity_id) AS tagged,
+       count(DISTINCT t.entity_id) FILTER (WHERE t.status = 'ok') AS ok, any_value(m.n) AS members,
+       CASE WHEN any_value(m.n) > 0
+            THEN count(DISTINCT t.entity_id) FILTER (WHERE t.status = 'ok') / CAST(any_value(m.n) AS DOUBLE) END
+         AS coverage
+FROM t JOIN m ON m.segment = t.segment GROUP BY t.segment, t.tag_name"""
+
+REFRESH_ALL_SEGMENTS_SQL = f"""
+WITH t AS ({_ALL_SEGMENT_TAGS})
+SELECT {_ROW_KEY} AS row_key, 'cf' AS family, tag_name AS qualifier, tag_value AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY seg_order DESC) AS rn FROM t) WHERE rn = 1"""
