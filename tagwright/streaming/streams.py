@@ -130,8 +130,9 @@ def stream_tag_counts(
 
     Starts from the tags that profile attributes alone give. Each batch
     upserts the changed metrics, re-merges and re-tags only the customers
-    they touch, replaces those customers' tags and applies the difference of
-    their old and new tags to the counts.
+    they touch and replaces those customers' tags; the counts are then taken
+    from the committed tag table, so a batch replayed after a failure between
+    two commits still leaves counts that match the tags.
     """
     metrics_store, tags_store, counts_store = stores["metrics"], stores["tags"], stores["counts"]
     attrs = attrs.select("entity_id", "name", "value", "priority")
@@ -156,21 +157,8 @@ def stream_tag_counts(
         metrics = metrics_store.read().join(touched, "entity_id", "left_semi")
         new_tags = tags_for(metrics, attrs.join(touched, "entity_id", "left_semi"))
         old_all = tags_store.read()
-        old_tags = old_all.join(touched, "entity_id", "left_semi")
         written = tags_store.commit(old_all.join(touched, "entity_id", "left_anti").unionByName(new_tags))
-        fresh = written.join(touched, "entity_id", "left_semi")
-        delta = (
-            fresh.select("tag_value", F.lit(1).alias("d"))
-            .unionByName(old_tags.select("tag_value", F.lit(-1).alias("d")))
-            .groupBy("tag_value")
-            .agg(F.sum("d").alias("d"))
-        )
-        counts = (
-            counts_store.read().join(delta, "tag_value", "full")
-            .select("tag_value", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n"))
-            .where(F.col("n") > 0)
-        )
-        counts_store.commit(counts)
+        counts_store.commit(written.groupBy("tag_value").agg(F.count(F.lit(1)).alias("n")))
         batch.unpersist()
 
     _run_until_caught_up(metric_state(raw_stream, resolved, as_of, hint), checkpoint, handle)

@@ -53,3 +53,28 @@ def test_stream_bitmaps_equal_batch(spark, sf001):
     got = ST.stream_bitmap_updates(stream, "tt_test:", S.BitmapStore(spark, f"{root}/bits"), f"{root}/cp")
     want = S.build_tag_bitmaps(tags, "tt_test:")
     assert rows(got, "key", "word_idx", "word") == rows(want, "key", "word_idx", "word")
+
+
+def test_stream_tag_counts_equal_batch(spark, sf001, landing):
+    folder, schema = landing
+    run = Run.from_folder(spark, sf001)
+    resolved = run.resolved("0", "2000")
+    root = S.new_folder(spark, "test-stream-counts")
+    from tagwright.operators import profiles as P
+
+    stores = {
+        "metrics": S.SnapshotStore(spark, f"{root}/m", ST.METRIC_SCHEMA),
+        "tags": S.SnapshotStore(spark, f"{root}/t", "entity_id bigint, tag_name string, tag_value string, status string"),
+        "counts": S.SnapshotStore(spark, f"{root}/c", "tag_value string, n bigint"),
+    }
+    got = ST.stream_tag_counts(
+        ST.fact_stream(spark, folder, schema, files_per_batch=3),
+        resolved,
+        P.flatten_attributes(run.read, resolved, run.hint, distinct=False),
+        run.tag_rules(),
+        "2026-12-28",
+        stores,
+        f"{root}/cp",
+        run.hint,
+    )
+    assert rows(got, "tag_value", "n") == rows(jobs.tag_counts(spark, sf001), "tag_value", "n")
