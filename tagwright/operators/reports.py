@@ -31,6 +31,19 @@ def tag_counts(tags: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return tags.groupBy(*keys, "tag_value").agg(F.count(F.lit(1)).alias("n")).orderBy(*keys, "tag_value")
 
 
+def tag_rule_usage(candidates: DataFrame) -> DataFrame:
+    """Per (metric name, tag): customers the rule evaluated and how each outcome occurred.
+
+    Counts every evaluated candidate, before several names feeding one tag
+    are resolved, so a rule that never wins still shows its use.
+    """
+    statuses = ("ok", "out_of_bound", "missing_key", "missing_class", "unknown_type", "not_numeric")
+    return candidates.groupBy("name", "tag_name").agg(
+        F.count_distinct("entity_id").alias("evaluated"),
+        *[F.count_distinct(F.when(F.col("status") == s, F.col("entity_id"))).alias(s) for s in statuses],
+    )
+
+
 def tag_failures(tags: DataFrame) -> DataFrame:
     """Distinct failed lookups, unknown types and non-numbers per tag name."""
     return tags.where(F.col("status").isin(*FAILURE_STATUSES)).select("tag_name", "tag_value").distinct()

@@ -295,6 +295,11 @@ def tag_by_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tags_of_type(spark, source_dir, T.LOOKUP)
 
 
+def tag_rule_usage(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
+    run, merged = _tagged(spark, source_dir, as_of, segment)
+    return RP.tag_rule_usage(T.tag_candidates(D.single(merged), run.tag_rules(), run.hint))
+
+
 def assign_tags(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
     run, merged = _tagged(spark, source_dir, as_of, segment)
     return D.single(D.tag_set(run, merged)).select(*TAG_COLUMNS)

@@ -612,3 +612,13 @@ REFRESH_ALL_SEGMENTS_SQL = f"""
 WITH t AS ({_ALL_SEGMENT_TAGS})
 SELECT {_ROW_KEY} AS row_key, 'cf' AS family, tag_name AS qualifier, tag_value AS value FROM (
   SELECT *, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY seg_order DESC) AS rn FROM t) WHERE rn = 1"""
+
+TAG_RULE_USAGE_SQL = _ONE_TAGS + """
+SELECT name, tag_name, count(DISTINCT entity_id) AS evaluated,
+       count(DISTINCT entity_id) FILTER (WHERE status = 'ok') AS ok,
+       count(DISTINCT entity_id) FILTER (WHERE status = 'out_of_bound') AS out_of_bound,
+       count(DISTINCT entity_id) FILTER (WHERE status = 'missing_key') AS missing_key,
+       count(DISTINCT entity_id) FILTER (WHERE status = 'missing_class') AS missing_class,
+       count(DISTINCT entity_id) FILTER (WHERE status = 'unknown_type') AS unknown_type,
+       count(DISTINCT entity_id) FILTER (WHERE status = 'not_numeric') AS not_numeric
+FROM evaluated GROUP BY name, tag_name"""
