@@ -168,7 +168,7 @@ def scan_rule_table(
 
 @dataclass(frozen=True)
 class RuleTables:
-    """The seven rule tables of a run, lower-cased, with a broadcast verdict.
+    """The seven rule tables of a run, lower-cased, with a broadcast decision.
 
     ``small`` is established once by counting every table: all later rule
     sides (resolved rules, windows, tag rules, lookups) are bounded by these
@@ -197,7 +197,7 @@ def load_rule_tables(
 ) -> RuleTables:
     """Read the rule tables through ``read`` and check their sizes once.
 
-    ``checked`` passes the verdict of an earlier check of the same tables.
+    ``checked`` passes the outcome of an earlier check of the same tables.
     """
     names = {**RULE_TABLE_NAMES, **(names or {})}
     tables = {role: bind_lower(read(name)) for role, name in names.items()}

@@ -22,8 +22,12 @@ REGISTRY_SCHEMA = (
 )
 
 
+def _dec(v):
+    return None if v is None else Decimal(v)
+
+
 def fact(stat, uid, dim, metric, day, data="2016-05-10", seg="00"):
-    d = lambda v: None if v is None else Decimal(v)
+    d = _dec
     return (stat, "00", uid, dim, metric, d(day), d(200), d(300), d(400), d(500), data,
             d(100000), d(200000), d(300000), d(400000), seg)
 
