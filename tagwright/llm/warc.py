@@ -126,7 +126,7 @@ def write_archives(
     notes = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to")
     records = pages.select("page_id", "url", "html", F.lit(None).cast("long").alias("refers_to")).withColumn("is_page", F.lit(1))
     both = records.union(notes.withColumn("is_page", F.lit(0))).withColumn("shard", shard)
-    sorted_records = both.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
+    sorted_records = both.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
