@@ -39,7 +39,7 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
                     codes = codes[: len(data) - size + 1] << 8 | data[size - 1 :]
                     grams, n = np.unique(codes[left[: len(codes)] >= size], return_counts=True)
                     yield pa.RecordBatch.from_pydict(
-                        {"model": [model] * len(grams), "size": np.full(len(grams), size, np.int32), "gram": grams, "n": n}
+                        {"model": pa.array([model] * len(grams), pa.string()), "size": np.full(len(grams), size, np.int32), "gram": grams, "n": n}
                     )
 
     counted = texts.select("model", "text").where("model is not null").mapInArrow(
@@ -127,8 +127,9 @@ class ByteTree:
             deepest = node
             for k in range(1, self.order + 1):
                 node = self.step[node * self.width + symbols[k - 1 : k - 1 + b - a]]
-                over = ends - (k - 1)  # an n-gram that begins here would run into the next text
-                node[over[(over >= a) & (over < b)] - a] = 0
+                if k > 1:
+                    over = ends - (k - 1)  # an n-gram that begins here would run into the next text
+                    node[over[(over >= a) & (over < b)] - a] = 0
                 deepest = np.where(node > 0, node, deepest)
                 last = np.flatnonzero((sizes >= k) & (ends - k >= a) & (ends - k < b))
                 total[last] -= self.leave[node[ends[last] - k - a]]  # no byte follows, so nothing leaves this context
