@@ -9,7 +9,8 @@ tagwright/cli.py <command> ...``; the session picks up the cluster's own
 defaults plus the settings of :mod:`tagwright.session`.
 
 ``--dry-run`` on ``refresh`` computes everything and writes nothing. The
-tag counts of the run are printed at the end, as one line per tag value.
+tag counts of the run are printed at the end, one line per segment, work date
+and tag value (a dry run: per tag value).
 """
 
 from __future__ import annotations
@@ -52,15 +53,13 @@ def main(argv: list[str] | None = None) -> int:
         result = daily.refresh_segment_profiles(
             run, args.as_of, args.category, args.segment, stores, args.prefix, dry_run=dry
         )
-        counts = result.counts
     elif args.command == "all":
         daily.refresh_all_segments(run, args.as_of, args.category, args.segments, stores, args.prefix)
-        counts = stores.tag_cells.read().groupBy("value").count()
     else:
         daily.backfill_work_dates(run, args.first, args.last, args.category, args.segment, stores, args.prefix)
-        counts = stores.tag_cells.read().groupBy("value").count()
-    for row in counts.orderBy(counts.columns[0]).collect():
-        print(f"{row[0]}\t{row[1]}")
+    counts = result.counts if dry else stores.tag_counts.read()
+    for row in counts.orderBy(*counts.columns[:-1]).toLocalIterator():
+        print(*row, sep="\t")
     return 0
 
 

@@ -77,14 +77,17 @@ def filter_rule_windows(facts: DataFrame, windows: DataFrame, as_of: str | dt.da
 
 
 def rule_side(resolved: DataFrame) -> DataFrame:
-    """Fact rules as the join side: measure, mode, run segment and metric name."""
+    """Fact rules as the join side: measure, mode, run segment and metric name.
+
+    A rule that comes with two registrations of its table counts once.
+    """
     return fact_rules(resolved).select(
         "dim_id",
         "metric_id",
         F.col("column_name").alias("measure"),
         "mode",
         "run_segment",
-    )
+    ).distinct()
 
 
 def join_metric_rules(facts: DataFrame, resolved: DataFrame, hint: Hint = _no_hint) -> DataFrame:

@@ -266,8 +266,8 @@ RAW_FACT_COLUMNS = (
     "inds_cls_cd",
 )
 FACT_KEY = ("statt_dt", "gu_indv_id", "prod_grp_id", "statt_indx_id")
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ID_PATTERN = r"^[0-9]{1,19}$"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ID_PATTERN = r"\A[0-9]{1,19}\z"
 
 
 def fact_daily_volume(raw: DataFrame) -> DataFrame:

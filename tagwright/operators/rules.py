@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,8 +116,10 @@ def _profile_columns(spark: SparkSession, read: TableSource, tables: list[str])
     for name in tables:
         try:
             cols = read(name).columns
-        except Exception:  # an unreadable table has no columns to offer
-            cols = []
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            cols = []  # a table that does not exist has no columns to offer
         rows.extend((name.lower(), c.lower()) for c in cols)
     return spark.createDataFrame(rows, "table string, column_name string")
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,8 +137,9 @@ class SnapshotStore:
 
     ``commit`` writes a new snapshot folder and only then appends its entry
     to the manifest, so a run that dies mid-write leaves the previous
-    snapshot current. Snapshots are never overwritten. One writer per store
-    is assumed; the latest entry is remembered after it has been read once.
+    snapshot current. Snapshots are never overwritten. A store takes one writer
+    at a time: a commit fails if another has been made since this writer last
+    read the store, so no update is lost silently.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -149,14 +151,20 @@ class SnapshotStore:
 
     def _read_latest(self) -> tuple[int, str] | None:
         if self._latest is False:
-            try:
-                entries = self.spark.read.schema("seq long, path string").json(self.manifest)
-                top = entries.orderBy(F.col("seq").desc()).limit(1).collect()
-            except Exception:  # no manifest yet: the store is empty
-                top = []
-            self._latest = (top[0]["seq"], top[0]["path"]) if top else None
+            self._latest = self._stored_latest()
         return self._latest
 
+    def _stored_latest(self) -> tuple[int, str] | None:
+        """The manifest's last entry; None if there is no manifest yet. Any other failure to read it is an error."""
+        try:
+            entries = self.spark.read.schema("seq long, path string").option("mode", "FAILFAST").json(self.manifest)
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        top = entries.orderBy(F.col("seq").desc()).limit(1).collect()
+        return (top[0]["seq"], top[0]["path"]) if top else None
+
     def current(self) -> DataFrame | None:
         latest = self._read_latest()
         if latest is None:
@@ -172,6 +180,9 @@ class SnapshotStore:
         seq = 0 if latest is None else latest[0] + 1
         path = f"{self.root}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        if self._stored_latest() != latest:
+            self._latest = False
+            raise RuntimeError(f"another writer has changed the store {self.root}; run the job again")
         self.spark.createDataFrame([(seq, path)], "seq long, path string").coalesce(1).write.mode(
             "append"
         ).json(self.manifest)

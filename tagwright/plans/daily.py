@@ -37,6 +37,8 @@ from tagwright.sources.tables import (
 FACTS_TABLE = "indx_facts"
 COMMON_TABLE = "cust_common"
 DEFAULT_PREFIX = "tt_test:"
+TAG_COUNT_SCHEMA = "run_segment string, as_of date, tag_value string, n bigint"
+RUN_KEYS = ("run_segment", "as_of")
 
 
 def date_range(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
@@ -48,9 +50,9 @@ def date_range(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
 class Run:
     """Where a job reads its inputs and the rule tables it was given.
 
-    Resolved rule sides are derived from the small rule tables only; a run
-    keeps each in memory once built, since one job joins against it several
-    times (metrics, windows, attributes, tags).
+    Resolved rule sides are derived from the small rule tables only. A run works
+    each out once and goes on with its rows as a constant table, since one job
+    joins against it several times (metrics, windows, attributes, tags).
     """
 
     spark: SparkSession
@@ -62,7 +64,7 @@ class Run:
     def _cached(self, key, build):
         if key not in self._memo:
             df = build()
-            self._memo[key] = df.cache() if self.rules.small else df
+            self._memo[key] = self.spark.createDataFrame(df.toArrow(), df.schema) if self.rules.small else df
         return self._memo[key]
 
     @classmethod
@@ -155,7 +157,7 @@ class Stores:
             S.CellStore(spark, f"{root}/metric_cells"),
             S.CellStore(spark, f"{root}/tag_cells"),
             S.BitmapStore(spark, f"{root}/bitmaps"),
-            S.SnapshotStore(spark, f"{root}/tag_counts", "tag_value string, n bigint"),
+            S.SnapshotStore(spark, f"{root}/tag_counts", TAG_COUNT_SCHEMA),
         )
 
     @classmethod
@@ -193,17 +195,24 @@ def refresh_segment_profiles(
     if not dry_run and stores is not None:
         keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     merged = single(keyed)
-    tags = single(tag_set(run, keyed))
+    keyed_tags = tag_set(run, keyed)
+    if not dry_run and stores is not None:
+        keyed_tags = keyed_tags.persist(StorageLevel.MEMORY_AND_DISK)
+    tags = single(keyed_tags)
     if not dry_run and stores is not None:
-        tags = tags.persist(StorageLevel.MEMORY_AND_DISK)
         stores.metric_cells.upsert(S.to_cells(merged, "name", "value"))
         stores.tag_cells.upsert(S.to_cells(tags, "tag_name", "tag_value"))
         stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
-        counts = stores.tag_counts.commit(tag_counts(tags))
-        return DailyResult(merged, tags, counts)
+        counts = stores.tag_counts.commit(counts_per_run(keyed_tags))
+        return DailyResult(merged, tags, counts.drop(*RUN_KEYS))
     return DailyResult(merged, tags, tag_counts(tags))
 
 
+def counts_per_run(tags: DataFrame) -> DataFrame:
+    """Customers per tag value of every segment and work date."""
+    return tags.groupBy(*RUN_KEYS, "tag_value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def cells_later_wins(df: DataFrame, qualifier: str, value: str, order: str) -> DataFrame:
     """Cells of a long-form set, resolved per (row_key, qualifier) by the greatest ``order``."""
     cells = df.select(
@@ -242,6 +251,9 @@ def refresh_all_segments(
         cells_later_wins(tags.withColumn("seg_order", order), "tag_name", "tag_value", "seg_order")
     )
     stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
+    stores.tag_counts.commit(counts_per_run(tags))
+    merged.unpersist()
+    tags.unpersist()
     return written
 
 
@@ -317,9 +329,34 @@ def backfill_work_dates(
         .select("entity_id", F.col("a")["tag_value"].alias("tag_value"))
     )
     stores.bitmaps.set_bits(S.build_tag_bitmaps(per_day.unionByName(attr_days), prefix))
+    stores.tag_counts.commit(_backfill_counts(m_best, a_best, segment, days))
+    metrics.unpersist()
+    attrs.unpersist()
     return stores.all_cells()
 
 
+def _backfill_counts(m_best: DataFrame, a_best: DataFrame, segment: str, days: list[dt.date]) -> DataFrame:
+    """Tag counts of every work date from the best metric and attribute candidates.
+
+    On each date every attribute candidate counts, but where the customer also has
+    a metric candidate for the tag, the better of the two counts in its place.
+    """
+    attribute = a_best.groupBy(F.col("a")["tag_value"].alias("tag_value")).agg(F.count(F.lit(1)).alias("n"))
+    daily = attribute.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("as_of"), "tag_value", "n")
+    both = m_best.join(a_best, ["entity_id", "tag_name"], "left").select(
+        "as_of",
+        F.explode(
+            F.array(
+                F.struct(F.greatest("w", "a")["tag_value"].alias("tag_value"), F.lit(1).cast("bigint").alias("n")),
+                F.struct(F.col("a")["tag_value"].alias("tag_value"), F.lit(-1).cast("bigint").alias("n")),
+            )
+        ).alias("c"),
+    )
+    changes = both.select("as_of", "c.tag_value", "c.n").where("n > 0 or tag_value is not null")
+    total = daily.unionByName(changes).groupBy("as_of", "tag_value").agg(F.sum("n").alias("n")).where("n > 0")
+    return total.select(F.lit(segment).alias("run_segment"), "as_of", "tag_value", "n")
+
+
 def _backfill_by_date(run, first, last, category, segment, stores, prefix) -> DataFrame:
     """Backfill with every date merged on its own (used when names could collide)."""
     merged = merged_set(run, category, segment, first, last).persist(StorageLevel.MEMORY_AND_DISK)
@@ -327,6 +364,9 @@ def _backfill_by_date(run, first, last, category, segment, stores, prefix) -> Da
     stores.metric_cells.upsert(cells_later_wins(merged, "name", "value", "as_of"))
     stores.tag_cells.upsert(cells_later_wins(tags, "tag_name", "tag_value", "as_of"))
     stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
+    stores.tag_counts.commit(counts_per_run(tags))
+    merged.unpersist()
+    tags.unpersist()
     return stores.all_cells()
 
 

@@ -33,20 +33,9 @@ METRIC_COLUMNS = ("entity_id", "name", "value")
 TAG_COLUMNS = ("entity_id", "tag_name", "tag_value", "status")
 
 
-_RUNS: dict[tuple[str, str], D.Run] = {}
-
-
 def _run(spark: SparkSession, source_dir: str) -> D.Run:
-    """The run over ``source_dir`` for this application.
-
-    The rule tables are size-checked and their resolved sides cached once per
-    application and folder, so consecutive jobs over the same tables share
-    them; the facts and profiles are read afresh by every job.
-    """
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _RUNS:
-        _RUNS[key] = D.Run.from_folder(spark, source_dir)
-    return _RUNS[key]
+    """A run over ``source_dir`` with the rule tables as they are now, so changed rules count from the next job on."""
+    return D.Run.from_folder(spark, source_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -223,7 +212,7 @@ def incremental_trailing_sums(
     state_prev = M.trailing_sum_state(run.facts(prev), resolved, prev, run.hint)
     state_prev.write.parquet(f"{folder}/{prev.isoformat()}")
     stored = spark.read.parquet(f"{folder}/{prev.isoformat()}")
-    new_day = M.trailing_sum_state(run.facts(day, day), resolved, day, run.hint, first_day=day)
+    new_day = M.trailing_sum_state(run.facts_on(day, day), resolved, day, run.hint, first_day=day)
     state = M.advance_trailing_state(stored, new_day, day)
     state.write.parquet(f"{folder}/{day.isoformat()}")
     current = spark.read.parquet(f"{folder}/{day.isoformat()}")
@@ -481,21 +470,30 @@ def profile_duplicate_ids(spark: SparkSession, source_dir: str, tables=PROFILE_T
     return out
 
 
-def quarantine_bad_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, bad = RP.quarantine_bad_facts(_raw(spark, source_dir, D.FACTS_TABLE))
-    return bad
+def quarantine_bad_facts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Split the facts into two tables under ``target`` (default: a fresh shared folder) and return the bad ones.
+
+    ``usable`` has the good rows unchanged for the jobs that follow, ``quarantine``
+    the others with the reason.
+    """
+    target = target or S.new_folder(spark, "checked-facts")
+    good, bad = RP.quarantine_bad_facts(_raw(spark, source_dir, D.FACTS_TABLE))
+    good.write.parquet(f"{target}/usable")
+    bad.write.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------
 
-def _facts_path(source_dir: str) -> str:
-    return f"{source_dir.rstrip('/')}/{D.FACTS_TABLE}.parquet"
-
+def _fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table, one file or a folder of them, as a stream of its files; fails if there is none."""
+    from tagwright.streaming import streams as ST
 
-def _fact_schema(spark: SparkSession, source_dir: str):
-    return spark.read.parquet(_facts_path(source_dir)).schema
+    schema = _raw(spark, source_dir, D.FACTS_TABLE).schema
+    # Streams take a single file only by a pattern; this one matches just the table's own name.
+    return ST.fact_stream(spark, f"{source_dir.rstrip('/')}/{{{D.FACTS_TABLE}.parquet}}", schema)
 
 
 def stream_fact_metrics(spark: SparkSession, source_dir: str, as_of=AS_OF, category=CATEGORY, segment=SEGMENT) -> DataFrame:
@@ -504,7 +502,7 @@ def stream_fact_metrics(spark: SparkSession, source_dir: str, as_of=AS_OF, categ
 
     run = _run(spark, source_dir)
     root = S.new_folder(spark, "stream-metrics")
-    raw = ST.fact_stream(spark, source_dir, _fact_schema(spark, source_dir), f"{D.FACTS_TABLE}.parquet")
+    raw = _fact_stream(spark, source_dir)
     store = S.SnapshotStore(spark, f"{root}/metrics", ST.METRIC_SCHEMA)
     return ST.stream_fact_metrics(raw, run.resolved(category, segment), as_of, store, f"{root}/_checkpoint", run.hint)
 
@@ -514,7 +512,7 @@ def stream_dedupe_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     from tagwright.streaming import streams as ST
 
     root = S.new_folder(spark, "stream-dedupe")
-    raw = ST.fact_stream(spark, source_dir, _fact_schema(spark, source_dir), f"{D.FACTS_TABLE}.parquet")
+    raw = _fact_stream(spark, source_dir)
     schema = ", ".join(f"{c} string" if c != "day_indx_val" else f"{c} decimal(18,2)" for c in ST.DEDUPE_COLUMNS)
     store = S.SnapshotStore(spark, f"{root}/facts", schema)
     return ST.stream_dedupe_facts(raw, store, f"{root}/_checkpoint")
@@ -526,7 +524,7 @@ def stream_tag_counts(spark: SparkSession, source_dir: str, as_of=AS_OF, categor
 
     run = _run(spark, source_dir)
     root = S.new_folder(spark, "stream-tag-counts")
-    raw = ST.fact_stream(spark, source_dir, _fact_schema(spark, source_dir), f"{D.FACTS_TABLE}.parquet")
+    raw = _fact_stream(spark, source_dir)
     resolved = run.resolved(category, segment)
     attrs = P.flatten_attributes(run.read, resolved, run.hint, distinct=False)
     stores = {
