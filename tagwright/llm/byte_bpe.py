@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwright.llm.common import in_slices
+
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")  # the endings that the split pattern cuts off after an apostrophe
 NO_PAIR = 1 << 62
@@ -164,7 +166,7 @@ class ByteBpe:
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks, classes = shared.value
             cache = PieceCache(ranks)
-            for batch in batches:
+            for batch in in_slices(batches):
                 yield pa.array((encode_text(x.as_py(), classes, cache) for x in batch), pa.binary(), size=len(batch))
 
         return ids_of(text)
@@ -177,7 +179,7 @@ class ByteBpe:
         def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = {rank: token for token, rank in shared.value[0].items()}
             look = tokens.__getitem__
-            for batch in batches:
+            for batch in in_slices(batches):
                 yield pa.array(
                     (b"".join(map(look, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch),
                     pa.binary(), size=len(batch),
@@ -195,7 +197,7 @@ class ByteBpe:
             length = np.zeros(max(ranks.values()) + 1, np.int64)
             for token, rank in ranks.items():
                 length[rank] = len(token)
-            for batch in batches:
+            for batch in in_slices(batches):
                 sizes = (length[np.frombuffer(x.as_py() or b"", "<u4")] for x in batch)
                 yield pa.array([np.cumsum(s) - s for s in sizes], pa.list_(pa.int64()))
 
