@@ -6,15 +6,16 @@ by (run_segment, as_of, entity_id, name), which combines partially on the map
 side. A customer holding a large share of the rows therefore costs one partial
 aggregate per task, not one oversized task.
 
-Several work dates can be computed in one pass: each fact row fans out to the
-work dates whose window contains it (at most 30), so a backfill scans the
-facts once instead of once per date.
+Several work dates can be computed in one pass: each day's sum of a customer
+and name fans out to the work dates whose window contains it (at most 30), so a
+backfill scans the facts once instead of once per date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ MAX_LOOKBACK_DAYS = max(MODE_LOOKBACK_DAYS.values())
 EMITTING_MODES = tuple(MODE_LOOKBACK_DAYS)
 SUM_MODES = tuple(m for m, n in MODE_LOOKBACK_DAYS.items() if n > 1)
 CURRENT_MODE = "10"
+DATE_UNIT = Decimal(10**20)  # one day in a number that holds a date and a value
+BEFORE_ALL_DATES = -1_000_000  # days since 1970, for rows without a load date
 
 Hint = Callable[[DataFrame], DataFrame]
 
@@ -145,6 +148,21 @@ def _work_dates(first: dt.date, last: dt.date) -> Column:
     return F.sequence(start, end)
 
 
+def _dated(value: Column, date: Column) -> Column:
+    """A load date and a value as one number, ordered by date and then by value.
+
+    The greatest of them can be kept in a hash aggregation, which a struct can't.
+    """
+    days = F.coalesce(F.unix_date(date), F.lit(BEFORE_ALL_DATES))
+    return (days.cast("decimal(10,0)") * F.lit(DATE_UNIT) + value).cast("decimal(38,2)")
+
+
+def _undated(dated: Column) -> Column:
+    """The value in a number made by :func:`_dated`; values are far smaller than half a date unit."""
+    days = F.round(dated.cast("double") / float(DATE_UNIT)).cast("decimal(10,0)")
+    return (dated - days * F.lit(DATE_UNIT)).cast("decimal(18,2)")
+
+
 def compute_metrics(
     facts: DataFrame,
     resolved: DataFrame,
@@ -152,7 +170,6 @@ def compute_metrics(
     last: str | dt.date | None = None,
     modes: Iterable[str] = EMITTING_MODES,
     hint: Hint = _no_hint,
-    current_facts: DataFrame | None = None,
 ) -> DataFrame:
     """The metric set for every work date in [first, last] (default: one date).
 
@@ -162,37 +179,30 @@ def compute_metrics(
     other mode emits nothing. Columns: run_segment, as_of, entity_id, name,
     value (text with the measure's two decimals).
 
-    The two kinds are aggregated apart: sums as a hash aggregation over the
-    window, current values (which need an ordering) over the work dates only.
-    ``current_facts`` may be a scan restricted to the work dates themselves,
-    so that branch reads one day per work date.
+    Facts are read once and meet one hash aggregation. For several work dates
+    they are first reduced to one row per customer, name and day; only these
+    rows are repeated for the work dates that use them, after the last shuffle.
     """
     first = as_date(first)
     last = as_date(last) if last is not None else first
-    modes = list(modes)
-    keys = ["run_segment", "as_of", "entity_id", "name"]
-    parts = []
-    if CURRENT_MODE in modes:
-        cur = _metric_inputs(
-            current_facts if current_facts is not None else facts, resolved, first, last, [CURRENT_MODE], hint
-        ).withColumn("as_of", F.col("stat_date"))
-        parts.append(cur.groupBy(*keys).agg(value_text(F.max_by("v", F.struct("data_date", "v"))).alias("value")))
-    sums = [m for m in modes if m in SUM_MODES]
-    if sums:
-        rows = _metric_inputs(facts, resolved, first, last, sums, hint)
-        if first == last:
-            rows = rows.withColumn("as_of", F.lit(first))
-        else:
-            rows = rows.withColumn("as_of", F.explode(_work_dates(first, last)))
-        parts.append(rows.groupBy(*keys).agg(value_text(F.sum("v")).alias("value")))
-    if not parts:
-        return facts.sparkSession.createDataFrame(
-            [], "run_segment string, as_of date, entity_id bigint, name string, value string"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    modes = [m for m in modes if m in EMITTING_MODES]
+    keys = ["run_segment", "entity_id", "name"]
+    current = F.col("mode") == CURRENT_MODE
+    rows = _metric_inputs(facts, resolved, first, last, modes, hint).select(
+        *keys, "n_days", "stat_date",
+        F.when(~current, F.col("v")).alias("total"),
+        F.when(current, _dated(F.col("v"), F.col("data_date"))).alias("latest"),
+    )
+    reduced = [F.sum("total").alias("total"), F.max("latest").alias("latest")]
+    if first == last:
+        rows = rows.withColumn("as_of", F.lit(first))
+    else:
+        days = rows.groupBy(*keys, "n_days", "stat_date").agg(*reduced).repartition(*keys)
+        rows = days.withColumn("as_of", F.explode(_work_dates(first, last)))
+    return rows.groupBy(*keys, "as_of").agg(*reduced).select(
+        "run_segment", "as_of", "entity_id", "name",
+        value_text(F.coalesce("total", _undated(F.col("latest")))).alias("value"),
+    )
 
 
 def metric_current(facts: DataFrame, resolved: DataFrame, as_of, hint: Hint = _no_hint) -> DataFrame:

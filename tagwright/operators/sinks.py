@@ -5,17 +5,17 @@ with the same (row_key, qualifier) and keeps the rest. Bitmaps are stored as
 (key, word_idx, word) rows of 32-bit words held in a bigint, with the bit of
 customer ``id`` at position ``id mod 32`` from the most significant bit of
 word ``id div 32``. Both are plain DataFrames, so the stores below are just
-Parquet snapshots on a shared folder: a new snapshot per write, never an
-overwrite of the one being read.
+Parquet files on a shared folder: every write adds files and never overwrites
+those being read.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tagwright.functions.exprs import bit_of, entity_from_row_key, row_key
@@ -190,31 +190,129 @@ class SnapshotStore:
         return self.spark.read.schema(self.schema).parquet(path)
 
 
+class ChangeStore:
+    """A table kept as change sets: a write adds only its own rows, and a read combines the sets by key.
+
+    A change set is stored in a folder of its own and then entered in the log, so
+    a write that dies midway leaves the table as it was, and writers at the same
+    time keep each other's rows. Where several sets hold a key, the latest counts;
+    of two writers at the same time either may be the later one.
+
+    When a write finds more than ``max_changes`` sets, it also stores the combined
+    table as one set in their place. The replaced folders stay, since readers may
+    still use them; ``replaced_folders`` names them for clearing up.
+    """
+
+    max_changes = 16
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the rows of several change sets, told apart by ``change``."""
+        values = [c for c in rows.columns if c not in (*self.keys, "change")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "change").alias("latest"))
+        return latest.select(*self.keys, "latest.*")
+
+    def _log(self) -> list[Row]:
+        """All log entries in order; none if there is no log yet. Any other failure to read it is an error."""
+        try:
+            entries = self.spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(f"{self.root}/_manifest/*")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return sorted(entries.collect(), key=lambda e: e["change"])
+
+    @staticmethod
+    def _live(log: list[Row]) -> list[Row]:
+        replaced = {change for e in log for change in e["replaces"]}
+        return [e for e in log if e["change"] not in replaced]
+
+    def _enter(self, change: str, cleared: str | None = None, replaces: Sequence[str] = ()) -> None:
+        entry = self.spark.createDataFrame([(change, cleared, list(replaces))], LOG_SCHEMA)
+        entry.coalesce(1).write.json(f"{self.root}/_manifest/{change}")
+
+    def _next_change(self) -> str:
+        log = self._log()
+        number = int(log[-1]["change"].split("-")[0]) + 1 if log else 0
+        return f"{number:012d}-{uuid.uuid4().hex[:8]}"
+
+    def _folder(self, change: str) -> str:
+        return f"{self.root}/changes/change={change}"
+
+    def _combined(self, live: list[Row]) -> DataFrame:
+        sets = [self._folder(e["change"]) for e in live if e["cleared"] is None]
+        if not sets:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, change string").option("basePath", f"{self.root}/changes")
+        rows = reader.parquet(*sets)
+        for e in live:
+            if e["cleared"] is not None:
+                gone = (F.col("change") < e["change"]) & F.startswith(F.col(self.keys[0]), F.lit(e["cleared"]))
+                rows = rows.where(~gone)
+        columns = [c for c in rows.columns if c != "change"]
+        return (self.combine(rows) if len(sets) > 1 else rows).select(*columns)
+
+    def read(self) -> DataFrame:
+        return self._combined(self._live(self._log()))
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._log()
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, which take the place of older ones with their keys; returns the table."""
+        change = self._next_change()
+        rows.write.parquet(self._folder(change))
+        self._enter(change)
+        live = self._live(self._log())
+        if len(live) > self.max_changes:
+            # This name sorts right behind the last set that it covers, so sets written meanwhile stay later.
+            whole = f"{live[-1]['change']}-{uuid.uuid4().hex[:8]}"
+            self._combined(live).write.parquet(self._folder(whole))
+            self._enter(whole, replaces=[e["change"] for e in live])
+            return self.read()
+        return self._combined(live)
+
+    def replaced_folders(self) -> list[str]:
+        """Folders that no new reader uses any more."""
+        log = self._log()
+        live = {e["change"] for e in self._live(log)}
+        return [self._folder(e["change"]) for e in log if e["change"] not in live and e["cleared"] is None]
+
+
+LOG_SCHEMA = "change string, cleared string, replaces array<string>"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string"
 BITMAP_SCHEMA = "key string, word_idx bigint, word bigint"
 
 
-class CellStore(SnapshotStore):
+class CellStore(ChangeStore):
     """Wide-column cells with upsert semantics."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, CELL_SCHEMA)
+        super().__init__(spark, root, CELL_SCHEMA, CELL_KEY)
 
-    def upsert(self, new_cells: DataFrame) -> DataFrame:
-        return self.commit(upsert_cells(self.current(), new_cells))
 
-
-class BitmapStore(SnapshotStore):
+class BitmapStore(ChangeStore):
     """Tag bitmaps whose bits are only ever set, until a prefix is cleared."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, BITMAP_SCHEMA)
+        super().__init__(spark, root, BITMAP_SCHEMA, BITMAP_KEY)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_bitmaps(rows)
 
     def set_bits(self, bitmaps: DataFrame) -> DataFrame:
-        return self.commit(merge_bitmaps(self.current(), bitmaps))
+        return self.upsert(bitmaps)
 
     def clear(self, prefix: str) -> DataFrame:
-        return self.commit(clear_bitmaps(self.read(), prefix))
+        """Drop all keys that start with ``prefix``: a log entry that hides what was written before it."""
+        self._enter(self._next_change(), cleared=prefix)
+        return self.read()
 
 
 # ---------------------------------------------------------------------------
@@ -259,20 +357,23 @@ def export_batched(
     open_writer: Callable[[int], object],
     batch_size: int = 1_000_000,
     max_writers: int = 16,
-    entity_col: str = "row_key",
+    key: Sequence[str] = CELL_KEY,
 ) -> DataFrame:
     """Push cells with one writer per partition, flushing every ``batch_size``.
 
-    Cells are hash-partitioned by customer into at most ``max_writers``
-    partitions (so at most that many concurrent connections) and sorted, which
-    makes every task's batches deterministic. Returns one row with
-    n_entities (distinct customers written) and n_entries (cells written);
-    writer errors fail the task and, after retries, the job.
+    Rows are hash-partitioned by the first column of ``key`` (a cell's customer)
+    into at most ``max_writers`` partitions (so at most that many concurrent
+    connections) and sorted by ``key``, which makes every task's batches
+    deterministic. Returns one row with n_entities (distinct customers written)
+    and n_entries (cells written); writer errors fail the task and, after
+    retries, the job.
     """
-    parts = cells.repartition(max_writers, entity_col).sortWithinPartitions(entity_col, "qualifier")
+    entity_col = key[0]
+    parts = cells.repartition(max_writers, entity_col).sortWithinPartitions(*key)
 
     def run(batches: Iterator):
         import pyarrow as pa
+        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         writer = open_writer(TaskContext.get().partitionId())
@@ -281,11 +382,10 @@ def export_batched(
             for rb in batches:
                 if rb.num_rows == 0:
                     continue
-                keys = rb.column(entity_col).to_pylist()
-                for k in keys:
-                    if k != last_key:
-                        entities += 1
-                        last_key = k
+                keys = rb.column(entity_col)
+                entities += pc.sum(pc.not_equal(keys[1:], keys[:-1])).as_py() or 0
+                entities += keys[0].as_py() != last_key
+                last_key = keys[-1].as_py()
                 start = 0
                 while start < rb.num_rows:
                     take = min(batch_size - n_pending, rb.num_rows - start)

@@ -503,7 +503,7 @@ def stream_fact_metrics(spark: SparkSession, source_dir: str, as_of=AS_OF, categ
     run = _run(spark, source_dir)
     root = S.new_folder(spark, "stream-metrics")
     raw = _fact_stream(spark, source_dir)
-    store = S.SnapshotStore(spark, f"{root}/metrics", ST.METRIC_SCHEMA)
+    store = ST.metric_store(spark, f"{root}/metrics")
     return ST.stream_fact_metrics(raw, run.resolved(category, segment), as_of, store, f"{root}/_checkpoint", run.hint)
 
 
@@ -513,8 +513,7 @@ def stream_dedupe_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     root = S.new_folder(spark, "stream-dedupe")
     raw = _fact_stream(spark, source_dir)
-    schema = ", ".join(f"{c} string" if c != "day_indx_val" else f"{c} decimal(18,2)" for c in ST.DEDUPE_COLUMNS)
-    store = S.SnapshotStore(spark, f"{root}/facts", schema)
+    store = ST.fact_version_store(spark, f"{root}/facts")
     return ST.stream_dedupe_facts(raw, store, f"{root}/_checkpoint")
 
 
@@ -527,11 +526,6 @@ def stream_tag_counts(spark: SparkSession, source_dir: str, as_of=AS_OF, categor
     raw = _fact_stream(spark, source_dir)
     resolved = run.resolved(category, segment)
     attrs = P.flatten_attributes(run.read, resolved, run.hint, distinct=False)
-    stores = {
-        "metrics": S.SnapshotStore(spark, f"{root}/metrics", ST.METRIC_SCHEMA),
-        "tags": S.SnapshotStore(spark, f"{root}/tags", "entity_id bigint, tag_name string, tag_value string, status string"),
-        "counts": S.SnapshotStore(spark, f"{root}/counts", "tag_value string, n bigint"),
-    }
     return ST.stream_tag_counts(
-        raw, resolved, attrs, run.tag_rules(), as_of, stores, f"{root}/_checkpoint", run.hint
+        raw, resolved, attrs, run.tag_rules(), as_of, ST.TagCountStores(spark, root), f"{root}/_checkpoint", run.hint
     )

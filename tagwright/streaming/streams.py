@@ -2,7 +2,7 @@
 
 Facts arrive as files in any order and batches. State lives in Spark's state
 store (per (entity, name) aggregates, per fact key latest version) and every
-micro-batch upserts what changed into a snapshot store on the shared folder,
+micro-batch adds what changed to a store on the shared folder,
 keyed so that replaying a batch after a failure writes the same rows again.
 Progress is checkpointed under the shared folder, so a restarted query
 resumes without losing or double counting rows.
@@ -24,9 +24,30 @@ from tagwright.operators.reports import FACT_KEY, RAW_FACT_COLUMNS
 from tagwright.sources.tables import FACT_MEASURES, scan_facts
 
 METRIC_SCHEMA = "entity_id bigint, name string, value string"
+TAG_SCHEMA = "entity_id bigint, tag_name string, tag_value string, status string"
 DEDUPE_COLUMNS = ("statt_dt", "gu_indv_id", "prod_grp_id", "statt_indx_id", "data_dt", "day_indx_val")
 
 
+def metric_store(spark: SparkSession, root: str) -> S.ChangeStore:
+    """Where :func:`stream_fact_metrics` keeps the metric set."""
+    return S.ChangeStore(spark, root, METRIC_SCHEMA, ["entity_id", "name"])
+
+
+def fact_version_store(spark: SparkSession, root: str) -> S.ChangeStore:
+    """Where :func:`stream_dedupe_facts` keeps the current version of each fact."""
+    schema = ", ".join(f"{c} {'decimal(18,2)' if c == 'day_indx_val' else 'string'}" for c in DEDUPE_COLUMNS)
+    return S.ChangeStore(spark, root, schema, FACT_KEY)
+
+
+class TagCountStores:
+    """What :func:`stream_tag_counts` keeps: the metrics, the tags made from them, and their counts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.metrics = metric_store(spark, f"{root}/metrics")
+        self.tags = S.ChangeStore(spark, f"{root}/tags", TAG_SCHEMA, ["entity_id", "tag_name"])
+        self.counts = S.SnapshotStore(spark, f"{root}/counts", "tag_value string, n bigint")
+
+
 def fact_stream(
     spark: SparkSession, folder: str, schema, pattern: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
@@ -39,14 +60,9 @@ def fact_stream(
     )
 
 
-def _keyed_upsert(store: S.SnapshotStore, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def _upsert_into(store: S.ChangeStore) -> Callable[[DataFrame, int], None]:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = store.current()
-        if current is None:
-            store.commit(batch)
-            return
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        store.commit(kept.unionByName(batch))
+        store.upsert(batch)
 
     return upsert
 
@@ -90,16 +106,16 @@ def metric_state(raw_stream: DataFrame, resolved: DataFrame, as_of, hint=lambda
 
 
 def stream_fact_metrics(
-    raw_stream: DataFrame, resolved: DataFrame, as_of, store: S.SnapshotStore, checkpoint: str, hint=lambda d: d
+    raw_stream: DataFrame, resolved: DataFrame, as_of, store: S.ChangeStore, checkpoint: str, hint=lambda d: d
 ) -> DataFrame:
     """Keep the metric set at ``as_of`` current as facts stream in; returns the stored set."""
     _run_until_caught_up(
-        metric_state(raw_stream, resolved, as_of, hint), checkpoint, _keyed_upsert(store, ["entity_id", "name"])
+        metric_state(raw_stream, resolved, as_of, hint), checkpoint, _upsert_into(store)
     )
     return store.read()
 
 
-def stream_dedupe_facts(raw_stream: DataFrame, store: S.SnapshotStore, checkpoint: str) -> DataFrame:
+def stream_dedupe_facts(raw_stream: DataFrame, store: S.ChangeStore, checkpoint: str) -> DataFrame:
     """Keep the current version of each fact key as rows and restatements arrive.
 
     The state store keeps the best version per key (latest data_dt, then the
@@ -112,7 +128,7 @@ def stream_dedupe_facts(raw_stream: DataFrame, store: S.SnapshotStore, checkpoin
     best = df.groupBy(*FACT_KEY).agg(F.max_by(row, order).alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in DEDUPE_COLUMNS]
     )
-    _run_until_caught_up(best, checkpoint, _keyed_upsert(store, list(FACT_KEY)))
+    _run_until_caught_up(best, checkpoint, _upsert_into(store))
     return store.read()
 
 
@@ -122,7 +138,7 @@ def stream_tag_counts(
     attrs: DataFrame,
     tag_rules: DataFrame,
     as_of,
-    stores: dict[str, S.SnapshotStore],
+    stores: TagCountStores,
     checkpoint: str,
     hint=lambda d: d,
 ) -> DataFrame:
@@ -130,11 +146,12 @@ def stream_tag_counts(
 
     Starts from the tags that profile attributes alone give. Each batch
     upserts the changed metrics, re-merges and re-tags only the customers
-    they touch and replaces those customers' tags; the counts are then taken
+    they touch and upserts those customers' tags (metrics only ever come or
+    change, so no tag disappears); the counts are then taken
     from the committed tag table, so a batch replayed after a failure between
     two commits still leaves counts that match the tags.
     """
-    metrics_store, tags_store, counts_store = stores["metrics"], stores["tags"], stores["counts"]
+    metrics_store, tags_store, counts_store = stores.metrics, stores.tags, stores.counts
     attrs = attrs.select("entity_id", "name", "value", "priority")
     empty_metrics = raw_stream.sparkSession.createDataFrame([], METRIC_SCHEMA)
 
@@ -146,18 +163,15 @@ def stream_tag_counts(
         ).drop("run_segment", "as_of")
         return T.assign_tags(T.tag_candidates(merged, tag_rules, hint), keys=("entity_id",))
 
-    if tags_store.current() is None:
-        initial = tags_store.commit(tags_for(empty_metrics, attrs))
+    if tags_store.is_empty():
+        initial = tags_store.upsert(tags_for(empty_metrics, attrs))
         counts_store.commit(initial.groupBy("tag_value").agg(F.count(F.lit(1)).alias("n")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _keyed_upsert(metrics_store, ["entity_id", "name"])(batch, batch_id)
         touched = batch.select("entity_id").distinct()
-        metrics = metrics_store.read().join(touched, "entity_id", "left_semi")
-        new_tags = tags_for(metrics, attrs.join(touched, "entity_id", "left_semi"))
-        old_all = tags_store.read()
-        written = tags_store.commit(old_all.join(touched, "entity_id", "left_anti").unionByName(new_tags))
+        metrics = metrics_store.upsert(batch).join(touched, "entity_id", "left_semi")
+        written = tags_store.upsert(tags_for(metrics, attrs.join(touched, "entity_id", "left_semi")))
         counts_store.commit(written.groupBy("tag_value").agg(F.count(F.lit(1)).alias("n")))
         batch.unpersist()
 

@@ -62,7 +62,7 @@ def test_random_ranges_and_steps_match_brute_force(spark):
 def test_scan_prefilter_never_changes_a_metric(spark, sf001):
     run = D.Run.from_folder(spark, sf001)
     resolved = run.resolved("0", "2000")
-    filtered = M.compute_metrics(run.facts("2026-12-28"), resolved, "2026-12-28", current_facts=run.facts_on("2026-12-28", "2026-12-28"))
+    filtered = M.compute_metrics(run.facts("2026-12-28"), resolved, "2026-12-28")
     unfiltered = M.compute_metrics(scan_facts(run.raw_facts()), resolved, "2026-12-28")
     cols = ("entity_id", "name", "value")
     assert rows(filtered, *cols) == rows(unfiltered, *cols)

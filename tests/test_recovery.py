@@ -1,6 +1,7 @@
 """Stores, streams and jobs keep their data when inputs change form, reads fail or rules change."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -52,15 +53,38 @@ def test_unreadable_manifest_is_an_error_and_a_missing_one_an_empty_store(spark)
         S.CellStore(spark, root).upsert(_cells(spark, "d"))
 
 
-def test_a_second_writer_is_refused(spark):
+def test_a_second_writer_of_whole_snapshots_is_refused(spark):
     root = S.new_folder(spark, "test-writers")
-    first, second = S.CellStore(spark, root), S.CellStore(spark, root)
+    first, second = (S.SnapshotStore(spark, root, S.CELL_SCHEMA) for _ in range(2))
     assert first.read().count() == second.read().count() == 0
-    first.upsert(_cells(spark, "a"))
+    first.commit(_cells(spark, "a"))
     with pytest.raises(RuntimeError, match="another writer"):
-        second.upsert(_cells(spark, "b"))
-    second.upsert(_cells(spark, "b"))
-    assert rows(S.CellStore(spark, root).read(), "row_key") == [("a",), ("b",)]
+        second.commit(_cells(spark, "b"))
+    second.commit(_cells(spark, "b"))
+    assert rows(S.SnapshotStore(spark, root, S.CELL_SCHEMA).read(), "row_key") == [("b",)]
+
+
+def test_writers_at_the_same_time_keep_each_others_cells(spark):
+    root = S.new_folder(spark, "test-writers")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda key: S.CellStore(spark, root).upsert(_cells(spark, key, "shared")), "abcd"))
+    assert rows(S.CellStore(spark, root).read(), "row_key") == [("a",), ("b",), ("c",), ("d",), ("shared",)]
+
+
+def test_a_write_stores_only_its_own_rows_and_many_are_combined(spark):
+    store = S.CellStore(spark, S.new_folder(spark, "test-changes"))
+    store.max_changes = 3
+    for n in range(3):
+        store.upsert(spark.createDataFrame([("k", "cf", "q", str(n)), (f"k{n}", "cf", "q", "v")], S.CELL_SCHEMA))
+    assert store.replaced_folders() == []
+    parts = f"{store.root}/changes".removeprefix("file:")
+    assert [spark.read.parquet(f"{parts}/{name}").count() for name in sorted(os.listdir(parts))] == [2, 2, 2]
+    store.upsert(_cells(spark, "k3"))
+    want = [("k", "2"), ("k0", "v"), ("k1", "v"), ("k2", "v"), ("k3", "v")]
+    assert rows(store.read(), "row_key", "value") == want
+    assert len(store.replaced_folders()) == 4
+    store.upsert(spark.createDataFrame([("k", "cf", "q", "new")], S.CELL_SCHEMA))
+    assert rows(store.read(), "row_key", "value") == [("k", "new"), *want[1:]]
 
 
 def test_changed_rules_count_from_the_next_job(spark, sf001, tmp_path):

@@ -26,7 +26,7 @@ def test_stream_metrics_equal_batch(spark, sf001, landing):
     run = Run.from_folder(spark, sf001)
     root = S.new_folder(spark, "test-stream-metrics")
     raw = ST.fact_stream(spark, folder, schema, files_per_batch=2)
-    store = S.SnapshotStore(spark, f"{root}/out", ST.METRIC_SCHEMA)
+    store = ST.metric_store(spark, f"{root}/out")
     got = ST.stream_fact_metrics(raw, run.resolved("0", "2000"), "2026-12-28", store, f"{root}/cp", run.hint)
     assert rows(got, "entity_id", "name", "value") == rows(jobs.compute_metrics(spark, sf001), "entity_id", "name", "value")
     # A restart finds every file already committed and changes nothing.
@@ -38,8 +38,7 @@ def test_stream_metrics_equal_batch(spark, sf001, landing):
 def test_stream_dedupe_equals_batch(spark, sf001, landing):
     folder, schema = landing
     root = S.new_folder(spark, "test-stream-dedupe")
-    schema_text = ", ".join(f"{c} string" if c != "day_indx_val" else f"{c} decimal(18,2)" for c in ST.DEDUPE_COLUMNS)
-    store = S.SnapshotStore(spark, f"{root}/out", schema_text)
+    store = ST.fact_version_store(spark, f"{root}/out")
     got = ST.stream_dedupe_facts(ST.fact_stream(spark, folder, schema, files_per_batch=2), store, f"{root}/cp")
     want = jobs.dedupe_fact_restatements(spark, sf001).select(*ST.DEDUPE_COLUMNS)
     assert rows(got, *ST.DEDUPE_COLUMNS) == rows(want, *ST.DEDUPE_COLUMNS)
@@ -62,18 +61,13 @@ def test_stream_tag_counts_equal_batch(spark, sf001, landing):
     root = S.new_folder(spark, "test-stream-counts")
     from tagwright.operators import profiles as P
 
-    stores = {
-        "metrics": S.SnapshotStore(spark, f"{root}/m", ST.METRIC_SCHEMA),
-        "tags": S.SnapshotStore(spark, f"{root}/t", "entity_id bigint, tag_name string, tag_value string, status string"),
-        "counts": S.SnapshotStore(spark, f"{root}/c", "tag_value string, n bigint"),
-    }
     got = ST.stream_tag_counts(
         ST.fact_stream(spark, folder, schema, files_per_batch=3),
         resolved,
         P.flatten_attributes(run.read, resolved, run.hint, distinct=False),
         run.tag_rules(),
         "2026-12-28",
-        stores,
+        ST.TagCountStores(spark, root),
         f"{root}/cp",
         run.hint,
     )
