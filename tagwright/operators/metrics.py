@@ -163,6 +163,36 @@ def _undated(dated: Column) -> Column:
     return (dated - days * F.lit(DATE_UNIT)).cast("decimal(18,2)")
 
 
+METRIC_KEY = ("run_segment", "entity_id", "name")
+
+
+def _reduced() -> list[Column]:
+    return [F.sum("total").alias("total"), F.max("latest").alias("latest")]
+
+
+def _measured(facts, resolved, first, last, modes, hint) -> DataFrame:
+    """Rule-joined facts with what they add to a sum (``total``) or offer as current value (``latest``)."""
+    current = F.col("mode") == CURRENT_MODE
+    return _metric_inputs(facts, resolved, first, last, modes, hint).select(
+        *METRIC_KEY, "n_days", "stat_date", "data_date",
+        F.when(~current, F.col("v")).alias("total"),
+        F.when(current, _dated(F.col("v"), F.col("data_date"))).alias("latest"),
+    )
+
+
+def _per_work_date(rows: DataFrame, first: dt.date, last: dt.date, *more_keys: str) -> DataFrame:
+    """Reduce rows to one per customer, name and day, then repeat these for the work dates that use them.
+
+    The copies are made after the last shuffle, which places all days of a customer and name together.
+    """
+    days = rows.groupBy(*METRIC_KEY, "n_days", "stat_date", *more_keys).agg(*_reduced()).repartition(*METRIC_KEY)
+    return days.withColumn("as_of", F.explode(_work_dates(first, last)))
+
+
+def _metric_text(total: str, latest: str) -> Column:
+    return value_text(F.coalesce(total, _undated(F.col(latest))))
+
+
 def compute_metrics(
     facts: DataFrame,
     resolved: DataFrame,
@@ -177,31 +207,39 @@ def compute_metrics(
     greatest value); modes 20 and 21 give exact decimal sums over the 7- and
     30-day windows ending on the work date. An empty window gives no row; any
     other mode emits nothing. Columns: run_segment, as_of, entity_id, name,
-    value (text with the measure's two decimals).
-
-    Facts are read once and meet one hash aggregation. For several work dates
-    they are first reduced to one row per customer, name and day; only these
-    rows are repeated for the work dates that use them, after the last shuffle.
+    value (text with the measure's two decimals). Facts are read once.
     """
     first = as_date(first)
     last = as_date(last) if last is not None else first
-    modes = [m for m in modes if m in EMITTING_MODES]
-    keys = ["run_segment", "entity_id", "name"]
-    current = F.col("mode") == CURRENT_MODE
-    rows = _metric_inputs(facts, resolved, first, last, modes, hint).select(
-        *keys, "n_days", "stat_date",
-        F.when(~current, F.col("v")).alias("total"),
-        F.when(current, _dated(F.col("v"), F.col("data_date"))).alias("latest"),
+    rows = _measured(facts, resolved, first, last, [m for m in modes if m in EMITTING_MODES], hint)
+    rows = rows.withColumn("as_of", F.lit(first)) if first == last else _per_work_date(rows, first, last)
+    return rows.groupBy(*METRIC_KEY, "as_of").agg(*_reduced()).select(
+        "run_segment", "as_of", "entity_id", "name", _metric_text("total", "latest").alias("value")
+    )
+
+
+def late_fact_impact(
+    facts: DataFrame, resolved: DataFrame, first: str | dt.date, last: str | dt.date, grace_days: int = 1,
+    hint: Hint = _no_hint,
+) -> DataFrame:
+    """Per work date and metric name: customers whose metric a rerun would add or change.
+
+    The first run of a work date saw the facts loaded up to ``grace_days`` after
+    it; a rerun sees all. Both are worked out in one pass over the facts.
+    """
+    first, last = as_date(first), as_date(last)
+    rows = _per_work_date(_measured(facts, resolved, first, last, EMITTING_MODES, hint), first, last, "data_date")
+    seen = F.col("data_date") <= F.date_add("as_of", grace_days)
+    both = rows.groupBy(*METRIC_KEY, "as_of").agg(
+        *_reduced(),
+        F.sum(F.when(seen, F.col("total"))).alias("old_total"),
+        F.max(F.when(seen, F.col("latest"))).alias("old_latest"),
     )
-    reduced = [F.sum("total").alias("total"), F.max("latest").alias("latest")]
-    if first == last:
-        rows = rows.withColumn("as_of", F.lit(first))
-    else:
-        days = rows.groupBy(*keys, "n_days", "stat_date").agg(*reduced).repartition(*keys)
-        rows = days.withColumn("as_of", F.explode(_work_dates(first, last)))
-    return rows.groupBy(*keys, "as_of").agg(*reduced).select(
-        "run_segment", "as_of", "entity_id", "name",
-        value_text(F.coalesce("total", _undated(F.col("latest")))).alias("value"),
+    old, new = _metric_text("old_total", "old_latest"), _metric_text("total", "latest")
+    return (
+        both.groupBy("as_of", "name")
+        .agg(F.count_if(old.isNull()).alias("added"), F.count_if(old != new).alias("changed"))
+        .where("added > 0 or changed > 0")
     )
 
 

@@ -9,6 +9,7 @@ group; maps and lists that are collected are bounded by the number of rules.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,11 @@ def tag_rule_usage(candidates: DataFrame) -> DataFrame:
     are resolved, so a rule that never wins still shows its use.
     """
     statuses = ("ok", "out_of_bound", "missing_key", "missing_class", "unknown_type", "not_numeric")
-    return candidates.groupBy("name", "tag_name").agg(
-        F.count_distinct("entity_id").alias("evaluated"),
-        *[F.count_distinct(F.when(F.col("status") == s, F.col("entity_id"))).alias(s) for s in statuses],
+    per_customer = candidates.groupBy("name", "tag_name", "entity_id").agg(
+        *[F.max(F.col("status") == s).alias(s) for s in statuses]
+    )
+    return per_customer.groupBy("name", "tag_name").agg(
+        F.count(F.lit(1)).alias("evaluated"), *[F.count_if(F.col(s)).alias(s) for s in statuses]
     )
 
 
@@ -80,7 +83,7 @@ def metric_coverage(merged: DataFrame) -> DataFrame:
     """Per name: customers, numeric values and their min and max."""
     num = parse_number(F.col("value"))
     return merged.groupBy("name").agg(
-        F.count_distinct("entity_id").alias("n_customers"),
+        F.count(F.lit(1)).alias("n_customers"),
         F.count(num).alias("n_numeric"),
         F.min(num).cast("decimal(38,2)").alias("min_value"),
         F.max(num).cast("decimal(38,2)").alias("max_value"),
@@ -248,6 +251,58 @@ def audience_and(tags: DataFrame) -> DataFrame:
     )
 
 
+def tag_periods(tags: DataFrame) -> DataFrame:
+    """Unbroken runs of work dates with the same tag value, from one ``days`` array per customer and tag."""
+    days = F.col("days")
+
+    def value(i):
+        return F.get(days, i)["tag_value"]
+
+    # A NULL element (no tag on that date) is a run of its own, dropped at the end.
+    starts = F.filter(F.sequence(F.lit(0), F.size(days) - 1), lambda i: (i == 0) | ~value(i).eqNullSafe(value(i - 1)))
+    runs = F.transform("starts", lambda start, k: F.struct(
+        F.get(days, start)["tag_value"].alias("tag_value"),
+        F.get(days, start)["status"].alias("status"),
+        F.get(days, start)["as_of"].alias("valid_from"),
+        F.get(days, F.coalesce(F.get(F.col("starts"), k + 1), F.size(days)) - 1)["as_of"].alias("valid_to"),
+    ))
+    rows = tags.withColumn("starts", starts).select("entity_id", "tag_name", F.inline(runs))
+    return rows.where("valid_from is not null")
+
+
+def tag_gains(tags: DataFrame) -> DataFrame:
+    """Per tag: customers who gain or change it from run 'old' to run 'new', and those who then get an error."""
+    both = tags.groupBy("entity_id", "tag_name").agg(
+        F.max(F.when(F.col("run_segment") == "old", F.col("tag_value"))).alias("old"),
+        F.max(F.when(F.col("run_segment") == "new", F.struct("tag_value", "status"))).alias("new"),
+    )
+    gained = F.col("old").isNull()
+    differs = gained | (F.col("old") != F.col("new.tag_value"))
+    return both.where(differs).groupBy("tag_name").agg(
+        F.count_if(gained).alias("gained"), F.count_if(~gained).alias("changed"),
+        F.count_if(F.col("new.status") != OK).alias("failed"),
+    )
+
+
+def segment_metric_overlap(members: DataFrame, metrics: DataFrame, attributes: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Per segment: members, and how many have a metric, only profile attributes, or neither."""
+    kinds = ((members, "segment", "member"), (metrics, "run_segment", "metric"), (attributes, "run_segment", "attribute"))
+    parts = [df.select(F.col(c).alias("segment"), "entity_id", F.lit(kind).alias("kind")) for df, c, kind in kinds]
+
+    def has(kind):
+        return F.max(F.col("kind") == kind).alias(kind)
+
+    customers = reduce(DataFrame.unionByName, parts).groupBy("segment", "entity_id").agg(*map(has, ("member", "metric", "attribute")))
+    counts = customers.where("member").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col("metric")).alias("with_metric"),
+        F.count_if(~F.col("metric") & F.col("attribute")).alias("attributes_only"),
+        F.count_if(~F.col("metric") & ~F.col("attribute")).alias("neither"),
+    )
+    every = members.sparkSession.createDataFrame([(s,) for s in segments], "segment string")
+    return every.join(F.broadcast(counts), "segment", "left").fillna(0)
+
+
 def tag_cross_tab(tags: DataFrame, tag_a: Iterable[str], tag_b: Iterable[str]) -> DataFrame:
     """Customers per (value of tag A, value of tag B) over customers with both."""
     a = tags.where(F.col("tag_name").isin(*list(tag_a))).select("entity_id", F.col("tag_value").alias("value_a"))

@@ -79,9 +79,71 @@ def merge_bitmaps(*bitmaps: DataFrame) -> DataFrame:
     return out.groupBy(*BITMAP_KEY).agg(F.bit_or("word").alias("word"))
 
 
-def clear_bitmaps(bitmaps: DataFrame, prefix: str) -> DataFrame:
-    """The index left after deleting every key that starts with ``prefix``."""
-    return bitmaps.where(~F.startswith(F.col("key"), F.lit(prefix)))
+def index_differences(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """Per bitmap key: members stored, those that ``right`` lacks (stale) and those that only ``right`` has (missing)."""
+    words = (
+        stored.select(*BITMAP_KEY, F.col("word").alias("stored"), F.lit(0).cast("bigint").alias("right"))
+        .unionByName(right.select(*BITMAP_KEY, F.lit(0).cast("bigint").alias("stored"), F.col("word").alias("right")))
+        .groupBy(*BITMAP_KEY)
+        .agg(F.bit_or("stored").alias("stored"), F.bit_or("right").alias("right"))
+    )
+    both = F.bit_count(F.col("stored").bitwiseAND(F.col("right")))
+    return words.groupBy("key").agg(
+        F.sum(F.bit_count("stored")).alias("members"),
+        F.sum(F.bit_count("stored") - both).alias("stale"),
+        F.sum(F.bit_count("right") - both).alias("missing"),
+    )
+
+
+def audience_sizes(bitmaps: DataFrame, terms: DataFrame, prefix: str) -> DataFrame:
+    """Customers of every audience, from the stored bitmaps under ``prefix``.
+
+    ``terms`` has (audience_id, clause_no, tag_value, exclude_ind). A customer
+    meets a clause by carrying all of its values but the excluded ones
+    (``exclude_ind`` 1), and none of these; an audience is everyone in the index
+    who meets one of its clauses.
+
+    A clause that only excludes is met by nearly everyone, so its complement is
+    used: the customers of such an audience are all but those whom every clause
+    of this kind excludes and no other clause lets in. Words without any of an
+    audience's values are therefore never looked at for it.
+    """
+    index = bitmaps.where(F.startswith(F.col("key"), F.lit(prefix)))
+    excluded = F.col("excluded")
+    terms = terms.select(
+        "audience_id", "clause_no", F.concat(F.lit(prefix), "tag_value").alias("key"),
+        F.coalesce(F.col("exclude_ind") == 1, F.lit(False)).alias("excluded"),
+    ).distinct()
+    clauses = terms.groupBy("audience_id", "clause_no").agg(F.count_if(~excluded).alias("n_wanted"))
+    in_clause = (
+        terms.join(index, "key")
+        .groupBy("audience_id", "clause_no", "word_idx")
+        .agg(
+            F.count_if(~excluded).alias("n_found"),
+            F.bit_and(F.when(~excluded, F.col("word"))).alias("wanted"),
+            F.coalesce(F.bit_or(F.when(excluded, F.col("word"))), F.lit(0)).alias("unwanted"),
+        )
+        .join(clauses, ["audience_id", "clause_no"])
+    )
+    only_excludes = F.col("n_wanted") == 0
+    met = F.when(~only_excludes & (F.col("n_found") == F.col("n_wanted")),
+                 F.col("wanted").bitwiseAND(F.bitwise_not("unwanted")))
+    words = in_clause.groupBy("audience_id", "word_idx").agg(
+        F.coalesce(F.bit_or(met), F.lit(0)).alias("met"),
+        F.bit_and(F.when(only_excludes, F.col("unwanted"))).alias("barred"),
+        F.count_if(only_excludes).alias("n_barring"),
+    )
+    audiences = clauses.groupBy("audience_id").agg(F.count_if(only_excludes).alias("n_open"))
+    left_out = F.when(F.col("n_barring") == F.col("n_open"),
+                      F.bit_count(F.col("barred").bitwiseAND(F.bitwise_not("met"))))
+    sizes = words.join(audiences, "audience_id").groupBy("audience_id").agg(
+        F.sum(F.bit_count("met")).alias("n_met"), F.sum(left_out).alias("n_left_out")
+    )
+    everyone = index.groupBy("word_idx").agg(F.bit_or("word").alias("word")).select(F.sum(F.bit_count("word"))).scalar()
+    customers = F.when(F.col("n_open") > 0, everyone - F.coalesce("n_left_out", F.lit(0))).otherwise(F.col("n_met"))
+    return audiences.join(sizes, "audience_id", "left").select(
+        "audience_id", F.coalesce(customers, F.lit(0)).cast("bigint").alias("customers")
+    )
 
 
 def bitmap_members(bitmaps: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tagwright.functions.exprs import parse_number, two_digit
 
-RANGES, LOOKUP, STEPS = "10", "30", "40"
+RANGES, LOOKUP, STEPS, EQUAL_FREQUENCY = "10", "30", "40", "41"
 
 # Tag status codes; errors are ordinary tag values and flow on.
 OK, OUT_OF_BOUND, MISSING_KEY, MISSING_CLASS, UNKNOWN_TYPE, NOT_NUMERIC = (
@@ -132,3 +133,66 @@ def assign_tags(candidates: DataFrame, keys=("run_segment", "as_of", "entity_id"
         .agg(F.max_by(F.struct("tag_value", "status"), F.struct("name", "tag_value")).alias("t"))
         .select(*keys, "tag_name", "t.tag_value", "t.status")
     )
+
+
+def equal_frequency_bands(values: DataFrame, rules: DataFrame, hint: Hint) -> DataFrame:
+    """Where the bands of each equal-frequency rule begin, so that they hold equally many customers.
+
+    ``values`` has one number per customer and name (``name``, ``num``), ``rules``
+    the number of bands ``k`` per name. A value with ``b`` of ``n`` customers
+    below it is in band 1 + the whole part of k * b / n. Distinct values are
+    counted first and then spread by range, so no task has to sort a whole metric.
+    Returns name, k and ``bands``, an array of (lo, code) with at most ``k`` entries.
+    """
+    counts = values.groupBy("name", "num").agg(F.count(F.lit(1)).alias("n"))
+    # Written once, because a repeated range partitioning may draw other borders.
+    counts = counts.repartitionByRange("name", "num").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = counts.groupBy("name", "part").agg(F.sum("n").alias("part_n"))
+    in_order = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "name", "part",
+        F.coalesce(F.sum("part_n").over(in_order), F.lit(0)).alias("before"),
+        F.sum("part_n").over(Window.partitionBy("name")).alias("total"),
+    )
+    in_part = Window.partitionBy("name", "part").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
+    below = counts.withColumn("below", F.coalesce(F.sum("n").over(in_part), F.lit(0))).join(parts, ["name", "part"])
+    code = F.expr("1 + (cast(k as decimal(19, 0)) * (before + below)) div total")
+    return (
+        below.join(hint(rules), "name")
+        .groupBy("name", "k", code.alias("code"))
+        .agg(F.min("num").alias("lo"))
+        .groupBy("name", "k")
+        .agg(F.sort_array(F.collect_list(F.struct("lo", "code"))).alias("bands"))
+    )
+
+
+def tag_by_equal_frequency(merged: DataFrame, tag_rules: DataFrame, hint: Hint) -> DataFrame:
+    """Tags of the equal-frequency rules, one row per (entity_id, name, tag_name).
+
+    The first parameter of a rule is its number of bands; a rule where this is not
+    a whole number above 0 gives no tags. Equal values share a band.
+    """
+    k = parse_number(F.try_element_at("params", F.lit(1)))
+    rules = (
+        tag_rules.where(F.col("alg_type") == EQUAL_FREQUENCY)
+        .select("name", F.col("tag_id").cast("string").alias("tag_id"), F.when(k == F.floor(k), k).try_cast("bigint").alias("k"))
+        .where("k > 0")
+        .distinct()
+    )
+    rows = (
+        merged.join(hint(rules.select("name").distinct()), "name", "left_semi")
+        .select("entity_id", "name", "value", parse_number(F.col("value")).alias("num"))
+        .checkpoint()
+    )
+    bands = equal_frequency_bands(rows.where("num is not null"), rules.select("name", "k").distinct(), hint)
+    banded = rows.join(hint(rules.join(bands, ["name", "k"], "left")), "name")
+    code = F.try_element_at(F.filter("bands", lambda band: band["lo"] <= F.col("num")), F.lit(-1))["code"]
+    numeric = F.col("num").isNotNull()
+    tags = banded.select(
+        "entity_id", "name", F.concat(F.lit("ctgy_"), "tag_id").alias("tag_name"),
+        F.when(numeric, F.concat("tag_id", two_digit(code))).otherwise(
+            F.concat(F.lit("Not numeric -> "), "value")).alias("tag_value"),
+        F.when(numeric, OK).otherwise(NOT_NUMERIC).alias("status"),
+    )
+    best = F.max(F.struct("tag_value", "status")).alias("t")
+    return tags.groupBy("entity_id", "name", "tag_name").agg(best).select("entity_id", "name", "tag_name", "t.*")

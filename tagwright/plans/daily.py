@@ -12,8 +12,10 @@ three segments or backfilling a month still scans the facts once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +131,41 @@ def tag_set(run: Run, merged: DataFrame) -> DataFrame:
     return T.assign_tags(T.tag_candidates(merged, run.tag_rules(), run.hint))
 
 
+def tags_by_date(run: Run, category: str, segment: str, first, last) -> DataFrame:
+    """The tag sets of all work dates in [first, last], one row per customer and tag.
+
+    ``days`` has an element per work date: its (as_of, tag_value, status), or NULL
+    if the customer has no such tag then. Profile attributes are tagged once, not
+    per date; on each date the greater (name, tag value) of the best attribute
+    and the best metric wins, as in a run of that date alone.
+    """
+    rules, best = run.tag_rules(), F.max(F.struct("name", "tag_value", "status"))
+    metrics = T.tag_candidates(metric_set(run, category, segment, first, last), rules, run.hint)
+    attributes = (
+        attribute_set(run, category, segment)
+        .groupBy("entity_id", "name")
+        .agg(F.max_by("value", F.struct("priority", "value")).alias("value"))
+    )
+    attributes = T.tag_candidates(attributes, rules, run.hint).withColumn("as_of", F.lit(None).cast("date"))
+    columns = ["entity_id", "tag_name", "as_of", "name", "tag_value", "status"]
+    winners = (
+        metrics.select(*columns).unionByName(attributes.select(*columns))
+        .groupBy("entity_id", "tag_name", "as_of").agg(best.alias("w"))
+    )
+    per_tag = winners.groupBy("entity_id", "tag_name").agg(
+        F.max(F.when(F.col("as_of").isNull(), F.col("w"))).alias("attribute"),
+        F.map_from_entries(F.collect_list(F.when(F.col("as_of").isNotNull(), F.struct("as_of", "w")))).alias("dated"),
+    )
+
+    def on(day):
+        winner = F.greatest(F.try_element_at("dated", day), F.col("attribute"))
+        return F.when(winner.isNotNull(), F.struct(
+            day.alias("as_of"), winner["tag_value"].alias("tag_value"), winner["status"].alias("status")))
+
+    dates = F.sequence(F.lit(M.as_date(first)), F.lit(M.as_date(last)))
+    return per_tag.select("entity_id", "tag_name", F.transform(dates, on).alias("days"))
+
+
 def single(df: DataFrame) -> DataFrame:
     """Drop the run keys of a one-segment, one-date result."""
     return df.drop("run_segment", "as_of")
@@ -254,6 +291,84 @@ def refresh_all_segments(
     return written
 
 
+def refresh_segments_concurrently(
+    run: Run, as_of, category: str, segments: Sequence[str], stores: Stores, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Clear the tag index once, then refresh all segments at the same time into the same stores.
+
+    No run's cells or bits are lost; where two runs write the same cell, either
+    value may stand. Returns the tag index.
+    """
+    stores.bitmaps.clear(prefix)
+
+    def refresh(segment: str) -> DataFrame:
+        counts = S.SnapshotStore(run.spark, f"{stores.tag_counts.root}-{segment}", TAG_COUNT_SCHEMA)
+        refresh_segment_profiles(run, as_of, category, segment, replace(stores, tag_counts=counts), prefix)
+        return counts.read()
+
+    with ThreadPoolExecutor(len(segments)) as pool:
+        counts = list(pool.map(refresh, segments))
+    stores.tag_counts.commit(reduce(DataFrame.unionByName, counts))
+    return stores.bitmaps.read()
+
+
+def publish_daily_runs(
+    run: Run,
+    first,
+    last,
+    category: str,
+    segments: Sequence[str],
+    stores: Stores,
+    open_writers: Callable[[str], Callable[[int], object]],
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """The whole daily batch for every work date in [first, last], in order.
+
+    Each date clears the tag index, updates the stores with all segments (the
+    later segment wins a cell) and exports its metric cells, tag cells and tag
+    bitmaps: ``open_writers`` gets the name of an export and returns what
+    :func:`export_batched` needs to open its writers. A failed export fails the
+    job. All dates are worked out in one pass over the facts before the first is
+    published. Returns the tag counts of every date and segment, as stored.
+    """
+    order = F.array_position(F.array(*[F.lit(s) for s in segments]), F.col("run_segment"))
+    merged = merged_set(run, category, segments, first, last).withColumn("seg_order", order).persist(StorageLevel.MEMORY_AND_DISK)
+    tags = tag_set(run, merged.drop("seg_order")).withColumn("seg_order", order).persist(StorageLevel.MEMORY_AND_DISK)
+    for day in date_range(first, last):
+        today = F.col("as_of") == F.lit(day)
+        metric_cells = cells_later_wins(merged.where(today), "name", "value", "seg_order")
+        tag_cells = cells_later_wins(tags.where(today), "tag_name", "tag_value", "seg_order")
+        bitmaps = S.build_tag_bitmaps(tags.where(today), prefix)
+        stores.bitmaps.clear(prefix)
+        stores.metric_cells.upsert(metric_cells)
+        stores.tag_cells.upsert(tag_cells)
+        stores.bitmaps.set_bits(bitmaps)
+        for name, rows, key in (
+            ("metric_cells", metric_cells, S.CELL_KEY), ("tag_cells", tag_cells, S.CELL_KEY), ("bitmaps", bitmaps, S.BITMAP_KEY),
+        ):
+            S.export_batched(rows, open_writers(f"{name}/{day}"), key=key).collect()
+    counts = stores.tag_counts.commit(counts_per_run(tags))
+    merged.unpersist()
+    tags.unpersist()
+    return counts.select("as_of", F.col("run_segment").alias("segment"), "tag_value", "n")
+
+
+def repair_tag_index(stores: Stores, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Make the tag index under ``prefix`` match the stored tag cells and report what was wrong.
+
+    Bits are only ever set by daily runs, so a customer whose tag has changed
+    stays in the old value's bitmap until this job runs. One row per tag value:
+    members before the repair, stale ones among them, and missing ones.
+    """
+    cells = S.cells_to_long(stores.tag_cells.read())
+    right = S.build_tag_bitmaps(cells, prefix, "value")
+    stored = stores.bitmaps.read().where(F.startswith(F.col("key"), F.lit(prefix)))
+    report = S.index_differences(stored, right)
+    stores.bitmaps.clear(prefix)
+    stores.bitmaps.set_bits(right)
+    return report.select(F.substring("key", len(prefix) + 1, 2**31 - 1).alias("tag_value"), "members", "stale", "missing")
+
+
 def backfill_work_dates(
     run: Run,
     first,

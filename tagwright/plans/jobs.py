@@ -9,6 +9,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -348,16 +350,64 @@ def tag_changes(spark: SparkSession, source_dir: str, old=PREVIOUS, new=AS_OF, s
     return RP.diff_sets(o, n, ["entity_id", "tag_name"], "tag_value")
 
 
+def _dated_tags(spark, source_dir, first, last, segment) -> DataFrame:
+    """The tags of all work dates as rows (entity_id, tag_name, as_of, tag_value, status)."""
+    tags = D.tags_by_date(_run(spark, source_dir), CATEGORY, segment, first, last)
+    return tags.select("entity_id", "tag_name", F.inline("days")).where("as_of is not null")
+
+
 def tag_count_trend(spark: SparkSession, source_dir: str, first="2026-12-22", last=AS_OF, segment=SEGMENT) -> DataFrame:
-    run = _run(spark, source_dir)
-    tags = D.tag_set(run, D.merged_set(run, CATEGORY, segment, first, last))
+    tags = _dated_tags(spark, source_dir, first, last, segment)
     return tags.groupBy("as_of", "tag_value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_distinct_per_tag(spark: SparkSession, source_dir: str, first="2026-12-01", last=AS_OF, segment=SEGMENT) -> DataFrame:
+    return RP.approx_distinct_per_tag(_dated_tags(spark, source_dir, first, last, segment))
+
+
+def tag_history(spark: SparkSession, source_dir: str, first="2026-12-01", last="2026-12-31", segment=SEGMENT) -> DataFrame:
+    """Each customer's tags as periods of work dates with an unchanged value."""
+    return RP.tag_periods(D.tags_by_date(_run(spark, source_dir), CATEGORY, segment, first, last))
+
+
+def tag_by_equal_frequency(spark: SparkSession, source_dir: str, as_of=AS_OF, segment="3110") -> DataFrame:
+    """Tags that put the customers of a metric into bands of equal size."""
+    run, merged = _tagged(spark, source_dir, as_of, segment)
+    S.shared_folder(spark)
+    return T.tag_by_equal_frequency(merged, R.resolve_tag_rules(run.rules), run.hint)
+
+
+def preview_rule_activation(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
+    """Per tag, how many customers would gain or change it if all inactive metric rules were switched on.
+
+    The present and the future rules go through one pass as if they were two
+    segments. Nothing is written.
+    """
+    run = _run(spark, source_dir)
+    all_active = replace(run.rules, flat_rules=run.rules.flat_rules.withColumn("active_ind", F.lit("1")))
+    resolved = R.resolve_metric_rules(run.rules, CATEGORY, segment).withColumn("run_segment", F.lit("old")).unionByName(
+        R.resolve_metric_rules(all_active, CATEGORY, segment).withColumn("run_segment", F.lit("new"))
+    )
+    metrics = M.compute_metrics(run.facts(as_of), resolved, as_of, hint=run.hint)
+    attributes = P.flatten_attributes(run.read, resolved, run.hint, distinct=False)
+    tags = D.tag_set(run, P.merge_metrics(metrics, attributes, [M.as_date(as_of)]))
+    return RP.tag_gains(tags)
+
+
+def late_fact_impact(spark: SparkSession, source_dir: str, first="2026-12-01", last="2026-12-31", segment=SEGMENT) -> DataFrame:
+    """Metrics of past work dates that a rerun would add or change because facts came late."""
     run = _run(spark, source_dir)
-    tags = D.tag_set(run, D.merged_set(run, CATEGORY, segment, first, last))
-    return RP.approx_distinct_per_tag(tags)
+    return M.late_fact_impact(run.facts(first, last), run.resolved(CATEGORY, segment), first, last, hint=run.hint)
+
+
+def segment_metric_overlap(
+    spark: SparkSession, source_dir: str, as_of=AS_OF, segments=("1100", "2000", "3110", "7020")
+) -> DataFrame:
+    """Members per segment with metrics, with profile attributes only, and with neither."""
+    run = _run(spark, source_dir)
+    members = RP.segment_members(TB.scan_profile(run.read(D.COMMON_TABLE)), segments)
+    metrics = D.metric_set(run, CATEGORY, segments, as_of)
+    return RP.segment_metric_overlap(members, metrics, D.attribute_set(run, CATEGORY, segments), segments)
 
 
 # ---------------------------------------------------------------------------

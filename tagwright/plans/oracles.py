@@ -622,3 +622,69 @@ SELECT name, tag_name, count(DISTINCT entity_id) AS evaluated,
        count(DISTINCT entity_id) FILTER (WHERE status = 'unknown_type') AS unknown_type,
        count(DISTINCT entity_id) FILTER (WHERE status = 'not_numeric') AS not_numeric
 FROM evaluated GROUP BY name, tag_name"""
+
+_MONTH = [f"2026-12-{d:02d}" for d in range(1, 32)]
+
+TAG_HISTORY_SQL = _with(*_MONTH, tags=True) + """,
+numbered AS (
+  SELECT *, as_of - CAST(row_number() OVER (PARTITION BY entity_id, tag_name, tag_value ORDER BY as_of) AS INTEGER) AS period
+  FROM tags
+)
+SELECT entity_id, tag_name, tag_value, min(status) AS status, min(as_of) AS valid_from, max(as_of) AS valid_to
+FROM numbered GROUP BY entity_id, tag_name, tag_value, period"""
+
+_METRICS_AS_FIRST_RUN = (
+    _with(*_MONTH)
+    .replace("ON j.stat_date = d.as_of", "ON j.data_date <= d.as_of + 1 AND j.stat_date = d.as_of")
+    .replace("ON j.stat_date <= d.as_of", "ON j.data_date <= d.as_of + 1 AND j.stat_date <= d.as_of")
+)
+LATE_FACT_IMPACT_SQL = f"""
+WITH first_run AS ({_METRICS_AS_FIRST_RUN} SELECT * FROM metrics),
+rerun AS ({_with(*_MONTH)} SELECT * FROM metrics)
+SELECT as_of, name, count(*) FILTER (WHERE f.value IS NULL) AS added, count(*) FILTER (WHERE f.value IS NOT NULL) AS changed
+FROM rerun r LEFT JOIN first_run f USING (as_of, entity_id, name)
+WHERE f.value IS DISTINCT FROM r.value GROUP BY as_of, name"""
+
+PREVIEW_RULE_ACTIVATION_SQL = f"""
+WITH present AS ({_ONE_TAGS} SELECT * FROM tags),
+future AS ({_ONE_TAGS.replace("r.active_ind = '1' AND", "")} SELECT * FROM tags)
+SELECT tag_name, count(*) FILTER (WHERE p.tag_value IS NULL) AS gained,
+       count(*) FILTER (WHERE p.tag_value IS NOT NULL) AS changed, count(*) FILTER (WHERE f.status <> 'ok') AS failed
+FROM future f LEFT JOIN present p USING (entity_id, tag_name)
+WHERE p.tag_value IS DISTINCT FROM f.tag_value GROUP BY tag_name"""
+
+TAG_BY_EQUAL_FREQUENCY_SQL = _ONE_TAGS.replace("'2000'", "'3110'").replace("cust_hotel", "cust_soccer") + """,
+ranked AS (
+  SELECT *, TRY_CAST(params[1] AS DECIMAL(38,10)) AS k, count(num) OVER same_rule AS n,
+         rank() OVER (same_rule ORDER BY num NULLS LAST) - 1 AS below
+  FROM cand WHERE alg_type = '41' WINDOW same_rule AS (PARTITION BY name, tag_id, params)
+)
+SELECT entity_id, name, tag_name,
+       max(CASE WHEN num IS NULL THEN 'Not numeric -> ' || value
+                ELSE CAST(tag_id AS VARCHAR) || printf('%02d', 1 + CAST(k AS BIGINT) * below // n) END) AS tag_value,
+       max(CASE WHEN num IS NULL THEN 'not_numeric' ELSE 'ok' END) AS status
+FROM ranked WHERE k > 0 AND k = floor(k) GROUP BY entity_id, name, tag_name"""
+
+
+def _segment_reach(segment: str, member: str) -> str:
+    text = _ONE_MERGED + f""",
+members AS (SELECT DISTINCT CAST(gu_indv_id AS BIGINT) AS entity_id FROM cust_common WHERE gu_indv_id IS NOT NULL AND ({member})),
+reach AS (
+  SELECT entity_id IN (SELECT entity_id FROM metrics) AS m,
+         entity_id IN (SELECT entity_id FROM attr_cust_common UNION ALL SELECT entity_id FROM attr_cust_hotel) AS a
+  FROM members
+)
+SELECT '2000' AS segment, count(*) AS members, count(*) FILTER (WHERE m) AS with_metric,
+       count(*) FILTER (WHERE NOT m AND a) AS attributes_only, count(*) FILTER (WHERE NOT m AND NOT a) AS neither FROM reach"""
+    return text.replace("'2000'", f"'{segment}'").replace("cust_hotel", _SEGMENT_PROFILE.get(segment, "cust_hotel"))
+
+
+SEGMENT_METRIC_OVERLAP_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_segment_reach(segment, member)})"
+    for segment, member in (
+        ("1100", "estate_purc_inte_ind = 1 OR estate_purc_ind = 1"),
+        ("2000", "lodger_ind = 1"),
+        ("3110", "sport_user_ind = 1"),
+        ("7020", "hd_fax_usr_ind = 1"),
+    )
+)

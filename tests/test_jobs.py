@@ -80,3 +80,42 @@ def test_refresh_publishes_tag_counts(spark, sf001):
     result = D.refresh_segment_profiles(run, "2026-12-28", "0", "2000", stores)
     assert rows(stores.tag_counts.read(), "tag_value", "n") == rows(jobs.tag_counts(spark, sf001), "tag_value", "n")
     assert rows(result.counts, "tag_value", "n") == rows(stores.tag_counts.read(), "tag_value", "n")
+
+
+def test_segments_refreshed_at_once_leave_the_index_of_a_refresh_in_turn(spark, sf001):
+    run, segments = D.Run.from_folder(spark, sf001), ["1100", "2000", "3110"]
+    turn, once = D.Stores.fresh(spark, "test-turn"), D.Stores.fresh(spark, "test-once")
+    D.refresh_all_segments(run, "2026-12-28", "0", segments, turn)
+    index = D.refresh_segments_concurrently(run, "2026-12-28", "0", segments, once)
+    assert rows(index, *BITS) == rows(turn.bitmaps.read(), *BITS)
+    for a, b in ((once.metric_cells, turn.metric_cells), (once.tag_cells, turn.tag_cells)):
+        assert rows(a.read(), *CELL[:3]) == rows(b.read(), *CELL[:3])
+    assert rows(once.tag_counts.read(), "run_segment", "tag_value", "n") == rows(turn.tag_counts.read(), "run_segment", "tag_value", "n")
+
+
+def test_published_days_equal_refreshes_in_turn_and_exports_hold_every_cell(spark, sf001):
+    run, segments, days = D.Run.from_folder(spark, sf001), ["1100", "2000"], ("2026-12-27", "2026-12-28")
+    published, turn = D.Stores.fresh(spark, "test-published"), D.Stores.fresh(spark, "test-turn")
+    target = S.new_folder(spark, "test-exports")
+    counts = D.publish_daily_runs(
+        run, *days, "0", segments, published, lambda name: S.parquet_writer_factory(f"{target}/{name}")
+    )
+    for day in days:
+        D.refresh_all_segments(run, day, "0", segments, turn)
+    assert rows(published.all_cells(), *CELL) == rows(turn.all_cells(), *CELL)
+    assert rows(published.bitmaps.read(), *BITS) == rows(turn.bitmaps.read(), *BITS)
+    exported = spark.read.parquet(f"{target}/bitmaps/{days[1]}")
+    assert rows(exported, *BITS) == rows(turn.bitmaps.read(), *BITS)
+    trend = jobs.tag_count_trend(spark, sf001, *days)
+    assert rows(counts.where("segment = '2000'"), "as_of", "tag_value", "n") == rows(trend, "as_of", "tag_value", "n")
+
+
+def test_a_repaired_index_matches_the_tag_cells(spark, sf001):
+    run, stores = D.Run.from_folder(spark, sf001), D.Stores.fresh(spark, "test-repair")
+    for day in ("2026-12-01", "2026-12-28"):
+        D.refresh_segment_profiles(run, day, "0", "2000", stores)
+    report = rows(D.repair_tag_index(stores), "tag_value", "members", "stale", "missing")
+    assert sum(stale for _, _, stale, _ in report) > 0
+    sizes = {k.removeprefix("tt_test:"): n for k, n in rows(S.bitmap_cardinality(stores.bitmaps.read()), "key", "members")}
+    assert {v: members - stale + missing for v, members, stale, missing in report if members - stale + missing} == sizes
+    assert {r[2:] for r in rows(D.repair_tag_index(stores), "tag_value", "members", "stale", "missing")} == {(0, 0)}
