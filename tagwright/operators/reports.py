@@ -164,11 +164,13 @@ def customer_profile_wide(merged: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def diff_sets(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows whose value differs between two runs: added, removed or changed."""
-    o = old.select(*keys, F.col(value).alias("old_value"))
-    n = new.select(*keys, F.col(value).alias("new_value"))
-    j = o.join(n, list(keys), "full")
+def diff_sets(sets: DataFrame, old, new, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows whose value differs between the work dates ``old`` and ``new``: added, removed or changed."""
+
+    def at(day):
+        return F.max(F.when(F.col("as_of") == F.lit(day), F.col(value)))
+
+    j = sets.groupBy(*keys).agg(at(old).alias("old_value"), at(new).alias("new_value"))
     change = (
         F.when(F.col("old_value").isNull(), "added")
         .when(F.col("new_value").isNull(), "removed")

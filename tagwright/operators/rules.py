@@ -116,6 +116,8 @@ def _profile_columns(spark: SparkSession, read: TableSource, tables: list[str])
     for name in tables:
         try:
             cols = read(name).columns
+        except KeyError:  # how a source kept in a dictionary says that it has no such table
+            cols = []
         except AnalysisException as e:
             if e.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
                 raise

@@ -40,6 +40,12 @@ def _run(spark: SparkSession, source_dir: str) -> D.Run:
     return D.Run.from_folder(spark, source_dir)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """A set that a report reads more than once, worked out once and kept in the shared folder."""
+    S.shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 # ---------------------------------------------------------------------------
 # Scans
 # ---------------------------------------------------------------------------
@@ -159,7 +165,7 @@ def pivot_metrics(spark: SparkSession, source_dir: str, as_of=AS_OF, category=CA
 
 
 def preview_stage(spark: SparkSession, source_dir: str, n: int = 100, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
-    return RP.preview_stage(compute_metrics(spark, source_dir, as_of, CATEGORY, segment), n, ["entity_id", "name"])
+    return RP.preview_stage(_stored(compute_metrics(spark, source_dir, as_of, CATEGORY, segment)), n, ["entity_id", "name"])
 
 
 def unused_metric_rules(spark: SparkSession, source_dir: str, as_of=AS_OF, category=CATEGORY, segment=SEGMENT) -> DataFrame:
@@ -253,9 +259,7 @@ def segment_overlap(spark: SparkSession, source_dir: str, segments=("1100", "200
 def metric_changes(spark: SparkSession, source_dir: str, old=PREVIOUS, new=AS_OF, segment=SEGMENT) -> DataFrame:
     run = _run(spark, source_dir)
     both = D.merged_set(run, CATEGORY, segment, old, new).where(F.col("as_of").isin(M.as_date(old), M.as_date(new)))
-    o = both.where(F.col("as_of") == M.as_date(old))
-    n = both.where(F.col("as_of") == M.as_date(new))
-    return RP.diff_sets(o, n, ["entity_id", "name"], "value")
+    return RP.diff_sets(both, M.as_date(old), M.as_date(new), ["entity_id", "name"], "value")
 
 
 # ---------------------------------------------------------------------------
@@ -305,7 +309,7 @@ def tag_failures(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGM
 
 
 def tag_counts_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    return RP.tag_counts_by_name(assign_tags(spark, source_dir))
+    return RP.tag_counts_by_name(_stored(assign_tags(spark, source_dir)))
 
 
 def tag_value_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,11 +325,12 @@ def tag_coverage_by_segment(spark: SparkSession, source_dir: str, as_of=AS_OF, s
 
 def customer_profile_wide(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
     run, merged = _tagged(spark, source_dir, as_of, segment)
+    merged = _stored(merged)
     return RP.customer_profile_wide(D.single(merged), D.single(D.tag_set(run, merged)))
 
 
 def audience_and(spark: SparkSession, source_dir: str) -> DataFrame:
-    return RP.audience_and(assign_tags(spark, source_dir))
+    return RP.audience_and(_stored(assign_tags(spark, source_dir)))
 
 
 def tag_cross_tab(
@@ -337,7 +342,7 @@ def tag_cross_tab(
         n: [f"ctgy_{r[0]}" for r in mapping.where(F.col("name") == n).select("tag_ctgy_id").distinct().collect()]
         for n in (name_a, name_b)
     }
-    return RP.tag_cross_tab(assign_tags(spark, source_dir), ids[name_a], ids[name_b])
+    return RP.tag_cross_tab(_stored(assign_tags(spark, source_dir)), ids[name_a], ids[name_b])
 
 
 def tag_changes(spark: SparkSession, source_dir: str, old=PREVIOUS, new=AS_OF, segment=SEGMENT) -> DataFrame:
@@ -345,9 +350,7 @@ def tag_changes(spark: SparkSession, source_dir: str, old=PREVIOUS, new=AS_OF, s
     dates = [M.as_date(old), M.as_date(new)]
     merged = D.merged_set(run, CATEGORY, segment, old, new).where(F.col("as_of").isin(*dates))
     tags = D.tag_set(run, merged)
-    o = tags.where(F.col("as_of") == dates[0])
-    n = tags.where(F.col("as_of") == dates[1])
-    return RP.diff_sets(o, n, ["entity_id", "tag_name"], "tag_value")
+    return RP.diff_sets(tags, *dates, ["entity_id", "tag_name"], "tag_value")
 
 
 def _dated_tags(spark, source_dir, first, last, segment) -> DataFrame:
@@ -373,7 +376,7 @@ def tag_history(spark: SparkSession, source_dir: str, first="2026-12-01", last="
 def tag_by_equal_frequency(spark: SparkSession, source_dir: str, as_of=AS_OF, segment="3110") -> DataFrame:
     """Tags that put the customers of a metric into bands of equal size."""
     run, merged = _tagged(spark, source_dir, as_of, segment)
-    S.shared_folder(spark)
+    S.shared_folder(spark)  # the bands are worked out from stored values
     return T.tag_by_equal_frequency(merged, R.resolve_tag_rules(run.rules), run.hint)
 
 
