@@ -25,3 +25,10 @@ def test_tag_plan_has_no_python_and_one_rule_join(spark, sf001):
     plan = _plan(jobs.assign_tags(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_all_metrics_come_from_one_fact_scan_and_hash_aggregation(spark, sf001):
+    for job in (jobs.compute_metrics, jobs.daily_trailing_sums, jobs.late_fact_impact):
+        plan = _plan(job(spark, sf001))
+        assert plan.count("FileScan parquet") == 1
+        assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
