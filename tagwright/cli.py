@@ -8,6 +8,8 @@ On a cluster, ship the package with ``spark-submit --py-files tagwright.zip
 tagwright/cli.py <command> ...``; the session picks up the cluster's own
 defaults plus the settings of :mod:`tagwright.session`.
 
+``--database <name>`` in place of ``--source`` reads the input tables from the catalog.
+
 ``--dry-run`` on ``refresh`` computes everything and writes nothing. The
 tag counts of the run are printed at the end, one line per segment, work date
 and tag value (a dry run: per tag value).
@@ -19,6 +21,7 @@ import argparse
 
 from tagwright.plans import daily
 from tagwright.session import builder
+from tagwright.sources.tables import catalog_source, parquet_folder
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,7 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("refresh", "all", "backfill"):
         p = sub.add_parser(name)
-        p.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
+        inputs = p.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--source", help="folder of <table>.parquet inputs")
+        inputs.add_argument("--database", help="catalog database that holds the input tables")
         p.add_argument("--stores", help="shared folder holding the cell and bitmap stores")
         p.add_argument("--category", default="0")
         p.add_argument("--prefix", default=daily.DEFAULT_PREFIX, help="bitmap key prefix")
@@ -44,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = builder("tagwright-" + args.command).getOrCreate()
-    run = daily.Run.from_folder(spark, args.source)
+    source = parquet_folder(spark, args.source) if args.source else catalog_source(spark, args.database)
+    run = daily.Run.from_source(spark, source)
     dry = getattr(args, "dry_run", False)
     if not dry and not args.stores:
         parser.error("--stores is required unless --dry-run")

@@ -1,14 +1,15 @@
 """Discretization: values to tags by ranges (10), fixed steps (40) or lookups (30).
 
 Everything that depends only on a rule (parsed bounds, the pairs of a range
-rule, the lookup map of a class) is computed once on the small rule side.
-The merged set then meets the rules in a single broadcast equi-join on the
-metric name, and one ``when`` chain evaluates every rule type per row.
+rule) is computed once on the small rule side. The merged set meets the rules in
+an equi-join on the metric name and the lookup values in one on (class, value);
+one ``when`` chain then evaluates every rule type per row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,20 @@ FAILURE_STATUSES = (MISSING_KEY, MISSING_CLASS, UNKNOWN_TYPE, NOT_NUMERIC)
 Hint = Callable[[DataFrame], DataFrame]
 
 
-def prepare_tag_rules(tag_rules: DataFrame, lookups: DataFrame) -> DataFrame:
+class TagRules(NamedTuple):
+    """Tag rules ready for evaluation, and what each value of a lookup class maps to."""
+
+    rules: DataFrame
+    lookups: DataFrame
+
+
+def prepare_tag_rules(tag_rules: DataFrame, lookups: DataFrame) -> TagRules:
     """Tag rules with everything the per-row evaluation needs precomputed.
 
     Adds ``tag_name``, the parsed ``ranges`` (code, lo, hi) of type-10 rules,
     ``lo``/``hi``/``step`` of type-40 rules and, for type-30 rules, the
-    ``lookup_class``, whether that class exists and its key -> value map.
+    ``lookup_class`` and whether that class exists. The lookups stay a table of
+    their own, one row per class and value, however many rules use a class.
     """
     nums = F.transform("params", lambda p: parse_number(p))
     n_pairs = F.floor(F.size("params") / 2).cast("int")
@@ -47,11 +56,10 @@ def prepare_tag_rules(tag_rules: DataFrame, lookups: DataFrame) -> DataFrame:
             ),
         ),
     )
-    maps = lookups.groupBy(F.col("dsps_mapping_para_class").alias("lookup_class")).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("dsps_mapping_para_key", "dsps_mapping_para_value"))
-        ).alias("lookup_map")
-    )
+    lookups = lookups.groupBy(
+        F.col("dsps_mapping_para_class").alias("lookup_class"), F.col("dsps_mapping_para_key").alias("value")
+    ).agg(F.max("dsps_mapping_para_value").alias("mapped")).withColumn("has_key", F.lit(True))
+    classes = lookups.select("lookup_class", F.lit(True).alias("class_known")).distinct()
     prepared = tag_rules.select(
         "name",
         "tag_id",
@@ -65,18 +73,21 @@ def prepare_tag_rules(tag_rules: DataFrame, lookups: DataFrame) -> DataFrame:
         F.when(F.col("alg_type") == STEPS, F.try_element_at(nums, F.lit(3))).alias("step"),
         F.when(F.col("alg_type") == LOOKUP, F.try_element_at("params", F.lit(1))).alias("lookup_class"),
     )
-    return prepared.join(maps, "lookup_class", "left").withColumn(
-        "class_known", F.col("lookup_map").isNotNull()
-    )
+    prepared = prepared.join(classes, "lookup_class", "left")
+    return TagRules(prepared.withColumn("class_known", F.col("class_known").isNotNull()), lookups)
 
 
-def tag_candidates(merged: DataFrame, prepared_rules: DataFrame, hint: Hint) -> DataFrame:
+def tag_candidates(merged: DataFrame, tag_rules: TagRules, hint: Hint) -> DataFrame:
     """One candidate tag per (merged row, tag rule of its name).
 
     Keeps the merged set's key columns and adds name, tag_name, tag_value,
     status and alg_type.
     """
-    j = merged.join(hint(prepared_rules), "name").withColumn("num", parse_number(F.col("value")))
+    j = (
+        merged.join(hint(tag_rules.rules), "name")
+        .join(hint(tag_rules.lookups), ["lookup_class", "value"], "left")
+        .withColumn("num", parse_number(F.col("value")))
+    )
     value = F.col("value")
     num = F.col("num")
     tag_id = F.col("tag_id").cast("string")
@@ -89,8 +100,7 @@ def tag_candidates(merged: DataFrame, prepared_rules: DataFrame, hint: Hint) ->
     in_bounds = (num >= F.col("lo")) & (num <= F.col("hi")) & (F.col("step") > 0)
     step_code = F.when(in_bounds, F.expr("(num - lo) div step"))
 
-    mapped = F.try_element_at(F.col("lookup_map"), value)
-    has_key = F.coalesce(F.map_contains_key(F.col("lookup_map"), value), F.lit(False))
+    has_key = F.col("has_key").isNotNull()
     not_numeric = F.concat(F.lit("Not numeric -> "), value)
     typ = F.col("alg_type")
 
@@ -102,7 +112,7 @@ def tag_candidates(merged: DataFrame, prepared_rules: DataFrame, hint: Hint) ->
         .when(typ == LOOKUP, F.when(~F.col("class_known"), F.concat(
             F.lit("Missing mapping class "), F.coalesce(F.col("lookup_class"), F.lit("null"))))
             .when(~has_key, F.concat(F.lit("Missing value for key "), value))
-            .otherwise(F.concat(tag_id, F.coalesce(mapped, F.lit("null")))))
+            .otherwise(F.concat(tag_id, F.coalesce("mapped", F.lit("null")))))
         .otherwise(F.concat(F.lit("Unknown dsps type of "), F.coalesce(typ, F.lit("null"))))
     )
     status = (

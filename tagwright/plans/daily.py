@@ -100,9 +100,10 @@ class Run:
         key = ("resolved", category, (segments,) if isinstance(segments, str) else tuple(segments))
         return self._cached(key, lambda: R.resolve_metric_rules(self.rules, category, segments))
 
-    def tag_rules(self) -> DataFrame:
-        return self._cached(
-            ("tag_rules",), lambda: T.prepare_tag_rules(R.resolve_tag_rules(self.rules), self.rules.lookups)
+    def tag_rules(self) -> T.TagRules:
+        prepared = T.prepare_tag_rules(R.resolve_tag_rules(self.rules), self.rules.lookups)
+        return T.TagRules(
+            self._cached("tag_rules", lambda: prepared.rules), self._cached("lookups", lambda: prepared.lookups)
         )
 
 

@@ -566,7 +566,7 @@ def stream_dedupe_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     root = S.new_folder(spark, "stream-dedupe")
     raw = _fact_stream(spark, source_dir)
-    store = ST.fact_version_store(spark, f"{root}/facts")
+    store = ST.FactVersionStore(spark, f"{root}/facts")
     return ST.stream_dedupe_facts(raw, store, f"{root}/_checkpoint")
 
 

@@ -1,9 +1,9 @@
 """Structured Streaming forms of the fact, metric, tag and bitmap jobs.
 
-Facts arrive as files in any order and batches. State lives in Spark's state
-store (per (entity, name) aggregates, per fact key latest version) and every
-micro-batch adds what changed to a store on the shared folder,
-keyed so that replaying a batch after a failure writes the same rows again.
+Facts arrive as files in any order and batches. Running aggregates per (entity,
+name) live in Spark's state store. Every micro-batch adds what changed to a store
+on the shared folder, keyed so that replaying a batch after a failure writes the
+same rows again.
 Progress is checkpointed under the shared folder, so a restarted query
 resumes without losing or double counting rows.
 """
@@ -20,7 +20,7 @@ from tagwright.operators import metrics as M
 from tagwright.operators import profiles as P
 from tagwright.operators import sinks as S
 from tagwright.operators import tags as T
-from tagwright.operators.reports import FACT_KEY, RAW_FACT_COLUMNS
+from tagwright.operators.reports import FACT_KEY, RAW_FACT_COLUMNS, dedupe_fact_restatements
 from tagwright.sources.tables import FACT_MEASURES, scan_facts
 
 METRIC_SCHEMA = "entity_id bigint, name string, value string"
@@ -33,10 +33,15 @@ def metric_store(spark: SparkSession, root: str) -> S.ChangeStore:
     return S.ChangeStore(spark, root, METRIC_SCHEMA, ["entity_id", "name"])
 
 
-def fact_version_store(spark: SparkSession, root: str) -> S.ChangeStore:
-    """Where :func:`stream_dedupe_facts` keeps the current version of each fact."""
-    schema = ", ".join(f"{c} {'decimal(18,2)' if c == 'day_indx_val' else 'string'}" for c in DEDUPE_COLUMNS)
-    return S.ChangeStore(spark, root, schema, FACT_KEY)
+class FactVersionStore(S.ChangeStore):
+    """Where :func:`stream_dedupe_facts` keeps facts: of the versions of a fact the current one counts, not the last to arrive."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = ", ".join(f"{c} {'decimal(18,2)' if c in FACT_MEASURES else 'string'}" for c in RAW_FACT_COLUMNS)
+        super().__init__(spark, root, schema, FACT_KEY)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return dedupe_fact_restatements(rows)
 
 
 class TagCountStores:
@@ -115,28 +120,26 @@ def stream_fact_metrics(
     return store.read()
 
 
-def stream_dedupe_facts(raw_stream: DataFrame, store: S.ChangeStore, checkpoint: str) -> DataFrame:
+def stream_dedupe_facts(raw_stream: DataFrame, store: FactVersionStore, checkpoint: str) -> DataFrame:
     """Keep the current version of each fact key as rows and restatements arrive.
 
-    The state store keeps the best version per key (latest data_dt, then the
-    greatest measures, date type and segment); each batch upserts the keys it
-    changed into the output table.
+    Each batch adds its own best version of every key it holds, and the store
+    picks the best of all batches when it is read. Nothing about earlier facts has to
+    be remembered between batches, however late a restatement comes.
     """
-    df = raw_stream.where(F.col("gu_indv_id").isNotNull())
-    order = F.struct("data_dt", *FACT_MEASURES, "statt_dt_typ_cd", "inds_cls_cd")
-    row = F.struct(*[F.col(c) for c in RAW_FACT_COLUMNS])
-    best = df.groupBy(*FACT_KEY).agg(F.max_by(row, order).alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in DEDUPE_COLUMNS]
-    )
-    _run_until_caught_up(best, checkpoint, _upsert_into(store))
-    return store.read()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.upsert(dedupe_fact_restatements(batch))
+
+    _run_until_caught_up(raw_stream, checkpoint, add)
+    return store.read().select(*DEDUPE_COLUMNS)
 
 
 def stream_tag_counts(
     raw_stream: DataFrame,
     resolved: DataFrame,
     attrs: DataFrame,
-    tag_rules: DataFrame,
+    tag_rules: T.TagRules,
     as_of,
     stores: TagCountStores,
     checkpoint: str,

@@ -136,3 +136,14 @@ def test_command_line_prints_the_counts_of_the_run(spark, sf001, capsys, monkeyp
     printed = [tuple(line.split("\t")) for line in capsys.readouterr().out.splitlines() if line.startswith("2000\t")]
     want = rows(jobs.tag_counts(spark, sf001), "tag_value", "n")
     assert sorted((v, int(n)) for _, _, v, n in printed) == want
+
+
+def test_command_line_reads_catalog_tables(spark, sf001, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "builder", lambda name: SparkSession.builder)  # the test session keeps its own settings
+    for file in os.listdir(sf001):
+        if file.endswith(".parquet"):
+            spark.read.parquet(os.path.join(sf001, file)).createOrReplaceGlobalTempView(file.removesuffix(".parquet"))
+    arguments = ["--database", "global_temp", "--as-of", "2026-12-28", "--segment", "2000", "--dry-run"]
+    assert cli.main(["refresh", *arguments]) == 0
+    printed = [tuple(line.split("\t")) for line in capsys.readouterr().out.splitlines() if "\t" in line]
+    assert sorted((v, int(n)) for v, n in printed) == rows(jobs.tag_counts(spark, sf001), "tag_value", "n")

@@ -38,7 +38,7 @@ def test_stream_metrics_equal_batch(spark, sf001, landing):
 def test_stream_dedupe_equals_batch(spark, sf001, landing):
     folder, schema = landing
     root = S.new_folder(spark, "test-stream-dedupe")
-    store = ST.fact_version_store(spark, f"{root}/out")
+    store = ST.FactVersionStore(spark, f"{root}/out")
     got = ST.stream_dedupe_facts(ST.fact_stream(spark, folder, schema, files_per_batch=2), store, f"{root}/cp")
     want = jobs.dedupe_fact_restatements(spark, sf001).select(*ST.DEDUPE_COLUMNS)
     assert rows(got, *ST.DEDUPE_COLUMNS) == rows(want, *ST.DEDUPE_COLUMNS)
