@@ -4,12 +4,14 @@ import base64
 import hashlib
 import os
 import re
+from collections import Counter
 from itertools import product
-from math import log2
+from math import log, log2
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tagwright.llm import (
     byte_bpe,
@@ -213,13 +215,32 @@ def test_alignment_equals_plain_table():
 
 def test_cross_entropy_difference_prefers_the_target(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    models = lm_selection.train_models(docs, labels.where("quality = 1 and doc_id % 2 = 0"), 5000)
-    scored = docs.select("doc_id", lm_selection.entropy_difference(spark, docs.text, models)["score"].alias("s"))
+    scored = lm_selection.entropy_differences(docs, labels.where("quality = 1 and doc_id % 2 = 0")).select("doc_id", F.col("score").alias("s"))
     unseen = scored.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality").avg("s").collect()
     mean = {r["quality"]: r["avg(s)"] for r in unseen}
     assert mean[1] < mean[0]
     odd = docs_of(spark, ["the", None, ""])
-    assert [v[0] is None for _, v in sorted(by_id(odd.select("doc_id", lm_selection.entropy_difference(spark, odd.text, models)["score"].alias("s")), "s").items())] == [True, True, False]
+    assert [v[0] is None for _, v in sorted(by_id(lm_selection.entropy_differences(odd, odd.select("doc_id")), "score").items())] == [True, True, False]
+    assert lm_selection.entropy_differences(odd.limit(0), odd.select("doc_id")).count() == 0
+
+
+def test_losses_equal_exact_counts_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lm_selection, "BLOCK_CHARS", 9000)
+    rng = np.random.default_rng(3)
+    texts = [None, "", *(" ".join(f"w{w}" for w in rng.integers(0, 60_000, 2000)) for _ in range(40)), "w1 w2, w1 w2!", *ODD_TEXTS]
+    docs = docs_of(spark, texts)
+    tokens = {len(texts) - i: ["", *lm_selection.tokens_of(t)] for i, t in enumerate(texts)}
+    kinds = len({t for own in tokens.values() for t in own[1:]})
+    want = {i: [] for i in tokens}
+    for chosen in ([i for i in tokens if i % 3 == 0], list(tokens)):
+        single = Counter(t for i in chosen if len(tokens[i]) > 1 for t in tokens[i])
+        pairs = Counter(p for i in chosen for p in zip(tokens[i], tokens[i][1:]))
+        total = sum(single.values()) - single[""]
+        for i, own in tokens.items():
+            nats = [-log((pairs[a, b] + 50 * (single[b] + 1) / (total + kinds)) / (single[a] + 50)) for a, b in zip(own, own[1:])]
+            want[i].append(sum(nats) / len(nats) if nats else None)
+    got = by_id(lm_selection.entropy_differences(docs, docs.where("doc_id % 3 = 0")), "n_tokens", "target_loss", "background_loss")
+    assert got == {i: (len(tokens[i]) - 1, *(x if x is None else pytest.approx(x) for x in want[i])) for i in tokens}
 
 
 def test_archives_round_trip(spark):
