@@ -1,7 +1,9 @@
 """Find training documents that hold copies of benchmark items, edited ones included.
 
 Three words in a row of an item are a seed if they are rarely found together by
-chance, judged by how often each word occurs in the whole corpus. Where a document
+chance, judged by how often each word occurs in the whole corpus. Since many copies
+of an item make its own words look common, seeds are also kept all along the item,
+however common their words. Where a document
 holds a seed, the passage around it is aligned with the item word by word
 (Smith-Waterman), which tells an edited copy from a shared phrase.
 """
@@ -22,7 +24,7 @@ from tagwright.llm.common import read_table
 WORDS = re.compile(r"\w+")
 SEED_WORDS = 3
 SEED_BITS = 24.0  # a seed occurs by chance at most once in 2**24 places
-RAREST = 5  # seeds that an item keeps even if all of its words are common
+STRETCH = 2  # neighbouring seeds of which the rarest is kept even if all of its words are common
 COPIED_SHARE = 0.35  # alignment score, per word of the item, that makes a copy
 LEAST_WORDS = 8  # that any copy must score, or the whole of a shorter item
 MOST_WORDS = 50  # a passage that scores this is a copy, however long the item
@@ -68,7 +70,9 @@ class BenchmarkItems:
         for i, item in enumerate(self.items):
             if len(item) >= SEED_WORDS:
                 rarity = sum(bits[item[k : len(item) - SEED_WORDS + 1 + k]] for k in range(SEED_WORDS))
-                kept = np.flatnonzero(rarity >= min(SEED_BITS, np.sort(rarity)[-RAREST:][0]))
+                stretches = np.pad(rarity, (0, -len(rarity) % STRETCH), constant_values=-1).reshape(-1, STRETCH)
+                rarest = np.arange(0, len(rarity), STRETCH) + stretches.argmax(axis=1)
+                kept = np.union1d(np.flatnonzero(rarity >= SEED_BITS), rarest)
                 found += zip(self.codes(item)[kept].tolist(), repeat(i), kept.tolist())
         self.seeds = np.array(sorted(found), np.int64).reshape(-1, 3)
 

@@ -203,6 +203,17 @@ def test_decontamination_finds_edited_copies(spark):
     assert decontamination.find_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_beside_many_exact_ones(spark):
+    rng = np.random.default_rng(4)
+    item = [f"w{i}" for i in range(40)]
+    edited = [" ".join(w if keep else f"x{i}" for w, keep in zip(item, rng.random(40) > 0.25)) for i in range(300)]
+    docs = docs_of(spark, edited + [" ".join(item)] * 700)
+    found = decontamination.find_copies(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    number = decontamination.WordNumbers(set(item))
+    aligned = [decontamination.alignment(number.of(item), number.of(text.split()))[0] >= 0.35 * 40 for text in edited]
+    assert found.where("doc_id > 700").count() == sum(aligned) > 280 and found.where("doc_id <= 700").count() == 700
+
+
 def test_alignment_equals_plain_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
