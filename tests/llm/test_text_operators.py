@@ -152,6 +152,13 @@ def test_kneser_ney_sums_to_one_and_tells_junk(spark, sf001):
     assert quality.keep_good(docs_of(spark, ["a", None, ""]), labels.limit(0)).count() == 1
 
 
+def test_limits_let_little_labelled_junk_pass(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    kept = quality.keep_good(docs, labels).join(labels, "doc_id").groupBy("quality").count().collect()
+    share = {r["quality"]: r["count"] / labels.where(f"quality = {r['quality']}").count() for r in kept}
+    assert share[1] > 0.97 and share.get(0, 0) < 0.05
+
+
 def plain_fingerprint(text):
     import xxhash
 
