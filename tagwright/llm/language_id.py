@@ -23,6 +23,8 @@ UNKNOWN = "und"
 SAMPLE_DOCS = 600  # training documents per language, on average
 SAMPLE_CHARS = 50_000  # longer documents are not used for training
 MAX_LANGUAGES = 200  # the most frequent languages learned
+FREE_BITS = 64.0  # of a text's code length that don't count against it, as very short texts can't be told
+LIMIT_QUANTILE = 0.99  # of the labelled documents of a language that are within its limit
 
 
 def sample_by_language(labelled: DataFrame, docs_per_language: int, max_languages: int = MAX_LANGUAGES) -> DataFrame:
@@ -63,7 +65,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -
 
 
 def predict_language(spark: SparkSession, text: Column, models: LanguageModels) -> Column:
-    """A struct of lang and score for each whole text.
+    """A struct of lang, score and bits, the code length in that language, for each whole text.
 
     ``score`` is the probability of the language given the code lengths, all
     languages being equally likely before. A text that is null or has no letter is
@@ -72,7 +74,7 @@ def predict_language(spark: SparkSession, text: Column, models: LanguageModels)
     """
     shared = spark.sparkContext.broadcast(models)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, bits double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(shared.value.languages, dtype=object)
         for batch in batches:
@@ -80,10 +82,10 @@ def predict_language(spark: SparkSession, text: Column, models: LanguageModels)
             best = bits.argmin(axis=1)
             odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
             yield pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(1 / odds.sum(axis=1))], names=["lang", "score"]
+                [pa.array(names[best], pa.string()), pa.array(1 / odds.sum(axis=1)), pa.array(bits.min(axis=1))], names=["lang", "score", "bits"]
             )
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"))
     if not models.languages:
         return unknown
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
@@ -94,6 +96,20 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def excess(text: Column, bits: Column) -> Column:
+    """Code length in bits per byte, less what is free."""
+    return (bits - FREE_BITS) / F.greatest(F.octet_length(text), F.lit(1))
+
+
+def length_limits(labelled: DataFrame, models: LanguageModels) -> dict[str, float]:
+    """The most bits per byte that text of each language takes, by labelled documents that ``models`` was not trained on."""
+    sample = sample_by_language(labelled, SAMPLE_DOCS)
+    found = sample.select("model", "text", predict_language(labelled.sparkSession, F.col("text"), models).alias("found"))
+    right = found.where("found.lang = model").groupBy("model")
+    most = right.agg(F.percentile_approx(excess(F.col("text"), F.col("found.bits")), F.lit(LIMIT_QUANTILE), F.lit(10_000)).alias("most"))
+    return {row["model"]: row["most"] for row in most.collect()}
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of them.
 
@@ -108,7 +124,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_known_languages(docs: DataFrame, models: LanguageModels, least_score: float = 0.5) -> DataFrame:
-    """The documents whose text is in a learned language, unchanged."""
+def keep_known_languages(
+    docs: DataFrame, models: LanguageModels, limits: dict[str, float] | None = None, least_score: float = 0.5
+) -> DataFrame:
+    """The documents whose text is in a learned language, unchanged.
+
+    The score only compares the learned languages with each other. Text in any other
+    language is told by its code length, which is over the ``limits`` from ``length_limits``.
+    """
     found = predict_language(docs.sparkSession, F.col("text"), models)
-    return docs.where(found["score"] >= least_score)
+    known = found["score"] >= least_score
+    if limits:
+        most = F.try_element_at(F.create_map(*[F.lit(x) for limit in limits.items() for x in limit]), found["lang"])
+        known &= excess(F.col("text"), found["bits"]) <= F.coalesce(most, F.lit(max(limits.values())))
+    return docs.where(known)

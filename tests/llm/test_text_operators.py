@@ -136,6 +136,17 @@ def test_languages_of_odd_texts_and_held_out_accuracy(spark, sf001):
     assert language_id.keep_known_languages(docs, nothing).count() == 0
 
 
+def test_languages_that_nobody_labelled_go(spark, data_dir):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("length(text) > 100")
+    unlabelled = docs.withColumn("lang", F.expr("nullif(lang, 'es')"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "").select("doc_id")
+    left = {r["lang"]: r["count"] for r in docs.join(kept, "doc_id").groupBy("lang").count().collect()}
+    every = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    assert left.get("es", 0) < 0.01 * every["es"] and all(left[k] > 0.97 * every[k] for k in ("en", "fr", "de"))
+
+
 def test_kneser_ney_sums_to_one_and_tells_junk(spark, sf001):
     texts = spark.createDataFrame([("t", "abracadabra"), ("t", "cabbage and a bad cab")], "model string, text string")
     model = quality.KneserNey(NgramCounts(count_ngrams(texts, 3), 3))
