@@ -11,24 +11,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tagwright.llm.common import materialize, read_table
 
 MIN_DOCS = 30
 SMOOTHING = 5
-SHARE_UNIT = 10**9
 TOP_TERMS = 50
 BLOCK_TERMS = 4096  # a power of two; a task holds the counts of so many terms for all sources of a language
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PARTIAL_SCHEMA = "lang string, source string, part string, item string, value long"
 
 
+@F.arrow_udf(StringType())
+def ascii_lower(text: pa.Array) -> pa.Array:
+    return pc.ascii_lower(text)
+
+
 def terms(text: Column) -> Column:
     """Runs of ASCII letters and characters beyond ASCII, with A to Z in lower case."""
-    words = F.split(F.translate(text, UPPER, UPPER.lower()), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
-    return F.array_remove(words, "")
+    return F.array_remove(F.split(text, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
 
 def shares(counts: np.ndarray, total: np.ndarray | int, kinds: int) -> np.ndarray:
@@ -129,16 +133,14 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """
     columns = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source"))
     docs = docs.select(*columns)
-    words = terms(F.col("text"))
-    once = F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("term"), F.lit(1).alias("doc")))
-    each = F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(0).alias("doc")))
-    found = docs.select("lang", "source", F.explode(F.concat(each, once)).alias("found")).select("lang", "source", "found.*")
+    words = docs.select("lang", "source", terms(ascii_lower("text")).alias("words"))
+    both = F.array(F.struct(F.lit(0).alias("doc"), "words"), F.struct(F.lit(1).alias("doc"), F.array_distinct("words").alias("words")))
+    found = words.select("lang", "source", F.inline(both)).select("lang", "source", "doc", F.explode("words").alias("term"))
     counts = found.groupBy("lang", "source", "term").agg(F.count_if(F.col("doc") == 0).alias("n"), F.sum("doc").alias("docs"))
-    counts = materialize(counts)
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    cells = materialize(counts.join(kept.select("lang", "term"), ["lang", "term"], "left_semi").select("lang", "source", "term", "n"))
+    in_docs = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    cells = materialize(counts.withColumn("docs", in_docs).where(F.col("docs") >= min_docs).select("lang", "source", "term", "n"))
 
-    kinds = kept.groupBy("lang").agg(F.count("*").alias("kinds"))
+    kinds = cells.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("kinds"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0, ["total"])
     langs = groups.groupBy("lang").agg(F.sum("total").alias("lang_total")).join(kinds, "lang", "left").fillna(0, ["kinds"])
