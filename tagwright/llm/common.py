@@ -28,11 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column back to back, and where each row begins (one entry more than rows).
+    """All bytes of a string or binary column back to back, and where each row begins (one entry more than rows).
 
     A null counts as an empty text. Nothing is copied but the offsets.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    large = pa.large_binary() if pa.types.is_binary(texts.type) else pa.large_string()
+    texts = pc.fill_null(texts, pa.scalar("", texts.type)).cast(large)
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if data is None or not len(texts):

@@ -14,21 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwright.llm.common import read_table, utf8_bytes
+from tagwright.llm.common import materialize, read_table, utf8_bytes
 
 PASSAGE = 50
 SEED = 16
 SLICE = 1 << 21  # bytes of text looked at together
 RUN_STARTS = 64  # strings in a run at most
-SHARD_BYTES = 1 << 24  # bytes of text for each shard
+SHARD_BYTES = 1 << 23  # bytes of text for each shard
 FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
 BLOCK_BYTES = 1 << 22  # bytes of runs in one suffix array
 LAST_ID = (1 << 63) - 1
 RUNS = pa.schema([
-    ("seed", pa.uint64()), ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
+    ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
 ])
 CUT_OUT = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 
@@ -45,11 +46,23 @@ def seed_hashes(data: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def cut_runs(ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.Table]:
-    """The runs of some documents' texts, a slice at a time.
+def seeds_of(texts: pa.Array) -> np.ndarray:
+    """The seed of each run; zero where its text is null."""
+    data, offsets = utf8_bytes(texts)
+    seeds = np.zeros(len(texts), np.uint64)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        hashes = np.append(seed_hashes(data), np.uint64(0))
+        between = np.stack([offsets[filled], offsets[filled + 1] - SEED + 1], axis=1)
+        seeds[filled] = np.minimum.reduceat(hashes, between.ravel())[::2]
+    return seeds
 
-    A run that an earlier document of the slice has too needs no search, as all of it
-    is to go; it is passed on without its text.
+
+def cut_runs(ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The runs of some documents' texts, a slice at a time, with the numbers that deal them to shards.
+
+    These are the seeds. A run that an earlier document of the slice has too needs no
+    search, as all of it is to go; it is passed on without its text, to any shard.
     """
     for begin in range(0, len(data) - PASSAGE + 1, SLICE):
         part = data[begin : begin + SLICE + PASSAGE - 1]
@@ -74,8 +87,9 @@ def cut_runs(ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.n
         texts = pa.array([raw[a:b] for a, b in zip(starts.tolist(), (starts + lengths + PASSAGE - 1).tolist())], pa.binary())
         row = np.searchsorted(offsets, begin + starts, "right") - 1
         known = ids[row] > first_ids(texts, ids[row])
-        texts = pa.array(texts.to_numpy(zero_copy_only=False), pa.binary(), mask=known)
-        yield pa.table([least[starts], ids[row], marks[row], begin + starts - offsets[row], lengths, texts], RUNS)
+        texts = pc.if_else(pa.array(known), pa.scalar(None, pa.binary()), texts)
+        runs = pa.table([ids[row], marks[row], begin + starts - offsets[row], lengths, texts], RUNS)
+        yield runs, np.where(known, marks[row].astype(np.uint64), least[starts])
 
 
 def first_ids(texts: pa.Array, ids: np.ndarray) -> np.ndarray:
@@ -86,17 +100,15 @@ def first_ids(texts: pa.Array, ids: np.ndarray) -> np.ndarray:
     return least[same]
 
 
-def packed(runs: pa.Table, shards: int, step: int) -> pa.RecordBatch:
+def packed(runs: pa.Table, dealt_by: np.ndarray, shards: int, step: int) -> pa.RecordBatch:
     """Compressed packages of runs, one for each group of ``step`` shards."""
-    seeds, marks = runs.column("seed").to_numpy(), runs.column("mark").to_numpy().astype(np.uint64)
-    dealt_by = np.where(runs.column("text").is_null().to_numpy(), marks, seeds)  # runs without text may go anywhere
     group = dealt_by % np.uint64(shards) // np.uint64(step)
     order = np.argsort(group, kind="stable")
     groups, firsts = np.unique(group[order], return_index=True)
     runs, packages = runs.take(order), []
     for a, b in zip(firsts, [*firsts[1:], len(runs)]):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, RUNS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, RUNS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
             out.write_table(runs.slice(a, b - a).combine_chunks())
         packages.append(sink.getvalue().to_pybytes())
     return pa.record_batch({"shard": groups.astype(np.int64) * step, "runs": pa.array(packages, pa.binary())})
@@ -155,39 +167,37 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, len
     return shared
 
 
-def earliest_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For each 50-byte string of each run, the smallest owner of any run that holds it."""
-    sizes = np.array([len(t) for t in texts])
+def earliest_owners(texts: pa.Array, owners: np.ndarray) -> np.ndarray:
+    """For each 50-byte string of each run, one after another, the smallest owner of any run that holds it."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     block_of = np.cumsum(sizes) // BLOCK_BYTES
-    strings, least, blocks = np.zeros(0, f"S{PASSAGE + 1}"), np.zeros(0, np.int64), []
+    blocks, strings, least = [], np.zeros(0, f"S{PASSAGE + 1}"), np.zeros(0, np.int64)
     for block in np.unique(block_of):
-        inside = np.flatnonzero(block_of == block)
-        text = np.frombuffer(b"".join(texts[i] for i in inside), np.uint8)
+        inside = block_of == block
         starts, lengths = np.cumsum(sizes[inside]) - sizes[inside], sizes[inside] - PASSAGE + 1
         begins = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        owner = np.zeros(len(text), np.int64)
-        is_start = np.zeros(len(text), bool)
-        owner[begins], is_start[begins] = np.repeat(owners[inside], lengths), True
+        text = np.frombuffer(b"".join(texts.filter(pa.array(inside)).to_pylist()), np.uint8)
+        owner = np.full(len(text), -1)
+        owner[begins] = np.arange(len(begins))
         order = suffix_order(text)
-        order = order[is_start[order]]
+        order = order[owner[order] >= 0]
         firsts = np.flatnonzero(common_prefixes(text, order, starts, lengths, PASSAGE) < PASSAGE)
-        own = np.minimum.reduceat(owner[order], firsts)
+        number = np.zeros(len(begins), np.int64)
+        number[owner[order]] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+        own = np.minimum.reduceat(np.repeat(owners[inside], lengths)[owner[order]], firsts)
+        if block_of[0] == block_of[-1]:
+            return own[number]
         # A last byte that is never zero, as numpy ignores zeros at the end.
-        window = np.ones((len(firsts), PASSAGE + 1), np.uint8)
-        window[:, :PASSAGE] = text[order[firsts][:, None] + np.arange(PASSAGE)]
-        found = window.view(f"S{PASSAGE + 1}").ravel()
+        found = np.ones((len(firsts), PASSAGE + 1), np.uint8)
+        found[:, :PASSAGE] = text[order[firsts][:, None] + np.arange(PASSAGE)]
+        found = found.view(strings.dtype).ravel()
         at = np.searchsorted(strings, found)
-        old = np.zeros(len(found), bool)
-        old[at < len(strings)] = strings[at[at < len(strings)]] == found[at < len(strings)]
+        old = at < len(strings)
+        old[old] = strings[at[old]] == found[old]
         least[at[old]] = np.minimum(least[at[old]], own[old])
         strings, least = np.insert(strings, at[~old], found[~old]), np.insert(least, at[~old], own[~old])
-        number = np.zeros(len(text), np.int64)
-        number[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
-        blocks.append((found, number[begins], lengths))
-    owned = []
-    for found, number, lengths in blocks:
-        owned += np.split(least[np.searchsorted(strings, found)][number], np.cumsum(lengths)[:-1])
-    return owned
+        blocks.append((found, number))
+    return np.concatenate([least[np.searchsorted(strings, found)][number] for found, number in blocks])
 
 
 def repeats_in_shard(packages: pa.Table) -> pa.Table:
@@ -202,7 +212,7 @@ def repeats_in_shard(packages: pa.Table) -> pa.Table:
 
     whole(runs.column("text").is_null().to_numpy())
     runs = runs.filter(runs.column("text").is_valid())
-    seeds, ids = runs.column("seed").to_numpy(), runs.column("doc_id").to_numpy()
+    seeds, ids = seeds_of(runs.column("text").combine_chunks()), runs.column("doc_id").to_numpy()
     by_seed = np.argsort(seeds, kind="stable")
     firsts = np.flatnonzero(np.diff(seeds[by_seed], prepend=~seeds[by_seed[:1]]))
     counts = np.diff(firsts, append=len(seeds))
@@ -214,19 +224,24 @@ def repeats_in_shard(packages: pa.Table) -> pa.Table:
         later = ids > first_ids(texts, ids)
         whole(later)
         runs, texts, ids = runs.filter(pa.array(~later)), texts.filter(pa.array(~later)), ids[~later]
-        different = texts.dictionary_encode()
-        same = different.indices.to_numpy()
-        owners = np.zeros(len(different.dictionary), np.int64)
+        texts = texts.dictionary_encode()
+        same, different = texts.indices.to_numpy(), texts.dictionary
+        owners = np.zeros(len(different), np.int64)
         owners[same] = ids
-        marks, start = runs.column("mark").to_numpy(), runs.column("start").to_numpy()
-        earlier = [np.flatnonzero(least < own) for least, own in zip(earliest_owners(different.dictionary.to_pylist(), owners), owners)]
-        hit = np.array([len(e) > 0 for e in earlier])
-        for i in np.flatnonzero(hit[same]):
-            gone = earlier[same[i]]
-            breaks = np.flatnonzero(np.diff(gone) > 1)
-            begin, last = gone[np.concatenate([[0], breaks + 1])], gone[np.append(breaks, len(gone) - 1)]
-            times = np.full(len(begin), 1)
-            spans.append((ids[i] * times, marks[i] * times, start[i] + begin, start[i] + last + PASSAGE))
+        lengths = pc.binary_length(different).to_numpy().astype(np.int64) - PASSAGE + 1
+        text_of, ends = np.repeat(np.arange(len(different)), lengths), np.cumsum(lengths)
+        gone = np.flatnonzero(earliest_owners(different, owners) < owners[text_of])
+        # Neighbouring strings of one text make a span; each row with that text gets all its spans.
+        new = np.flatnonzero((np.diff(gone, prepend=-2) > 1) | (np.diff(text_of[gone], prepend=-1) > 0))
+        last = gone[np.append(new[1:], len(gone)) - 1] if len(new) else gone
+        first, of = gone[new], text_of[gone[new]]
+        offset = (ends - lengths)[of]
+        count = np.bincount(of, minlength=len(different))
+        rows = np.repeat(np.arange(len(same)), count[same])
+        nth = np.arange(len(rows)) - np.repeat(np.cumsum(count[same]) - count[same], count[same])
+        span = (np.cumsum(count) - count)[same[rows]] + nth
+        marks, start = runs.column("mark").to_numpy()[rows], runs.column("start").to_numpy()[rows]
+        spans.append((ids[rows], marks, start + (first - offset)[span], start + (last - offset)[span] + PASSAGE))
     return pa.table([np.concatenate(c) for c in zip(*spans)], ["doc_id", "mark", "start", "end"])
 
 
@@ -257,8 +272,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
-            for runs in cut_runs(ids, marks, *utf8_bytes(batch.column("text"))):
-                yield packed(runs, shards, step)
+            for runs, dealt_by in cut_runs(ids, marks, *utf8_bytes(batch.column("text"))):
+                yield packed(runs, dealt_by, shards, step)
 
     packages = texts.select("doc_id", "mark", "text").mapInArrow(cut, "shard long, runs binary")
     while step > 1:
@@ -267,7 +282,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), 256):
-                    yield packed(unpacked(batch.column("runs").slice(start, 256)), shards, step)
+                    runs = unpacked(batch.column("runs").slice(start, 256))
+                    texts, marks = runs.column("text").combine_chunks(), runs.column("mark").to_numpy().astype(np.uint64)
+                    dealt_by = np.where(texts.is_null().to_numpy(zero_copy_only=False), marks, seeds_of(texts))
+                    yield packed(runs, dealt_by, shards, step)
 
         packages = packages.repartition("shard").sortWithinPartitions("shard").mapInArrow(deal, "shard long, runs binary")
     return packages.groupBy("shard").applyInArrow(repeats_in_shard, "doc_id long, mark long, start long, end long")
@@ -292,7 +310,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id")
     rows = docs.select(given, doc_id, F.xxhash64("text").alias("mark"))
     text = F.coalesce("given.text", F.lit(""))
-    spans = repeated_spans(rows.select("doc_id", "mark", text.alias("text")))
+    spans = materialize(repeated_spans(rows.select("doc_id", "mark", text.alias("text"))))
     spans = spans.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = rows.join(spans, ["doc_id", "mark"], "left").select("given", cut_out(text, F.col("spans")).alias("cut"))
     others = [F.col(f"given.`{c}`") for c in docs.columns if c not in ("removed", "kept")]

@@ -81,7 +81,7 @@ def test_small_slices_runs_and_merged_blocks(monkeypatch):
     docs = made_up_texts(300)
     ids = np.array([i for i, _ in docs])
     data, offsets = rp.utf8_bytes(pa.array([t for _, t in docs]))
-    packages = [rp.packed(runs, 1, 1) for runs in rp.cut_runs(ids, 10 * ids, data, offsets)]
+    packages = [rp.packed(*runs, 1, 1) for runs in rp.cut_runs(ids, 10 * ids, data, offsets)]
     spans = rp.repeats_in_shard(pa.Table.from_batches(packages)).to_pylist()
     expected = plain(docs)
     assert all(s["mark"] == 10 * s["doc_id"] for s in spans)
