@@ -4,8 +4,9 @@ A passage counts from 50 bytes on. Each 50-byte string belongs to the seed in it
 hash is smallest, so equal strings have equal seeds wherever they stand. Texts are cut
 into runs of neighbouring strings with one seed, and the runs are dealt by seed to
 shards of bounded size. A shard drops seeds that only one document has and sorts the
-strings of the others with a suffix array; common prefixes of neighbours then tell
-which strings are equal. Large shards are sorted in blocks that are merged by binary search.
+strings of the others with suffix arrays; common prefixes of neighbours then tell which
+strings are equal. If one seed has more runs than an array holds, they are sorted in
+blocks that are merged by binary search.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from tagwright.llm.common import materialize, read_table, utf8_bytes
 
 PASSAGE = 50
 SEED = 16
-SLICE = 1 << 21  # bytes of text looked at together
+SLICE = 1 << 22  # bytes of text looked at together
 RUN_STARTS = 64  # strings in a run at most
-SHARD_BYTES = 1 << 23  # bytes of text for each shard
+SHARD_BYTES = 1 << 24  # bytes of text for each shard
 FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
-BLOCK_BYTES = 1 << 22  # bytes of runs in one suffix array
+BLOCK_BYTES = 1 << 20  # bytes of runs in one suffix array
 LAST_ID = (1 << 63) - 1
 RUNS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
@@ -170,7 +171,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, len
 def earliest_owners(texts: pa.Array, owners: np.ndarray) -> np.ndarray:
     """For each 50-byte string of each run, one after another, the smallest owner of any run that holds it."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    block_of = np.cumsum(sizes) // BLOCK_BYTES
+    block_of = np.cumsum(sizes) // (2 * BLOCK_BYTES)
     blocks, strings, least = [], np.zeros(0, f"S{PASSAGE + 1}"), np.zeros(0, np.int64)
     for block in np.unique(block_of):
         inside = block_of == block
@@ -212,13 +213,14 @@ def repeats_in_shard(packages: pa.Table) -> pa.Table:
 
     whole(runs.column("text").is_null().to_numpy())
     runs = runs.filter(runs.column("text").is_valid())
-    seeds, ids = seeds_of(runs.column("text").combine_chunks()), runs.column("doc_id").to_numpy()
+    seeds = np.concatenate([np.zeros(0, np.uint64), *(seeds_of(package) for package in runs.column("text").chunks)])
+    ids = runs.column("doc_id").to_numpy()
     by_seed = np.argsort(seeds, kind="stable")
     firsts = np.flatnonzero(np.diff(seeds[by_seed], prepend=~seeds[by_seed[:1]]))
     counts = np.diff(firsts, append=len(seeds))
     if len(firsts):
         several = np.minimum.reduceat(ids[by_seed], firsts) < np.maximum.reduceat(ids[by_seed], firsts)
-        runs = runs.take(np.sort(by_seed[np.repeat(several, counts)]))
+        runs = runs.take(by_seed[np.repeat(several, counts)])
     if len(runs):
         texts, ids = runs.column("text").combine_chunks(), runs.column("doc_id").to_numpy()
         later = ids > first_ids(texts, ids)
@@ -230,7 +232,13 @@ def repeats_in_shard(packages: pa.Table) -> pa.Table:
         owners[same] = ids
         lengths = pc.binary_length(different).to_numpy().astype(np.int64) - PASSAGE + 1
         text_of, ends = np.repeat(np.arange(len(different)), lengths), np.cumsum(lengths)
-        gone = np.flatnonzero(earliest_owners(different, owners) < owners[text_of])
+        # Texts stand in the order of their seeds. Equal strings have one seed, so parts between seeds need no merging.
+        seeds = seeds_of(different)
+        last_of_seed = np.flatnonzero(np.append(seeds[1:] != seeds[:-1], True))
+        part = np.cumsum(lengths + PASSAGE - 1)[last_of_seed] // BLOCK_BYTES
+        cuts = [0, *(last_of_seed[np.flatnonzero(np.diff(part))] + 1), len(different)]
+        earliest = [earliest_owners(different.slice(a, b - a), owners[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+        gone = np.flatnonzero(np.concatenate(earliest) < owners[text_of])
         # Neighbouring strings of one text make a span; each row with that text gets all its spans.
         new = np.flatnonzero((np.diff(gone, prepend=-2) > 1) | (np.diff(text_of[gone], prepend=-1) > 0))
         last = gone[np.append(new[1:], len(gone)) - 1] if len(new) else gone
