@@ -27,7 +27,7 @@ SLICE = 1 << 22  # bytes of text looked at together
 RUN_STARTS = 64  # strings in a run at most
 SHARD_BYTES = 1 << 24  # bytes of text for each shard
 FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
-BLOCK_BYTES = 1 << 20  # bytes of runs in one suffix array
+BLOCK_BYTES = 1 << 19  # bytes of runs in one suffix array
 LAST_ID = (1 << 63) - 1
 RUNS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
@@ -115,8 +115,9 @@ def packed(runs: pa.Table, dealt_by: np.ndarray, shards: int, step: int) -> pa.R
     return pa.record_batch({"shard": groups.astype(np.int64) * step, "runs": pa.array(packages, pa.binary())})
 
 
-def unpacked(packages: pa.ChunkedArray | pa.Array) -> pa.Table:
-    return pa.concat_tables([RUNS.empty_table(), *(pa.ipc.open_stream(p.as_buffer()).read_all() for p in packages)])
+def unpacked(packages: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
+    for package in packages.column("runs"):
+        yield pa.ipc.open_stream(package.as_buffer()).read_all()
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -203,8 +204,15 @@ def earliest_owners(texts: pa.Array, owners: np.ndarray) -> np.ndarray:
 
 def repeats_in_shard(packages: pa.Table) -> pa.Table:
     """The spans of each document that an earlier one has, as far as their runs are in this shard."""
-    runs = unpacked(packages.column("runs"))
-    spans = []
+    # Packages are opened one at a time, first for the seeds, then for the runs whose seed several documents have.
+    opened = [(seeds_of(runs.column("text").combine_chunks()), runs.column("doc_id").to_numpy().copy()) for runs in unpacked(packages)]
+    seeds, ids = (np.concatenate(c) for c in zip(*opened))
+    by_seed = np.argsort(seeds, kind="stable")
+    firsts = np.flatnonzero(np.append(True, np.diff(seeds[by_seed]) > 0))
+    several = np.minimum.reduceat(ids[by_seed], firsts) < np.maximum.reduceat(ids[by_seed], firsts)
+    shared = seeds[by_seed[firsts[several]]]
+    kept = [runs.filter(pa.array(np.isin(of, shared) | (of == 0))) for runs, (of, _) in zip(unpacked(packages), opened)]
+    runs, spans = pa.concat_tables(kept), []
 
     def whole(which: np.ndarray) -> None:
         gone = runs.filter(pa.array(which))
@@ -213,14 +221,7 @@ def repeats_in_shard(packages: pa.Table) -> pa.Table:
 
     whole(runs.column("text").is_null().to_numpy())
     runs = runs.filter(runs.column("text").is_valid())
-    seeds = np.concatenate([np.zeros(0, np.uint64), *(seeds_of(package) for package in runs.column("text").chunks)])
-    ids = runs.column("doc_id").to_numpy()
-    by_seed = np.argsort(seeds, kind="stable")
-    firsts = np.flatnonzero(np.diff(seeds[by_seed], prepend=~seeds[by_seed[:1]]))
-    counts = np.diff(firsts, append=len(seeds))
-    if len(firsts):
-        several = np.minimum.reduceat(ids[by_seed], firsts) < np.maximum.reduceat(ids[by_seed], firsts)
-        runs = runs.take(by_seed[np.repeat(several, counts)])
+    runs = runs.take(np.argsort(seeds_of(runs.column("text").combine_chunks()), kind="stable"))
     if len(runs):
         texts, ids = runs.column("text").combine_chunks(), runs.column("doc_id").to_numpy()
         later = ids > first_ids(texts, ids)
@@ -290,7 +291,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), 256):
-                    runs = unpacked(batch.column("runs").slice(start, 256))
+                    runs = pa.concat_tables(unpacked(batch.slice(start, 256)))
                     texts, marks = runs.column("text").combine_chunks(), runs.column("mark").to_numpy().astype(np.uint64)
                     dealt_by = np.where(texts.is_null().to_numpy(zero_copy_only=False), marks, seeds_of(texts))
                     yield packed(runs, dealt_by, shards, step)
