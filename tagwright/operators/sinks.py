@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwright.functions.exprs import bit_of, entity_from_row_key, row_key
@@ -26,13 +26,14 @@ BITMAP_KEY = ("key", "word_idx")
 WORD_BITS = 32
 
 
-def to_cells(df: DataFrame, qualifier: str, value: str, family: str = FAMILY) -> DataFrame:
-    """Cells of a long-form set: row key from ``entity_id``, one cell per row."""
+def to_cells(df: DataFrame, qualifier: str, value: str, *more: str, family: str = FAMILY) -> DataFrame:
+    """Cells of a long-form set: row key from ``entity_id``, one cell per row, and ``more`` columns as they are."""
     return df.select(
         row_key(F.col("entity_id")).alias("row_key"),
         F.lit(family).alias("family"),
         F.col(qualifier).alias("qualifier"),
         F.col(value).alias("value"),
+        *more,
     )
 
 
@@ -252,13 +253,44 @@ class SnapshotStore:
         return self.spark.read.schema(self.schema).parquet(path)
 
 
+class ChangeLog:
+    """What was written to one or several stores, in order.
+
+    An entry is a single file and may change several stores. It appears as a whole or
+    not at all, so readers find all of these stores as before or all as after it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def read(self) -> list[Row]:
+        """All changes in order; none if there is no log yet. Any other failure to read it is an error."""
+        try:
+            changes = self.spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(f"{self.folder}/*")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return sorted(changes.collect(), key=lambda e: e["change"])
+
+    def enter(self, entry: str, changes: Sequence[Row]) -> None:
+        self.spark.createDataFrame(changes, LOG_SCHEMA).coalesce(1).write.json(f"{self.folder}/{entry}")
+
+
+def change(store: str, name: str, cleared: str | None = None, replaces: Sequence[str] = ()) -> Row:
+    """A change of one store, as the log keeps it."""
+    return Row(change=name, cleared=cleared, replaces=list(replaces), store=store)
+
+
 class ChangeStore:
     """A table kept as change sets: a write adds only its own rows, and a read combines the sets by key.
 
     A change set is stored in a folder of its own and then entered in the log, so
     a write that dies midway leaves the table as it was, and writers at the same
     time keep each other's rows. Where several sets hold a key, the latest counts;
-    of two writers at the same time either may be the later one.
+    of two writers at the same time either may be the later one. Stores that are given
+    one log can be changed together with :func:`publish`.
 
     When a write finds more than ``max_changes`` sets, it also stores the combined
     table as one set in their place. The replaced folders stay, since readers may
@@ -267,11 +299,13 @@ class ChangeStore:
 
     max_changes = 16
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], log: ChangeLog | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.name = self.root.rsplit("/", 1)[-1]
         self.schema = schema
         self.keys = list(keys)
+        self.log = log or ChangeLog(spark, f"{self.root}/_manifest")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """One row per key from the rows of several change sets, told apart by ``change``."""
@@ -279,35 +313,19 @@ class ChangeStore:
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "change").alias("latest"))
         return latest.select(*self.keys, "latest.*")
 
-    def _log(self) -> list[Row]:
-        """All log entries in order; none if there is no log yet. Any other failure to read it is an error."""
-        try:
-            entries = self.spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(f"{self.root}/_manifest/*")
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        return sorted(entries.collect(), key=lambda e: e["change"])
-
-    @staticmethod
-    def _live(log: list[Row]) -> list[Row]:
-        replaced = {change for e in log for change in e["replaces"]}
-        return [e for e in log if e["change"] not in replaced]
-
-    def _enter(self, change: str, cleared: str | None = None, replaces: Sequence[str] = ()) -> None:
-        entry = self.spark.createDataFrame([(change, cleared, list(replaces))], LOG_SCHEMA)
-        entry.coalesce(1).write.json(f"{self.root}/_manifest/{change}")
+    def live(self, log: Sequence[Row]) -> list[Row]:
+        """This store's changes that still count. A change without a store's name is from a log of this store alone."""
+        own = [e for e in log if e["store"] in (None, self.name)]
+        replaced = {name for e in own for name in e["replaces"]}
+        return [e for e in own if e["change"] not in replaced]
 
-    def _next_change(self) -> str:
-        log = self._log()
-        number = int(log[-1]["change"].split("-")[0]) + 1 if log else 0
-        return f"{number:012d}-{uuid.uuid4().hex[:8]}"
+    def folder(self, name: str) -> str:
+        return f"{self.root}/changes/change={name}"
 
-    def _folder(self, change: str) -> str:
-        return f"{self.root}/changes/change={change}"
-
-    def _combined(self, live: list[Row]) -> DataFrame:
-        sets = [self._folder(e["change"]) for e in live if e["cleared"] is None]
+    def at(self, log: Sequence[Row]) -> DataFrame:
+        """The table as the given log entries leave it."""
+        live = self.live(log)
+        sets = [self.folder(e["change"]) for e in live if e["cleared"] is None]
         if not sets:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, change string").option("basePath", f"{self.root}/changes")
@@ -320,50 +338,75 @@ class ChangeStore:
         return (self.combine(rows) if len(sets) > 1 else rows).select(*columns)
 
     def read(self) -> DataFrame:
-        return self._combined(self._live(self._log()))
+        return self.at(self.log.read())
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._log()
+        return not self.live(self.log.read())
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, which take the place of older ones with their keys; returns the table."""
-        change = self._next_change()
-        rows.write.parquet(self._folder(change))
-        self._enter(change)
-        live = self._live(self._log())
-        if len(live) > self.max_changes:
-            # This name sorts right behind the last set that it covers, so sets written meanwhile stay later.
-            whole = f"{live[-1]['change']}-{uuid.uuid4().hex[:8]}"
-            self._combined(live).write.parquet(self._folder(whole))
-            self._enter(whole, replaces=[e["change"] for e in live])
-            return self.read()
-        return self._combined(live)
+        return self.at(publish({self: rows}))
 
     def replaced_folders(self) -> list[str]:
         """Folders that no new reader uses any more."""
-        log = self._log()
-        live = {e["change"] for e in self._live(log)}
-        return [self._folder(e["change"]) for e in log if e["change"] not in live and e["cleared"] is None]
+        log = self.log.read()
+        live = {e["change"] for e in self.live(log)}
+        own = [e for e in log if e["store"] in (None, self.name)]
+        return [self.folder(e["change"]) for e in own if e["change"] not in live and e["cleared"] is None]
 
 
-LOG_SCHEMA = "change string, cleared string, replaces array<string>"
+def publish(rows: dict[ChangeStore, DataFrame], clear: dict[ChangeStore, str] | None = None) -> list[Row]:
+    """Change several stores of one log together; returns the log as it is then.
+
+    ``clear`` names key prefixes whose older rows go at the same moment. The change sets
+    are stored first, one after another, and a single log entry then makes them count.
+    A run stopped at any point before that has changed nothing that readers can find.
+    """
+    stores = [*rows, *(s for s in clear or {} if s not in rows)]
+    shared = stores[0].log
+    if any(s.log is not shared for s in stores):
+        raise ValueError("stores without a common log can't be changed together")
+    log = shared.read()
+    number = int(log[-1]["change"].split("-")[0]) + 1 if log else 0
+    entry = f"{number:012d}-{uuid.uuid4().hex[:8]}"
+    changes = [change(store.name, entry, cleared=prefix) for store, prefix in (clear or {}).items()]
+    for store, new in rows.items():
+        name = f"{entry}-rows"  # sorts behind the clearing, which spares it
+        new.write.parquet(store.folder(name))
+        changes.append(change(store.name, name))
+    shared.enter(entry, changes)
+    log = sorted([*log, *changes], key=lambda e: e["change"])
+    for store in rows:
+        live = store.live(log)
+        if len(live) > store.max_changes:
+            # This name sorts right behind the last set that it covers, so sets written meanwhile stay later.
+            whole = f"{live[-1]['change']}-{uuid.uuid4().hex[:8]}"
+            store.at(log).write.parquet(store.folder(whole))
+            combined = change(store.name, whole, replaces=[e["change"] for e in live])
+            shared.enter(whole, [combined])
+            log.append(combined)
+    return sorted(log, key=lambda e: e["change"])
+
+
+LOG_SCHEMA = "change string, cleared string, replaces array<string>, store string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string"
 BITMAP_SCHEMA = "key string, word_idx bigint, word bigint"
+RUN_COUNT_SCHEMA = "run_segment string, as_of date, tag_value string, n bigint"
 
 
 class CellStore(ChangeStore):
     """Wide-column cells with upsert semantics."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, CELL_SCHEMA, CELL_KEY)
+    def __init__(self, spark: SparkSession, root: str, log: ChangeLog | None = None):
+        super().__init__(spark, root, CELL_SCHEMA, CELL_KEY, log)
 
 
 class BitmapStore(ChangeStore):
     """Tag bitmaps whose bits are only ever set, until a prefix is cleared."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, BITMAP_SCHEMA, BITMAP_KEY)
+    def __init__(self, spark: SparkSession, root: str, log: ChangeLog | None = None):
+        super().__init__(spark, root, BITMAP_SCHEMA, BITMAP_KEY, log)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return merge_bitmaps(rows)
@@ -373,8 +416,25 @@ class BitmapStore(ChangeStore):
 
     def clear(self, prefix: str) -> DataFrame:
         """Drop all keys that start with ``prefix``: a log entry that hides what was written before it."""
-        self._enter(self._next_change(), cleared=prefix)
-        return self.read()
+        return self.at(publish({}, clear={self: prefix}))
+
+
+class RunCountStore(ChangeStore):
+    """Tag counts of every run, that is segment and work date. A run done again replaces all counts of its earlier one.
+
+    A row without tag value says that the run took place, so that a run without tags
+    replaces counts too. Reading leaves these rows out.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, log: ChangeLog | None = None):
+        super().__init__(spark, root, RUN_COUNT_SCHEMA, ("run_segment", "as_of", "tag_value"), log)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        latest = F.max("change").over(Window.partitionBy("run_segment", "as_of"))
+        return rows.withColumn("latest", latest).where("change = latest")
+
+    def at(self, log: Sequence[Row]) -> DataFrame:
+        return super().at(log).where("tag_value is not null")
 
 
 # ---------------------------------------------------------------------------
@@ -414,6 +474,33 @@ def parquet_writer_factory(root: str) -> Callable[[int], ParquetBatchWriter]:
     return open_writer
 
 
+# Opens the writers of an export: gets the name of a table and a label of the run, which begins with its work date.
+ExportTarget = Callable[[str, str], Callable[[int], object]]
+
+
+class ExportFolder:
+    """A file-backed external store. Every run adds its own files; a run exported again replaces them."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def __call__(self, name: str, label: str) -> Callable[[int], ParquetBatchWriter]:
+        return parquet_writer_factory(f"{self.root}/{name}/run={label}")
+
+    def _rows(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/{name}").withColumn("run", F.col("run").cast("string"))
+
+    def cells(self, spark: SparkSession, name: str) -> DataFrame:
+        """Every cell as the latest run that wrote it left it; within a run the later segment counts."""
+        latest = F.max_by("value", F.struct("run", "seg_order")).alias("value")
+        return self._rows(spark, name).groupBy(*CELL_KEY).agg(latest)
+
+    def bitmaps(self, spark: SparkSession) -> DataFrame:
+        """The tag index of the latest work date; each date begins an index of its own."""
+        rows = self._rows(spark, "bitmaps").withColumn("day", F.substring("run", 1, 10))
+        return merge_bitmaps(rows.where(F.col("day") == rows.agg(F.max("day")).scalar()).select(*BITMAP_KEY, "word"))
+
+
 def export_batched(
     cells: DataFrame,
     open_writer: Callable[[int], object],

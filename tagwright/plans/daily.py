@@ -12,13 +12,12 @@ three segments or backfilling a month still scans the facts once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tagwright.operators import metrics as M
@@ -39,7 +38,6 @@ from tagwright.sources.tables import (
 FACTS_TABLE = "indx_facts"
 COMMON_TABLE = "cust_common"
 DEFAULT_PREFIX = "tt_test:"
-TAG_COUNT_SCHEMA = "run_segment string, as_of date, tag_value string, n bigint"
 RUN_KEYS = ("run_segment", "as_of")
 
 
@@ -178,36 +176,85 @@ def single(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Stores:
-    """Where a job publishes: metric cells, tag cells and tag bitmaps."""
+    """Where a job publishes: metric cells, tag cells, tag bitmaps and the tag counts of every run.
+
+    They share a log, and every job changes all of them with one entry. A run that is
+    stopped leaves all of them as they were.
+    """
 
     metric_cells: S.CellStore
     tag_cells: S.CellStore
     bitmaps: S.BitmapStore
-    tag_counts: S.SnapshotStore
+    tag_counts: S.RunCountStore
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Stores":
         root = root.rstrip("/")
+        log = S.ChangeLog(spark, f"{root}/_log")
         return cls(
-            S.CellStore(spark, f"{root}/metric_cells"),
-            S.CellStore(spark, f"{root}/tag_cells"),
-            S.BitmapStore(spark, f"{root}/bitmaps"),
-            S.SnapshotStore(spark, f"{root}/tag_counts", TAG_COUNT_SCHEMA),
+            S.CellStore(spark, f"{root}/metric_cells", log),
+            S.CellStore(spark, f"{root}/tag_cells", log),
+            S.BitmapStore(spark, f"{root}/bitmaps", log),
+            S.RunCountStore(spark, f"{root}/tag_counts", log),
         )
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Stores":
         return cls.at(spark, S.new_folder(spark, label))
 
+    def read(self) -> "StoredTables":
+        """All tables as of one moment, whatever is published while they are in use."""
+        return self.tables(self.metric_cells.log.read())
+
+    def tables(self, log: Sequence[Row]) -> "StoredTables":
+        return StoredTables(*(s.at(log) for s in (self.metric_cells, self.tag_cells, self.bitmaps, self.tag_counts)))
+
+    def publish(
+        self, metric_cells: DataFrame, tag_cells: DataFrame, bitmaps: DataFrame, counts: DataFrame, clear: str | None = None
+    ) -> "StoredTables":
+        """Publish a job's results together; ``clear`` empties the tag index under a prefix at the same moment."""
+        rows = {self.metric_cells: metric_cells, self.tag_cells: tag_cells, self.bitmaps: bitmaps, self.tag_counts: counts}
+        return self.tables(S.publish(rows, clear=None if clear is None else {self.bitmaps: clear}))
+
     def all_cells(self) -> DataFrame:
-        return self.metric_cells.read().unionByName(self.tag_cells.read())
+        return self.read().all_cells()
+
+
+@dataclass
+class StoredTables:
+    """What readers of the stores find at one moment."""
+
+    metric_cells: DataFrame
+    tag_cells: DataFrame
+    bitmaps: DataFrame
+    tag_counts: DataFrame
+
+    def all_cells(self) -> DataFrame:
+        return self.metric_cells.unionByName(self.tag_cells)
+
+    def members_and_holders(self, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+        """For each tag value in the index or in a tag cell: customers with their bit set, and customers with such a cell."""
+        index = self.bitmaps.where(F.startswith(F.col("key"), F.lit(prefix)))
+        value = F.substring("key", len(prefix) + 1, 2**31 - 1)
+        members = S.bitmap_cardinality(index).select(value.alias("tag_value"), "members", F.lit(0).cast("bigint").alias("holders"))
+        holders = self.tag_cells.groupBy(F.col("value").alias("tag_value")).agg(F.count(F.lit(1)).alias("holders"))
+        both = members.unionByName(holders.withColumn("members", F.lit(0).cast("bigint")))
+        return both.groupBy("tag_value").agg(F.sum("members").alias("members"), F.sum("holders").alias("holders"))
 
 
 @dataclass
 class DailyResult:
+    """A run's merged set, tag set and tag counts. The sets are kept in memory and on disk until released."""
+
     merged: DataFrame
     tags: DataFrame
     counts: DataFrame
+    kept: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Free what is kept of the sets; they are worked out again if used later."""
+        for df in self.kept:
+            df.unpersist()
 
 
 def refresh_segment_profiles(
@@ -223,29 +270,33 @@ def refresh_segment_profiles(
 
     Computes metrics, attributes, the merged set and the tag set; unless
     ``dry_run``, upserts the merged set and the tag set as cells, sets the
-    tag bitmaps and publishes the run's tag counts. The merged and tag sets
-    are persisted because several sinks read them.
+    tag bitmaps and stores the run's tag counts, all at once. The merged and tag sets
+    are kept, as several sinks read them, until the result is released.
     """
-    keyed = merged_set(run, category, segment, as_of)
-    if not dry_run and stores is not None:
-        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    merged = single(keyed)
-    keyed_tags = tag_set(run, keyed)
-    if not dry_run and stores is not None:
-        keyed_tags = keyed_tags.persist(StorageLevel.MEMORY_AND_DISK)
-    tags = single(keyed_tags)
-    if not dry_run and stores is not None:
-        stores.metric_cells.upsert(S.to_cells(merged, "name", "value"))
-        stores.tag_cells.upsert(S.to_cells(tags, "tag_name", "tag_value"))
-        stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
-        counts = stores.tag_counts.commit(counts_per_run(keyed_tags))
-        return DailyResult(merged, tags, counts.drop(*RUN_KEYS))
-    return DailyResult(merged, tags, tag_counts(tags))
-
-
-def counts_per_run(tags: DataFrame) -> DataFrame:
-    """Customers per tag value of every segment and work date."""
-    return tags.groupBy(*RUN_KEYS, "tag_value").agg(F.count(F.lit(1)).alias("n"))
+    merged = merged_set(run, category, segment, as_of)
+    if dry_run or stores is None:
+        tags = single(tag_set(run, merged))
+        return DailyResult(single(merged), tags, tag_counts(tags))
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    tags = tag_set(run, merged).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stores.publish(
+        S.to_cells(merged, "name", "value"),
+        S.to_cells(tags, "tag_name", "tag_value"),
+        S.build_tag_bitmaps(tags, prefix),
+        counts_per_run(tags, [segment], [M.as_date(as_of)]),
+    )
+    own = (F.col("run_segment") == segment) & (F.col("as_of") == F.lit(M.as_date(as_of)))
+    return DailyResult(single(merged), single(tags), single(stored.tag_counts.where(own)), (merged, tags))
+
+
+def counts_per_run(tags: DataFrame, segments: Sequence[str], days: Sequence[dt.date]) -> DataFrame:
+    """Customers per tag value of every segment and work date, and for each of these runs a row that it took place."""
+    counts = tags.groupBy(*RUN_KEYS, "tag_value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.unionByName(_runs(tags.sparkSession, segments, days))
+
+
+def _runs(spark: SparkSession, segments: Sequence[str], days: Sequence[dt.date]) -> DataFrame:
+    return spark.createDataFrame([(s, day, None, 0) for s in segments for day in days], S.RUN_COUNT_SCHEMA)
 
 
 def cells_later_wins(df: DataFrame, qualifier: str, value: str, order: str) -> DataFrame:
@@ -280,16 +331,16 @@ def refresh_all_segments(
     order = F.array_position(F.array(*[F.lit(s) for s in segments]), F.col("run_segment"))
     merged = merged_set(run, category, segments, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     tags = tag_set(run, merged).persist(StorageLevel.MEMORY_AND_DISK)
-    stores.bitmaps.clear(prefix)
-    stores.metric_cells.upsert(cells_later_wins(merged.withColumn("seg_order", order), "name", "value", "seg_order"))
-    written = stores.tag_cells.upsert(
-        cells_later_wins(tags.withColumn("seg_order", order), "tag_name", "tag_value", "seg_order")
+    stored = stores.publish(
+        cells_later_wins(merged.withColumn("seg_order", order), "name", "value", "seg_order"),
+        cells_later_wins(tags.withColumn("seg_order", order), "tag_name", "tag_value", "seg_order"),
+        S.build_tag_bitmaps(tags, prefix),
+        counts_per_run(tags, segments, [M.as_date(as_of)]),
+        clear=prefix,
     )
-    stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
-    stores.tag_counts.commit(counts_per_run(tags))
     merged.unpersist()
     tags.unpersist()
-    return written
+    return stored.tag_cells
 
 
 def refresh_segments_concurrently(
@@ -301,18 +352,30 @@ def refresh_segments_concurrently(
     value may stand. Returns the tag index.
     """
     stores.bitmaps.clear(prefix)
-
-    def refresh(segment: str) -> DataFrame:
-        counts = S.SnapshotStore(run.spark, f"{stores.tag_counts.root}-{segment}", TAG_COUNT_SCHEMA)
-        refresh_segment_profiles(run, as_of, category, segment, replace(stores, tag_counts=counts), prefix)
-        return counts.read()
-
     with ThreadPoolExecutor(len(segments)) as pool:
-        counts = list(pool.map(refresh, segments))
-    stores.tag_counts.commit(reduce(DataFrame.unionByName, counts))
+        results = pool.map(lambda s: refresh_segment_profiles(run, as_of, category, s, stores, prefix), segments)
+        for result in results:
+            result.release()
     return stores.bitmaps.read()
 
 
+def export_runs(merged: DataFrame, tags: DataFrame, open_writers: S.ExportTarget, label: str, prefix: str = DEFAULT_PREFIX) -> None:
+    """Push the metric cells, tag cells and tag bitmaps of one date's runs to an external store.
+
+    Both sets carry ``seg_order``, the place of the run's segment. Every run's own rows
+    are written, those of a later segment after those of an earlier one. A customer's
+    cells go through one writer; bitmaps are spread by customer range, so a tag that
+    most customers carry keeps all writers busy. A failed export fails the job.
+    """
+    cells = lambda df, name, value: S.to_cells(df, name, value, "seg_order")
+    for name, rows, key in (
+        ("metric_cells", cells(merged, "name", "value"), (*S.CELL_KEY, "seg_order")),
+        ("tag_cells", cells(tags, "tag_name", "tag_value"), (*S.CELL_KEY, "seg_order")),
+        ("bitmaps", S.build_tag_bitmaps(tags, prefix), ("word_idx", "key")),
+    ):
+        S.export_batched(rows, open_writers(name, label), key=key).collect()
+
+
 def publish_daily_runs(
     run: Run,
     first,
@@ -320,38 +383,34 @@ def publish_daily_runs(
     category: str,
     segments: Sequence[str],
     stores: Stores,
-    open_writers: Callable[[str], Callable[[int], object]],
+    open_writers: S.ExportTarget,
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """The whole daily batch for every work date in [first, last], in order.
 
     Each date clears the tag index, updates the stores with all segments (the
-    later segment wins a cell) and exports its metric cells, tag cells and tag
-    bitmaps: ``open_writers`` gets the name of an export and returns what
-    :func:`export_batched` needs to open its writers. A failed export fails the
-    job. All dates are worked out in one pass over the facts before the first is
+    later segment wins a cell) and exports what every run made, see :func:`export_runs`.
+    All dates are worked out in one pass over the facts before the first is
     published. Returns the tag counts of every date and segment, as stored.
     """
     order = F.array_position(F.array(*[F.lit(s) for s in segments]), F.col("run_segment"))
     merged = merged_set(run, category, segments, first, last).withColumn("seg_order", order).persist(StorageLevel.MEMORY_AND_DISK)
     tags = tag_set(run, merged.drop("seg_order")).withColumn("seg_order", order).persist(StorageLevel.MEMORY_AND_DISK)
-    for day in date_range(first, last):
-        today = F.col("as_of") == F.lit(day)
-        metric_cells = cells_later_wins(merged.where(today), "name", "value", "seg_order")
-        tag_cells = cells_later_wins(tags.where(today), "tag_name", "tag_value", "seg_order")
-        bitmaps = S.build_tag_bitmaps(tags.where(today), prefix)
-        stores.bitmaps.clear(prefix)
-        stores.metric_cells.upsert(metric_cells)
-        stores.tag_cells.upsert(tag_cells)
-        stores.bitmaps.set_bits(bitmaps)
-        for name, rows, key in (
-            ("metric_cells", metric_cells, S.CELL_KEY), ("tag_cells", tag_cells, S.CELL_KEY), ("bitmaps", bitmaps, S.BITMAP_KEY),
-        ):
-            S.export_batched(rows, open_writers(f"{name}/{day}"), key=key).collect()
-    counts = stores.tag_counts.commit(counts_per_run(tags))
+    days = date_range(first, last)
+    for day in days:
+        merged_today, tags_today = (df.where(F.col("as_of") == F.lit(day)) for df in (merged, tags))
+        stored = stores.publish(
+            cells_later_wins(merged_today, "name", "value", "seg_order"),
+            cells_later_wins(tags_today, "tag_name", "tag_value", "seg_order"),
+            S.build_tag_bitmaps(tags_today, prefix),
+            counts_per_run(tags_today, segments, [day]),
+            clear=prefix,
+        )
+        export_runs(merged_today, tags_today, open_writers, str(day), prefix)
     merged.unpersist()
     tags.unpersist()
-    return counts.select("as_of", F.col("run_segment").alias("segment"), "tag_value", "n")
+    published = stored.tag_counts.where(F.col("as_of").between(days[0], days[-1]) & F.col("run_segment").isin(*segments))
+    return published.select("as_of", F.col("run_segment").alias("segment"), "tag_value", "n")
 
 
 def repair_tag_index(stores: Stores, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -361,12 +420,11 @@ def repair_tag_index(stores: Stores, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     stays in the old value's bitmap until this job runs. One row per tag value:
     members before the repair, stale ones among them, and missing ones.
     """
-    cells = S.cells_to_long(stores.tag_cells.read())
-    right = S.build_tag_bitmaps(cells, prefix, "value")
-    stored = stores.bitmaps.read().where(F.startswith(F.col("key"), F.lit(prefix)))
+    found = stores.read()
+    right = S.build_tag_bitmaps(S.cells_to_long(found.tag_cells), prefix, "value")
+    stored = found.bitmaps.where(F.startswith(F.col("key"), F.lit(prefix)))
     report = S.index_differences(stored, right)
-    stores.bitmaps.clear(prefix)
-    stores.bitmaps.set_bits(right)
+    S.publish({stores.bitmaps: right}, clear={stores.bitmaps: prefix})
     return report.select(F.substring("key", len(prefix) + 1, 2**31 - 1).alias("tag_value"), "members", "stale", "missing")
 
 
@@ -418,7 +476,6 @@ def backfill_work_dates(
         cell_rows.groupBy("entity_id", "name")
         .agg(F.max_by("value", F.struct("as_of", "priority", "value")).alias("value"))
     )
-    stores.metric_cells.upsert(S.to_cells(metric_cells, "name", "value"))
 
     m_cands = T.tag_candidates(metrics, rules, run.hint)
     a_cands = T.tag_candidates(attrs.drop("priority"), rules, run.hint)
@@ -428,7 +485,6 @@ def backfill_work_dates(
         .groupBy("entity_id", "tag_name")
         .agg(F.max_by("tag_value", F.struct("as_of", "name", "tag_value")).alias("tag_value"))
     )
-    stores.tag_cells.upsert(S.to_cells(tag_final, "tag_name", "tag_value"))
 
     m_best = m_cands.groupBy("as_of", "entity_id", "tag_name").agg(F.max(F.struct("name", "tag_value")).alias("w"))
     a_best = a_cands.groupBy("entity_id", "tag_name").agg(F.max(F.struct("name", "tag_value")).alias("a"))
@@ -441,11 +497,15 @@ def backfill_work_dates(
         .where(F.coalesce(F.col("n_days"), F.lit(0)) < len(days))
         .select("entity_id", F.col("a")["tag_value"].alias("tag_value"))
     )
-    stores.bitmaps.set_bits(S.build_tag_bitmaps(per_day.unionByName(attr_days), prefix))
-    stores.tag_counts.commit(_backfill_counts(m_best, a_best, segment, days))
+    stored = stores.publish(
+        S.to_cells(metric_cells, "name", "value"),
+        S.to_cells(tag_final, "tag_name", "tag_value"),
+        S.build_tag_bitmaps(per_day.unionByName(attr_days), prefix),
+        _backfill_counts(m_best, a_best, segment, days).unionByName(_runs(run.spark, [segment], days)),
+    )
     metrics.unpersist()
     attrs.unpersist()
-    return stores.all_cells()
+    return stored.all_cells()
 
 
 def _backfill_counts(m_best: DataFrame, a_best: DataFrame, segment: str, days: list[dt.date]) -> DataFrame:
@@ -474,13 +534,15 @@ def _backfill_by_date(run, first, last, category, segment, stores, prefix) -> Da
     """Backfill with every date merged on its own (used when names could collide)."""
     merged = merged_set(run, category, segment, first, last).persist(StorageLevel.MEMORY_AND_DISK)
     tags = tag_set(run, merged).persist(StorageLevel.MEMORY_AND_DISK)
-    stores.metric_cells.upsert(cells_later_wins(merged, "name", "value", "as_of"))
-    stores.tag_cells.upsert(cells_later_wins(tags, "tag_name", "tag_value", "as_of"))
-    stores.bitmaps.set_bits(S.build_tag_bitmaps(tags, prefix))
-    stores.tag_counts.commit(counts_per_run(tags))
+    stored = stores.publish(
+        cells_later_wins(merged, "name", "value", "as_of"),
+        cells_later_wins(tags, "tag_name", "tag_value", "as_of"),
+        S.build_tag_bitmaps(tags, prefix),
+        counts_per_run(tags, [segment], date_range(first, last)),
+    )
     merged.unpersist()
     tags.unpersist()
-    return stores.all_cells()
+    return stored.all_cells()
 
 
 def rerun_work_date(
@@ -491,5 +553,5 @@ def rerun_work_date(
     Cell upserts replace by (row_key, qualifier) and bitmap writes only set
     bits, so a rerun converges to the stores of one clean run. Returns all cells.
     """
-    refresh_segment_profiles(run, as_of, category, segment, stores, prefix)
+    refresh_segment_profiles(run, as_of, category, segment, stores, prefix).release()
     return stores.all_cells()

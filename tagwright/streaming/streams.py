@@ -54,12 +54,11 @@ class TagCountStores:
 
 
 def fact_stream(
-    spark: SparkSession, folder: str, schema, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema, files_per_batch: int = 1
 ) -> DataFrame:
-    """Raw facts read as a stream of the Parquet files in ``folder`` matching ``pattern``."""
+    """Raw facts read as a stream of the Parquet files in ``folder``, whatever their names."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )

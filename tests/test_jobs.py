@@ -96,16 +96,17 @@ def test_segments_refreshed_at_once_leave_the_index_of_a_refresh_in_turn(spark,
 def test_published_days_equal_refreshes_in_turn_and_exports_hold_every_cell(spark, sf001):
     run, segments, days = D.Run.from_folder(spark, sf001), ["1100", "2000"], ("2026-12-27", "2026-12-28")
     published, turn = D.Stores.fresh(spark, "test-published"), D.Stores.fresh(spark, "test-turn")
-    target = S.new_folder(spark, "test-exports")
-    counts = D.publish_daily_runs(
-        run, *days, "0", segments, published, lambda name: S.parquet_writer_factory(f"{target}/{name}")
-    )
+    exports = S.ExportFolder(S.new_folder(spark, "test-exports"))
+    counts = D.publish_daily_runs(run, *days, "0", segments, published, exports)
     for day in days:
         D.refresh_all_segments(run, day, "0", segments, turn)
     assert rows(published.all_cells(), *CELL) == rows(turn.all_cells(), *CELL)
     assert rows(published.bitmaps.read(), *BITS) == rows(turn.bitmaps.read(), *BITS)
-    exported = spark.read.parquet(f"{target}/bitmaps/{days[1]}")
-    assert rows(exported, *BITS) == rows(turn.bitmaps.read(), *BITS)
+    # The external store holds one value for each cell, the latest, and the last date's index.
+    assert rows(exports.bitmaps(spark), *BITS) == rows(turn.bitmaps.read(), *BITS)
+    for name, store in ("metric_cells", turn.metric_cells), ("tag_cells", turn.tag_cells):
+        columns = "row_key", "qualifier", "value"
+        assert rows(exports.cells(spark, name), *columns) == rows(store.read(), *columns)
     trend = jobs.tag_count_trend(spark, sf001, *days)
     assert rows(counts.where("segment = '2000'"), "as_of", "tag_value", "n") == rows(trend, "as_of", "tag_value", "n")
 

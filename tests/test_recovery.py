@@ -32,6 +32,17 @@ def test_streams_read_a_file_or_a_folder(spark, sf001, folder_tables):
         assert rows(jobs.stream_fact_metrics(spark, source), "entity_id", "name", "value") == want
 
 
+def test_streams_read_files_of_any_name(spark, sf001, tmp_path):
+    """Facts in files named as Hive names them, without an ending."""
+    for name in os.listdir(sf001):
+        if name != "indx_facts.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    os.makedirs(tmp_path / "indx_facts.parquet")
+    os.symlink(os.path.join(sf001, "indx_facts.parquet"), tmp_path / "indx_facts.parquet" / "000000_0")
+    want = rows(jobs.compute_metrics(spark, sf001), "entity_id", "name", "value")
+    assert rows(jobs.stream_fact_metrics(spark, str(tmp_path)), "entity_id", "name", "value") == want
+
+
 def test_streams_fail_without_facts(spark):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         jobs.stream_dedupe_facts(spark, S.new_folder(spark, "test-nothing"))
@@ -119,13 +130,13 @@ def test_every_run_publishes_its_tag_counts(spark, sf001):
     want = []
     for day in days:
         D.refresh_segment_profiles(run, day, "0", "2000", stores)
-        want += rows(stores.tag_counts.read(), *columns)
+        want += [r for r in rows(stores.tag_counts.read(), *columns) if str(r[1]) == day]
     D.backfill_work_dates(run, *days, "0", "2000", stores)
     assert rows(stores.tag_counts.read(), *columns) == sorted(want)
     D.refresh_all_segments(run, days[1], "0", ["1100", "2000"], stores)
     both = rows(stores.tag_counts.read(), *columns)
     assert {r[0] for r in both} == {"1100", "2000"}
-    assert [r for r in both if r[0] == "2000"] == [r for r in sorted(want) if str(r[1]) == days[1]]
+    assert [r for r in both if r[0] == "2000"] == sorted(want)
 
 
 def test_command_line_prints_the_counts_of_the_run(spark, sf001, capsys, monkeypatch):
@@ -136,6 +147,13 @@ def test_command_line_prints_the_counts_of_the_run(spark, sf001, capsys, monkeyp
     printed = [tuple(line.split("\t")) for line in capsys.readouterr().out.splitlines() if line.startswith("2000\t")]
     want = rows(jobs.tag_counts(spark, sf001), "tag_value", "n")
     assert sorted((v, int(n)) for _, _, v, n in printed) == want
+    assert cli.main(["refresh", *common, "--as-of", "2026-12-27", "--segment", "2000", "--exports", f"{root}/exports"]) == 0
+    assert {line.split("\t")[1] for line in capsys.readouterr().out.splitlines() if line.startswith("2000\t")} == {"2026-12-27"}
+    stores, exports = D.Stores.at(spark, root), S.ExportFolder(f"{root}/exports")
+    exported = S.bitmap_cardinality(exports.bitmaps(spark))
+    assert rows(exported, "key") and {k for k, in rows(exported, "key")} <= {k for k, in rows(stores.bitmaps.read(), "key")}
+    assert cli.main(["clear", "--stores", root]) == 0
+    assert stores.bitmaps.read().isEmpty() and not stores.metric_cells.read().isEmpty()
 
 
 def test_command_line_reads_catalog_tables(spark, sf001, capsys, monkeypatch):
@@ -147,3 +165,56 @@ def test_command_line_reads_catalog_tables(spark, sf001, capsys, monkeypatch):
     assert cli.main(["refresh", *arguments]) == 0
     printed = [tuple(line.split("\t")) for line in capsys.readouterr().out.splitlines() if "\t" in line]
     assert sorted((v, int(n)) for v, n in printed) == rows(jobs.tag_counts(spark, sf001), "tag_value", "n")
+
+
+def fail(*_):
+    raise OSError("no space left, says this test")
+
+
+@pytest.mark.parametrize("table", ["metric_cells", "tag_cells", "bitmaps", "tag_counts", None])
+def test_a_run_stopped_at_any_write_changes_nothing(spark, table):
+    def publish(stores, value):
+        cells = spark.createDataFrame([("k", "cf", "q", value), (value, "cf", "q", "v")], S.CELL_SCHEMA)
+        bits = spark.createDataFrame([(f"p:{value}", 0, 1)], S.BITMAP_SCHEMA)
+        counts = [("2000", None, value, 1), ("2000", None, None, 0)]
+        stores.publish(cells, cells, bits, spark.createDataFrame(counts, S.RUN_COUNT_SCHEMA), clear="p:")
+
+    def found(stores):
+        now = stores.read()
+        tables = (now.metric_cells, "value"), (now.tag_cells, "value"), (now.bitmaps, "key"), (now.tag_counts, "tag_value")
+        return [rows(df, column) for df, column in tables]
+
+    before = [[("old",), ("v",)], [("old",), ("v",)], [("p:old",)], [("old",)]]
+    after = [[("new",), ("v",), ("v",)], [("new",), ("v",), ("v",)], [("p:new",)], [("new",)]]
+    root = S.new_folder(spark, "test-together")
+    publish(D.Stores.at(spark, root), "old")
+    stopped = D.Stores.at(spark, root)
+    if table is None:  # all files are written, but not the log entry
+        stopped.bitmaps.log.enter = fail
+    else:
+        getattr(stopped, table).folder = fail
+    with pytest.raises(OSError):
+        publish(stopped, "new")
+    assert found(D.Stores.at(spark, root)) == before
+    publish(D.Stores.at(spark, root), "new")
+    assert found(D.Stores.at(spark, root)) == after
+
+
+def test_every_process_keeps_its_tag_counts_and_a_rerun_replaces_them(spark):
+    root = S.new_folder(spark, "test-run-counts")
+    count = lambda segment, *values: spark.createDataFrame(
+        [(segment, None, v, 1) for v in values] + [(segment, None, None, 0)], S.RUN_COUNT_SCHEMA
+    )
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda s: S.RunCountStore(spark, root).upsert(count(s, "a", "b")), ["1100", "2000", "3110"]))
+    store = S.RunCountStore(spark, root)
+    assert len(rows(store.read(), "run_segment", "tag_value")) == 6
+    store.upsert(count("1100", "c"))
+    store.upsert(count("2000"))
+    assert rows(store.read(), "run_segment", "tag_value") == [("1100", "c"), ("3110", "a"), ("3110", "b")]
+
+
+def test_stores_without_a_common_log_are_refused(spark):
+    stores = {S.CellStore(spark, S.new_folder(spark, "test-apart")): _cells(spark, "a") for _ in range(2)}
+    with pytest.raises(ValueError, match="common log"):
+        S.publish(stores)
