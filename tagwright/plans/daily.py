@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ FACTS_TABLE = "indx_facts"
 COMMON_TABLE = "cust_common"
 DEFAULT_PREFIX = "tt_test:"
 RUN_KEYS = ("run_segment", "as_of")
+MAX_RESOLVED = 64
+_resolved: dict[tuple, pa.Table] = {}  # rule sides by the contents of the rule tables, for later runs of this process
 
 
 def date_range(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
@@ -52,7 +55,8 @@ class Run:
 
     Resolved rule sides are derived from the small rule tables only. A run works
     each out once and goes on with its rows as a constant table, since one job
-    joins against it several times (metrics, windows, attributes, tags).
+    joins against it several times (metrics, windows, attributes, tags). Later runs
+    use the same rows as long as the rule tables read the same.
     """
 
     spark: SparkSession
@@ -64,9 +68,19 @@ class Run:
     def _cached(self, key, build):
         if key not in self._memo:
             df = build()
-            self._memo[key] = self.spark.createDataFrame(df.toArrow(), df.schema) if self.rules.small else df
+            self._memo[key] = self._as_constant(key, df) if self.rules.small else df
         return self._memo[key]
 
+    def _as_constant(self, key, df: DataFrame) -> DataFrame:
+        rows = _resolved.get((self.rules.digest, key))
+        if rows is None:
+            rows = df.toArrow()
+            if self.rules.digest is not None:
+                if len(_resolved) >= MAX_RESOLVED:
+                    _resolved.pop(next(iter(_resolved)), None)
+                _resolved[self.rules.digest, key] = rows
+        return self.spark.createDataFrame(rows, df.schema)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Run":
         read = parquet_folder(spark, folder)

@@ -387,7 +387,7 @@ def preview_rule_activation(spark: SparkSession, source_dir: str, as_of=AS_OF, s
     segments. Nothing is written.
     """
     run = _run(spark, source_dir)
-    all_active = replace(run.rules, flat_rules=run.rules.flat_rules.withColumn("active_ind", F.lit("1")))
+    all_active = replace(run.rules, digest=None, flat_rules=run.rules.flat_rules.withColumn("active_ind", F.lit("1")))
     resolved = R.resolve_metric_rules(run.rules, CATEGORY, segment).withColumn("run_segment", F.lit("old")).unionByName(
         R.resolve_metric_rules(all_active, CATEGORY, segment).withColumn("run_segment", F.lit("new"))
     )

@@ -8,9 +8,12 @@ another customer.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,9 +173,10 @@ def scan_rule_table(
 class RuleTables:
     """The seven rule tables of a run, lower-cased, with a broadcast decision.
 
-    ``small`` is established once by counting every table: all later rule
-    sides (resolved rules, windows, tag rules, lookups) are bounded by these
-    counts, so they may be broadcast without further checks.
+    ``small`` is established once when the tables are read: all later rule
+    sides (resolved rules, windows, tag rules, lookups) are bounded by their
+    sizes, so they may be broadcast without further checks. ``digest`` stands for
+    the contents of all tables; tables changed afterwards must not keep it.
     """
 
     flat_rules: DataFrame
@@ -183,6 +187,7 @@ class RuleTables:
     params: DataFrame
     lookups: DataFrame
     small: bool = True
+    digest: str | None = None
 
     def hint(self, df: DataFrame) -> DataFrame:
         """Broadcast a rule-derived side when the rule tables are proven small."""
@@ -193,19 +198,26 @@ def load_rule_tables(
     read: TableSource,
     names: dict[str, str] | None = None,
     max_rows: int = MAX_BROADCAST_RULE_ROWS,
-    checked: bool | None = None,
 ) -> RuleTables:
-    """Read the rule tables through ``read`` and check their sizes once.
+    """Read the rule tables through ``read``, all at the same time.
 
-    ``checked`` passes the outcome of an earlier check of the same tables.
+    Their rows are kept in memory, unless one of them has more than ``max_rows``. Then all
+    stay as they are stored, and joins with them are planned as with any other table.
     """
     names = {**RULE_TABLE_NAMES, **(names or {})}
-    tables = {role: bind_lower(read(name)) for role, name in names.items()}
-    if checked is not None:
-        return RuleTables(small=checked, **tables)
-    sizes = None
-    for df in tables.values():
-        n = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
-        sizes = n if sizes is None else sizes.unionByName(n)
-    small = sizes.agg(F.max("n")).collect()[0][0] <= max_rows
-    return RuleTables(small=small, **tables)
+
+    def fetch(name: str) -> tuple[DataFrame, pa.Table]:
+        df = bind_lower(read(name))
+        return df, df.limit(max_rows + 1).toArrow()
+
+    with ThreadPoolExecutor(len(names)) as pool:
+        fetched = dict(zip(names, pool.map(fetch, names.values())))
+    if any(len(rows) > max_rows for _, rows in fetched.values()):
+        return RuleTables(small=False, **{role: df for role, (df, _) in fetched.items()})
+    tables = {role: df.sparkSession.createDataFrame(rows, df.schema) for role, (df, rows) in fetched.items()}
+    digest = hashlib.sha256()
+    for role, (_, rows) in fetched.items():
+        digest.update(role.encode())
+        for batch in rows.to_batches():
+            digest.update(batch.serialize())
+    return RuleTables(small=True, digest=digest.hexdigest(), **tables)
