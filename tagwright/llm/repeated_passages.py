@@ -23,9 +23,9 @@ from tagwright.llm.common import materialize, read_table, utf8_bytes
 
 PASSAGE = 50
 SEED = 16
-SLICE = 1 << 22  # bytes of text looked at together
+SLICE = 1 << 21  # bytes of text looked at together
 RUN_STARTS = 64  # strings in a run at most
-SHARD_BYTES = 1 << 24  # bytes of text for each shard
+SHARD_BYTES = 3 << 22  # bytes of text for each shard
 FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
 BLOCK_BYTES = 1 << 19  # bytes of runs in one suffix array
 LAST_ID = (1 << 63) - 1
@@ -38,9 +38,9 @@ CUT_OUT = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int64()), ("en
 def seed_hashes(data: np.ndarray) -> np.ndarray:
     """A hash for each string of 16 bytes."""
     eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    mixed = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    mixed = eight[: 8 - SEED] * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(32)
-    mixed += eight[8:]
+    mixed += eight[SEED - 8 :]
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0x94D049BB133111EB)
