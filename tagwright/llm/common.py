@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagwright.operators.sinks import shared_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and go on from there.
@@ -23,6 +25,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_alone(df: DataFrame) -> DataFrame:
+    """As :func:`materialize`, and the shuffle files behind ``df`` are deleted as soon as it is written.
+
+    For steps whose shuffles are much larger than their result. ``df`` itself should not be used again.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(df.select("*"))  # the setting holds for what is planned from here on
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwright.llm.common import materialize, read_table, utf8_bytes
+from tagwright.llm.common import materialize_alone, read_table, utf8_bytes
 
 PASSAGE = 50
 SEED = 16
@@ -319,7 +319,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id")
     rows = docs.select(given, doc_id, F.xxhash64("text").alias("mark"))
     text = F.coalesce("given.text", F.lit(""))
-    spans = materialize(repeated_spans(rows.select("doc_id", "mark", text.alias("text"))))
+    spans = materialize_alone(repeated_spans(rows.select("doc_id", "mark", text.alias("text"))))
     spans = spans.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = rows.join(spans, ["doc_id", "mark"], "left").select("given", cut_out(text, F.col("spans")).alias("cut"))
     others = [F.col(f"given.`{c}`") for c in docs.columns if c not in ("removed", "kept")]
