@@ -25,9 +25,9 @@ PASSAGE = 50
 SEED = 16
 SLICE = 1 << 21  # bytes of text looked at together
 RUN_STARTS = 64  # strings in a run at most
-SHARD_BYTES = 3 << 22  # bytes of text for each shard
+SHARD_BYTES = 1 << 23  # bytes of text for each shard
 FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
-BLOCK_BYTES = 1 << 19  # bytes of runs in one suffix array
+BLOCK_BYTES = 1 << 18  # bytes of runs in one suffix array
 LAST_ID = (1 << 63) - 1
 RUNS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
