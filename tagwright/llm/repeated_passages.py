@@ -28,6 +28,7 @@ RUN_STARTS = 64  # strings in a run at most
 SHARD_BYTES = 1 << 23  # bytes of text for each shard
 FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
 BLOCK_BYTES = 1 << 18  # bytes of runs in one suffix array
+GAP = 8  # zeros behind each run in a suffix array
 LAST_ID = (1 << 63) - 1
 RUNS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
@@ -120,25 +121,28 @@ def unpacked(packages: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
         yield pa.ipc.open_stream(package.as_buffer()).read_all()
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """All positions of ``text``, sorted by what follows them.
+def suffix_order(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all runs in ``text``, sorted by what follows them in their run.
 
-    After a first sort by eight bytes, only groups of still equal suffixes are sorted
-    on, each time by the ranks of the suffixes that begin where the known order ends.
+    Each run is followed by eight zeros. These places have ranks of their own below all
+    others, the last ones the lowest, so suffixes that end are told apart there and no
+    comparison goes on into the next run. After a first
+    sort by eight bytes, only groups of still equal suffixes are sorted on, each time by
+    the ranks of the suffixes that begin where the known order ends.
     """
-    size, sorted_by = len(text), 8
-    padded = np.concatenate([text, np.zeros(7, np.uint8)])
-    keys = np.ndarray(size, ">u8", padded, strides=(1,)).astype(np.uint64)
-    order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], np.arange(size)
-    ranks = np.concatenate([np.zeros(size, np.int64), np.arange(7, -1, -1)])  # beyond the end, the farthest ranks lowest
+    run, sorted_by = np.repeat(np.arange(len(sizes)), sizes + GAP), 8
+    before_next = np.cumsum(sizes + GAP)[run] - 1 - np.arange(len(text))
+    order, ranks = np.flatnonzero(before_next >= GAP), before_next * len(sizes) + run
+    keys = np.ndarray(len(text) - 7, ">u8", np.ascontiguousarray(text), strides=(1,))[order].astype(np.uint64)
+    by_key = np.argsort(keys, kind="stable")
+    order, keys, places = order[by_key], keys[by_key], np.arange(len(order))
     while len(places):
         # A suffix ranks by the place where its group begins.
         new = np.concatenate([[True], keys[1:] != keys[:-1]])
-        ranks[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] + 8
+        ranks[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] + GAP * len(sizes)
         places = places[~(new & np.append(new[1:], True))]
         equal = order[places]
-        keys = ranks[equal] * (size + 8) + ranks[equal + sorted_by]
+        keys = ranks[equal] * (len(text) + GAP * len(sizes)) + ranks[equal + sorted_by]
         by_key = np.argsort(keys, kind="stable")
         order[places], keys, sorted_by = equal[by_key], keys[by_key], 2 * sorted_by
     return order
@@ -176,12 +180,12 @@ def earliest_owners(texts: pa.Array, owners: np.ndarray) -> np.ndarray:
     blocks, strings, least = [], np.zeros(0, f"S{PASSAGE + 1}"), np.zeros(0, np.int64)
     for block in np.unique(block_of):
         inside = block_of == block
-        starts, lengths = np.cumsum(sizes[inside]) - sizes[inside], sizes[inside] - PASSAGE + 1
+        starts, lengths = np.cumsum(sizes[inside] + GAP) - sizes[inside] - GAP, sizes[inside] - PASSAGE + 1
         begins = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        text = np.frombuffer(b"".join(texts.filter(pa.array(inside)).to_pylist()), np.uint8)
+        text = np.frombuffer(b"".join(t + bytes(GAP) for t in texts.filter(pa.array(inside)).to_pylist()), np.uint8)
         owner = np.full(len(text), -1)
         owner[begins] = np.arange(len(begins))
-        order = suffix_order(text)
+        order = suffix_order(text, sizes[inside])
         order = order[owner[order] >= 0]
         firsts = np.flatnonzero(common_prefixes(text, order, starts, lengths, PASSAGE) < PASSAGE)
         number = np.zeros(len(begins), np.int64)

@@ -70,9 +70,11 @@ def test_no_documents_and_missing_ids(spark):
 
 @pytest.mark.parametrize("letters", [1, 2, 30])
 def test_suffixes_are_in_order(letters):
-    text = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
-    raw = text.tobytes()
-    assert rp.suffix_order(text).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+    drawn = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8).tobytes()
+    runs, starts = [drawn[:400], drawn[:400], drawn[400:]], [0, 408, 816]
+    text = np.frombuffer(b"".join(run + bytes(8) for run in runs), np.uint8)
+    suffixes = sorted((run[i:], n, start + i) for n, (run, start) in enumerate(zip(runs, starts)) for i in range(len(run)))
+    assert rp.suffix_order(text, np.array([400, 400, 300])).tolist() == [place for _, _, place in suffixes]
 
 
 def test_small_slices_runs_and_merged_blocks(monkeypatch):
