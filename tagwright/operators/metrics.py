@@ -218,6 +218,18 @@ def compute_metrics(
     )
 
 
+def metrics_with_evidence(facts: DataFrame, resolved: DataFrame, as_of: str | dt.date, hint: Hint = _no_hint) -> DataFrame:
+    """The metric set of one work date with the facts behind each value.
+
+    Adds to each metric ``fact_rows``, the stored rows in its window, repeats and
+    restatements included, and ``last_loaded``, their latest load date.
+    """
+    day = as_date(as_of)
+    return _measured(facts, resolved, day, day, EMITTING_MODES, hint).groupBy(*METRIC_KEY).agg(
+        *_reduced(), F.count(F.lit(1)).alias("fact_rows"), F.max("data_date").alias("last_loaded")
+    ).select(*METRIC_KEY, _metric_text("total", "latest").alias("value"), "fact_rows", "last_loaded")
+
+
 def late_fact_impact(
     facts: DataFrame, resolved: DataFrame, first: str | dt.date, last: str | dt.date, grace_days: int = 1,
     hint: Hint = _no_hint,

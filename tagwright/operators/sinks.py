@@ -96,57 +96,6 @@ def index_differences(stored: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def audience_sizes(bitmaps: DataFrame, terms: DataFrame, prefix: str) -> DataFrame:
-    """Customers of every audience, from the stored bitmaps under ``prefix``.
-
-    ``terms`` has (audience_id, clause_no, tag_value, exclude_ind). A customer
-    meets a clause by carrying all of its values but the excluded ones
-    (``exclude_ind`` 1), and none of these; an audience is everyone in the index
-    who meets one of its clauses.
-
-    A clause that only excludes is met by nearly everyone, so its complement is
-    used: the customers of such an audience are all but those whom every clause
-    of this kind excludes and no other clause lets in. Words without any of an
-    audience's values are therefore never looked at for it.
-    """
-    index = bitmaps.where(F.startswith(F.col("key"), F.lit(prefix)))
-    excluded = F.col("excluded")
-    terms = terms.select(
-        "audience_id", "clause_no", F.concat(F.lit(prefix), "tag_value").alias("key"),
-        F.coalesce(F.col("exclude_ind") == 1, F.lit(False)).alias("excluded"),
-    ).distinct()
-    clauses = terms.groupBy("audience_id", "clause_no").agg(F.count_if(~excluded).alias("n_wanted"))
-    in_clause = (
-        terms.join(index, "key")
-        .groupBy("audience_id", "clause_no", "word_idx")
-        .agg(
-            F.count_if(~excluded).alias("n_found"),
-            F.bit_and(F.when(~excluded, F.col("word"))).alias("wanted"),
-            F.coalesce(F.bit_or(F.when(excluded, F.col("word"))), F.lit(0)).alias("unwanted"),
-        )
-        .join(clauses, ["audience_id", "clause_no"])
-    )
-    only_excludes = F.col("n_wanted") == 0
-    met = F.when(~only_excludes & (F.col("n_found") == F.col("n_wanted")),
-                 F.col("wanted").bitwiseAND(F.bitwise_not("unwanted")))
-    words = in_clause.groupBy("audience_id", "word_idx").agg(
-        F.coalesce(F.bit_or(met), F.lit(0)).alias("met"),
-        F.bit_and(F.when(only_excludes, F.col("unwanted"))).alias("barred"),
-        F.count_if(only_excludes).alias("n_barring"),
-    )
-    audiences = clauses.groupBy("audience_id").agg(F.count_if(only_excludes).alias("n_open"))
-    left_out = F.when(F.col("n_barring") == F.col("n_open"),
-                      F.bit_count(F.col("barred").bitwiseAND(F.bitwise_not("met"))))
-    sizes = words.join(audiences, "audience_id").groupBy("audience_id").agg(
-        F.sum(F.bit_count("met")).alias("n_met"), F.sum(left_out).alias("n_left_out")
-    )
-    everyone = index.groupBy("word_idx").agg(F.bit_or("word").alias("word")).select(F.sum(F.bit_count("word"))).scalar()
-    customers = F.when(F.col("n_open") > 0, everyone - F.coalesce("n_left_out", F.lit(0))).otherwise(F.col("n_met"))
-    return audiences.join(sizes, "audience_id", "left").select(
-        "audience_id", F.coalesce(customers, F.lit(0)).cast("bigint").alias("customers")
-    )
-
-
 def bitmap_members(bitmaps: DataFrame) -> DataFrame:
     """Decode bitmaps into (key, entity_id), one row per set bit."""
     positions = F.filter(
@@ -324,6 +273,10 @@ class ChangeStore:
 
     def at(self, log: Sequence[Row]) -> DataFrame:
         """The table as the given log entries leave it."""
+        return self.rows(log)
+
+    def rows(self, log: Sequence[Row]) -> DataFrame:
+        """The table with all stored columns, also those that readers don't see."""
         live = self.live(log)
         sets = [self.folder(e["change"]) for e in live if e["cleared"] is None]
         if not sets:
@@ -382,7 +335,7 @@ def publish(rows: dict[ChangeStore, DataFrame], clear: dict[ChangeStore, str] |
         if len(live) > store.max_changes:
             # This name sorts right behind the last set that it covers, so sets written meanwhile stay later.
             whole = f"{live[-1]['change']}-{uuid.uuid4().hex[:8]}"
-            store.at(log).write.parquet(store.folder(whole))
+            store.rows(log).write.parquet(store.folder(whole))
             combined = change(store.name, whole, replaces=[e["change"] for e in live])
             shared.enter(whole, [combined])
             log.append(combined)
@@ -396,10 +349,35 @@ RUN_COUNT_SCHEMA = "run_segment string, as_of date, tag_value string, n bigint"
 
 
 class CellStore(ChangeStore):
-    """Wide-column cells with upsert semantics."""
+    """Wide-column cells with upsert semantics.
+
+    Cells may be written with ``as_of``, the work date of their run. The latest one is
+    kept with each cell, for :meth:`written_before`. A removed cell is stored as a row
+    without a family, so that removing costs what it removes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, log: ChangeLog | None = None):
-        super().__init__(spark, root, CELL_SCHEMA, CELL_KEY, log)
+        super().__init__(spark, root, f"{CELL_SCHEMA}, as_of date", CELL_KEY, log)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct("family", "value"), "change").alias("latest")
+        return rows.groupBy(*CELL_KEY).agg(latest, F.max("as_of").alias("as_of")).select(*CELL_KEY, "latest.*", "as_of")
+
+    def rows(self, log: Sequence[Row]) -> DataFrame:
+        return super().rows(log).where("family is not null").select("row_key", "family", "qualifier", "value", "as_of")
+
+    def at(self, log: Sequence[Row]) -> DataFrame:
+        return self.rows(log).drop("as_of")
+
+    def written_before(self, as_of, log: Sequence[Row]) -> DataFrame:
+        """Cells that no run of ``as_of`` or a later work date wrote. Cells without a known date are not among them."""
+        return self.rows(log).where(F.col("as_of") < F.lit(as_of).cast("date"))
+
+
+def removal(cells: DataFrame) -> DataFrame:
+    """The rows that remove ``cells`` from a :class:`CellStore` when written to it."""
+    gone = F.lit(None).cast("string")
+    return cells.select("row_key", gone.alias("family"), "qualifier", gone.alias("value"))
 
 
 class BitmapStore(ChangeStore):

@@ -294,8 +294,8 @@ def refresh_segment_profiles(
     merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     tags = tag_set(run, merged).persist(StorageLevel.MEMORY_AND_DISK)
     stored = stores.publish(
-        S.to_cells(merged, "name", "value"),
-        S.to_cells(tags, "tag_name", "tag_value"),
+        S.to_cells(merged, "name", "value", "as_of"),
+        S.to_cells(tags, "tag_name", "tag_value", "as_of"),
         S.build_tag_bitmaps(tags, prefix),
         counts_per_run(tags, [segment], [M.as_date(as_of)]),
     )
@@ -314,17 +314,18 @@ def _runs(spark: SparkSession, segments: Sequence[str], days: Sequence[dt.date])
 
 
 def cells_later_wins(df: DataFrame, qualifier: str, value: str, order: str) -> DataFrame:
-    """Cells of a long-form set, resolved per (row_key, qualifier) by the greatest ``order``."""
+    """Cells of a long-form set, resolved per (row_key, qualifier) by the greatest ``order``, with their latest work date."""
     cells = df.select(
         row_key(F.col("entity_id")).alias("row_key"),
         F.col(qualifier).alias("qualifier"),
         F.col(value).alias("value"),
         F.col(order).alias("_order"),
+        "as_of",
     )
     return (
         cells.groupBy("row_key", "qualifier")
-        .agg(F.max_by("value", F.col("_order")).alias("value"))
-        .select("row_key", F.lit(S.FAMILY).alias("family"), "qualifier", "value")
+        .agg(F.max_by("value", F.col("_order")).alias("value"), F.max("as_of").alias("as_of"))
+        .select("row_key", F.lit(S.FAMILY).alias("family"), "qualifier", "value", "as_of")
     )
 
 
@@ -442,6 +443,46 @@ def repair_tag_index(stores: Stores, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return report.select(F.substring("key", len(prefix) + 1, 2**31 - 1).alias("tag_value"), "members", "stale", "missing")
 
 
+def expire_stale_cells(stores: Stores, as_of) -> DataFrame:
+    """Remove the metric and tag cells that no run of ``as_of`` or later wrote, and return them.
+
+    Runs only add and replace cells, so a customer without recent facts keeps old values
+    until this job runs. Both stores change at the same moment. Run it after all segments
+    of the work date and not beside them: a cell written while it runs may be lost.
+    Columns: row_key, qualifier, value, last_written (the latest work date that wrote it).
+    """
+    log = stores.metric_cells.log.read()
+    stale = {store: store.written_before(as_of, log) for store in (stores.metric_cells, stores.tag_cells)}
+    S.publish({store: S.removal(cells) for store, cells in stale.items()})
+    metrics, tags = stale.values()
+    return metrics.unionByName(tags).select("row_key", "qualifier", "value", F.col("as_of").alias("last_written"))
+
+
+def explained_tags(run: Run, category: str, segment: str, as_of) -> DataFrame:
+    """The tag set with the merged value that each tag was made from and the facts behind that value.
+
+    The evidence travels with the values through the merge and the tagging, so this costs
+    one pass like the tag set itself. Columns: entity_id, tag_name, tag_value, name, value,
+    fact_rows (0 for profile attributes), last_loaded.
+    """
+    resolved = run.resolved(category, segment)
+    evidence = ["fact_rows", "last_loaded"]
+    metrics = M.metrics_with_evidence(run.facts(as_of), resolved, as_of, run.hint)
+    attributes = attribute_set(run, category, segment).select(
+        "entity_id", "name", "value", "priority", F.lit(0).cast("bigint").alias("fact_rows"), F.lit(None).cast("date").alias("last_loaded")
+    )
+    merged = (
+        metrics.select("entity_id", "name", "value", F.lit(P.PRIORITY_FACTS).alias("priority"), *evidence)
+        .unionByName(attributes)
+        .groupBy("entity_id", "name")
+        .agg(F.max_by(F.struct("value", *evidence), F.struct("priority", "value")).alias("m"))
+        .select("entity_id", "name", "m.*", F.col("m.value").alias("from_value"))
+    )
+    candidates = T.tag_candidates(merged, run.tag_rules(), run.hint)
+    winner = F.max_by(F.struct("tag_value", "name", F.col("from_value").alias("value"), *evidence), F.struct("name", "tag_value"))
+    return candidates.groupBy("entity_id", "tag_name").agg(winner.alias("t")).select("entity_id", "tag_name", "t.*")
+
+
 def backfill_work_dates(
     run: Run,
     first,
@@ -488,7 +529,7 @@ def backfill_work_dates(
     )
     metric_cells = (
         cell_rows.groupBy("entity_id", "name")
-        .agg(F.max_by("value", F.struct("as_of", "priority", "value")).alias("value"))
+        .agg(F.max_by("value", F.struct("as_of", "priority", "value")).alias("value"), F.max("as_of").alias("as_of"))
     )
 
     m_cands = T.tag_candidates(metrics, rules, run.hint)
@@ -497,7 +538,7 @@ def backfill_work_dates(
         m_cands.select("as_of", "entity_id", "name", "tag_name", "tag_value")
         .unionByName(a_cands.select(F.lit(last_day).alias("as_of"), "entity_id", "name", "tag_name", "tag_value"))
         .groupBy("entity_id", "tag_name")
-        .agg(F.max_by("tag_value", F.struct("as_of", "name", "tag_value")).alias("tag_value"))
+        .agg(F.max_by("tag_value", F.struct("as_of", "name", "tag_value")).alias("tag_value"), F.max("as_of").alias("as_of"))
     )
 
     m_best = m_cands.groupBy("as_of", "entity_id", "tag_name").agg(F.max(F.struct("name", "tag_value")).alias("w"))
@@ -512,8 +553,8 @@ def backfill_work_dates(
         .select("entity_id", F.col("a")["tag_value"].alias("tag_value"))
     )
     stored = stores.publish(
-        S.to_cells(metric_cells, "name", "value"),
-        S.to_cells(tag_final, "tag_name", "tag_value"),
+        S.to_cells(metric_cells, "name", "value", "as_of"),
+        S.to_cells(tag_final, "tag_name", "tag_value", "as_of"),
         S.build_tag_bitmaps(per_day.unionByName(attr_days), prefix),
         _backfill_counts(m_best, a_best, segment, days).unionByName(_runs(run.spark, [segment], days)),
     )

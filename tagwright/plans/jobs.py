@@ -14,6 +14,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwright.operators import activity as AC
+from tagwright.operators import audiences as AU
 from tagwright.operators import metrics as M
 from tagwright.operators import profiles as P
 from tagwright.operators import reports as RP
@@ -304,6 +306,11 @@ def tag_counts(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMEN
     return RP.tag_counts(assign_tags(spark, source_dir, as_of, segment))
 
 
+def explain_tags(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
+    """For audits and complaints: the value and the facts from which each of a customer's tags was derived."""
+    return D.explained_tags(_run(spark, source_dir), CATEGORY, segment, as_of)
+
+
 def tag_failures(spark: SparkSession, source_dir: str, as_of=AS_OF, segment=SEGMENT) -> DataFrame:
     return RP.tag_failures(assign_tags(spark, source_dir, as_of, segment))
 
@@ -413,6 +420,43 @@ def segment_metric_overlap(
     return RP.segment_metric_overlap(members, metrics, D.attribute_set(run, CATEGORY, segments), segments)
 
 
+# ---------------------------------------------------------------------------
+# Audiences and win-back
+# ---------------------------------------------------------------------------
+
+def _audience_terms(spark, source_dir) -> DataFrame:
+    return TB.parquet_folder(spark, source_dir)("audience_terms")
+
+
+def _tags_of_segments(spark, source_dir, segments, *dates) -> DataFrame:
+    """The tag sets of all segments on the given work dates, stored as several steps read them."""
+    run, days = _run(spark, source_dir), [M.as_date(d) for d in dates]
+    metrics = D.metric_set(run, CATEGORY, segments, min(days), max(days)).where(F.col("as_of").isin(*days))
+    return _stored(D.tag_set(run, P.merge_metrics(metrics, D.attribute_set(run, CATEGORY, segments), days)))
+
+
+def audience_profile(spark: SparkSession, source_dir: str, as_of=AS_OF, segments=SEGMENTS_ALL) -> DataFrame:
+    """Which tag values set each audience apart from all customers, to choose offers and channels."""
+    tags = _tags_of_segments(spark, source_dir, segments, as_of)
+    index = _stored(S.build_tag_bitmaps(tags, PREFIX))
+    values = tags.where(F.col("status") == T.OK).select("tag_value")
+    return AU.audience_profile(index, _audience_terms(spark, source_dir), values, PREFIX)
+
+
+def deliver_audience_changes(spark: SparkSession, source_dir: str, old=PREVIOUS, new=AS_OF, segments=SEGMENTS_ALL) -> DataFrame:
+    """Customers who joined or left each audience since the last delivery, so that nobody reloads whole audiences."""
+    tags = _tags_of_segments(spark, source_dir, segments, old, new)
+    before, after = (
+        _stored(S.build_tag_bitmaps(tags.where(F.col("as_of") == F.lit(M.as_date(day))), PREFIX)) for day in (old, new)
+    )
+    return AU.audience_changes(before, after, _audience_terms(spark, source_dir), PREFIX)
+
+
+def predict_inactive_customers(spark: SparkSession, source_dir: str, as_of="2026-12-01") -> DataFrame:
+    """How likely each customer is to have no activity in the next 30 days, and whether they had none."""
+    return AC.inactivity_risk(scan_facts(spark, source_dir), as_of)
+
+
 # ---------------------------------------------------------------------------
 # Sinks and whole jobs
 # ---------------------------------------------------------------------------

@@ -329,6 +329,19 @@ ASSIGN_TAGS_SQL = _ONE_TAGS + "\nSELECT entity_id, tag_name, tag_value, status F
 REFRESH_SEGMENT_PROFILES_SQL = ASSIGN_TAGS_SQL
 TAG_COUNTS_SQL = _ONE_TAGS + "\nSELECT tag_value, count(*) AS n FROM tags GROUP BY tag_value ORDER BY tag_value"
 STREAM_TAG_COUNTS_SQL = TAG_COUNTS_SQL
+EXPLAIN_TAGS_SQL = _ONE_TAGS + """,
+winners AS (
+  SELECT entity_id, tag_name, tag_value, name, row_number() OVER (PARTITION BY entity_id, tag_name ORDER BY name DESC, tag_value DESC) AS rn
+  FROM evaluated
+),
+evidence AS (
+  SELECT entity_id, name, count(*) AS fact_rows, max(data_date) AS last_loaded FROM joined
+  WHERE stat_date <= DATE '2026-12-28'
+    AND stat_date > DATE '2026-12-28' - CASE mode WHEN '10' THEN 1 WHEN '20' THEN 7 ELSE 30 END
+  GROUP BY entity_id, name
+)
+SELECT w.entity_id, w.tag_name, w.tag_value, w.name, m.value, COALESCE(e.fact_rows, 0), e.last_loaded
+FROM winners w JOIN merged m USING (entity_id, name) LEFT JOIN evidence e USING (entity_id, name) WHERE rn = 1"""
 TAG_FAILURES_SQL = _ONE_TAGS + """
 SELECT DISTINCT tag_name, tag_value FROM tags
 WHERE status IN ('missing_key', 'missing_class', 'unknown_type', 'not_numeric')"""

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from tagwright.operators import sinks as S
+from tagwright.operators.audiences import audience_sizes
 from tagwright.plans import daily as D
 from tagwright.plans import jobs
 
@@ -120,3 +121,43 @@ def test_a_repaired_index_matches_the_tag_cells(spark, sf001):
     sizes = {k.removeprefix("tt_test:"): n for k, n in rows(S.bitmap_cardinality(stores.bitmaps.read()), "key", "members")}
     assert {v: members - stale + missing for v, members, stale, missing in report if members - stale + missing} == sizes
     assert {r[2:] for r in rows(D.repair_tag_index(stores), "tag_value", "members", "stale", "missing")} == {(0, 0)}
+
+
+def test_expiry_leaves_the_cells_of_a_single_run(spark, sf001):
+    run, days = D.Run.from_folder(spark, sf001), ("2026-12-01", "2026-12-20", "2026-12-28")
+    stores, backfilled, clean = (D.Stores.fresh(spark, f"test-{name}") for name in ("expiry", "backfilled", "clean"))
+    written = {}
+    for day in days:
+        result = D.refresh_segment_profiles(run, day, "0", "2000", stores)
+        for cells in (S.to_cells(result.merged, "name", "value"), S.to_cells(result.tags, "tag_name", "tag_value")):
+            written |= {(r["row_key"], r["qualifier"]): (r["value"], day) for r in cells.collect()}
+    D.refresh_segment_profiles(run, days[-1], "0", "2000", clean)
+    columns = "row_key", "qualifier", "value"
+    stale = D.expire_stale_cells(stores, days[-1])
+    want = sorted((*key, value, day) for key, (value, day) in written.items() if day != days[-1])
+    assert want and rows(stale.withColumn("last_written", F.col("last_written").cast("string")), *columns, "last_written") == want
+    assert rows(stores.all_cells(), *CELL) == rows(clean.all_cells(), *CELL)
+    assert D.expire_stale_cells(stores, days[-1]).count() == 0
+    # A cell that is written again comes back; a month done in one pass knows the dates too.
+    stores.tag_cells.upsert(clean.tag_cells.read().limit(1).withColumn("qualifier", F.lit("again")))
+    assert stores.tag_cells.read().where("qualifier = 'again'").count() == 1
+    D.backfill_work_dates(run, "2026-12-20", "2026-12-28", "0", "2000", backfilled)
+    assert D.expire_stale_cells(backfilled, "2026-12-28").count() > 0
+    assert rows(backfilled.all_cells(), *CELL) == rows(clean.all_cells(), *CELL)
+
+
+def test_audience_changes_lead_from_one_delivery_to_the_next(spark, sf001):
+    """Sizes on both dates differ by those who joined and those who left."""
+    terms, sizes = spark.read.parquet(f"{sf001}/audience_terms.parquet"), []
+    for day in ("2026-12-21", "2026-12-28"):
+        stores = D.Stores.fresh(spark, "test-audiences")
+        D.refresh_all_segments(D.Run.from_folder(spark, sf001), day, "0", ["1100", "2000", "3110"], stores)
+        sizes.append(dict(rows(audience_sizes(stores.bitmaps.read(), terms, "tt_test:"), "audience_id", "customers")))
+    balance = dict.fromkeys(sizes[0], 0)
+    for audience, change, n in rows(jobs.deliver_audience_changes(spark, sf001).groupBy("audience_id", "change").count(), "audience_id", "change", "count"):
+        balance[audience] += n if change == "joined" else -n
+    assert any(balance.values())
+    assert {a: sizes[0][a] + n for a, n in balance.items()} == sizes[1]
+    profile = jobs.audience_profile(spark, sf001).collect()
+    assert {r["audience_id"] for r in profile} <= {a for a, n in sizes[1].items() if n}
+    assert all(abs(r["share"] - r["customers"] / sizes[1][r["audience_id"]]) < 1e-12 for r in profile)

@@ -1,7 +1,6 @@
 """Cells, bitmaps, stores and batched export."""
 
 import os
-import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,29 +72,3 @@ def test_export_writes_every_cell_once(spark):
     assert written.count() == 2000
     assert written.select("row_key", "qualifier").distinct().count() == 2000
     assert len([f for f in os.listdir(target.replace("file:", "")) if f.endswith(".parquet")]) >= 3
-
-
-def test_audience_sizes_match_customers_counted_one_by_one(spark):
-    """Made-up audiences over every mix of wanted and excluded values, unknown values included."""
-    rng = random.Random(5)
-    carried = {c: {v for v in "abcd" if rng.random() < 0.4} for c in rng.sample(range(200), 60)}
-    tags = spark.createDataFrame([(c, v) for c, vs in carried.items() for v in vs], "entity_id bigint, tag_value string")
-    index = S.build_tag_bitmaps(tags, "p:").unionByName(S.build_tag_bitmaps(tags, "other:"))
-    terms = {
-        (audience, clause, value): rng.choice([0, 1, 1, None])
-        for audience in range(40) for clause in range(rng.randint(1, 3)) for value in rng.sample("abcdx", rng.randint(1, 3))
-    }
-    table = spark.createDataFrame(
-        [(*key, out) for key, out in terms.items()], "audience_id bigint, clause_no int, tag_value string, exclude_ind int"
-    )
-
-    def meets(values, audience, clause):
-        wanted = {(v, out == 1) for (a, c, v), out in terms.items() if (a, c) == (audience, clause)}
-        return all((v in values) != out for v, out in wanted)
-
-    want = [
-        (a, sum(bool(vs) and any(meets(vs, a, c) for c in {c for b, c, _ in terms if b == a}) for vs in carried.values()))
-        for a in range(40)
-    ]
-    assert rows(S.audience_sizes(index, table, "p:"), "audience_id", "customers") == want
-    assert {n for _, n in rows(S.audience_sizes(index.limit(0), table, "p:"), "audience_id", "customers")} == {0}
