@@ -6,6 +6,10 @@ of an item make its own words look common, seeds are also kept all along the ite
 however common their words. Where a document
 holds a seed, the passage around it is aligned with the item word by word
 (Smith-Waterman), which tells an edited copy from a shared phrase.
+
+Many items may begin with the same phrase. A seed that many items share only counts:
+it leads to an alignment only for items that have hardly any seeds of their own, and
+only if the document holds a good part of them.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ WORDS = re.compile(r"\w+")
 SEED_WORDS = 3
 SEED_BITS = 24.0  # a seed occurs by chance at most once in 2**24 places
 STRETCH = 2  # neighbouring seeds of which the rarest is kept even if all of its words are common
+FEW_ITEMS = 20  # a seed of no more items than this is their own
+OWN_SHARE = 1 / 4  # of an item's seeds; with fewer of its own, shared ones count
+COUNTED_SHARE = 1 / 3  # of such an item's seeds that a document must hold
 COPIED_SHARE = 0.35  # alignment score, per word of the item, that makes a copy
 LEAST_WORDS = 8  # that any copy must score, or the whole of a shorter item
 MOST_WORDS = 50  # a passage that scores this is a copy, however long the item
@@ -59,48 +66,73 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class BenchmarkItems:
-    """Items as word numbers, and their seeds in a sorted table."""
+    """Items as word numbers, and their seeds in a sorted table. Items with the same words are held once."""
 
     def __init__(self, ids: list, texts: list[str], numbers: WordNumbers, word_share: np.ndarray):
-        self.numbers, self.ids = numbers, ids
-        self.items = [numbers.of(words_of(text)) for text in texts]
+        self.numbers = numbers
+        same: dict[tuple, list] = {}
+        for item_id, text in zip(ids, texts):
+            same.setdefault(tuple(numbers.of(words_of(text)).tolist()), []).append(item_id)
+        self.short = {words: ids for words, ids in same.items() if 0 < len(words) < SEED_WORDS}
+        same = {words: ids for words, ids in same.items() if len(words) >= SEED_WORDS}
+        self.ids, self.items = list(same.values()), [np.array(words, np.int64) for words in same]
         self.base = len(numbers.number) + 1
         bits = -np.log2(np.maximum(word_share, 1e-12))
-        found = []
-        for i, item in enumerate(self.items):
-            if len(item) >= SEED_WORDS:
-                rarity = sum(bits[item[k : len(item) - SEED_WORDS + 1 + k]] for k in range(SEED_WORDS))
-                stretches = np.pad(rarity, (0, -len(rarity) % STRETCH), constant_values=-1).reshape(-1, STRETCH)
-                rarest = np.arange(0, len(rarity), STRETCH) + stretches.argmax(axis=1)
-                kept = np.union1d(np.flatnonzero(rarity >= SEED_BITS), rarest)
-                found += zip(self.codes(item)[kept].tolist(), repeat(i), kept.tolist())
-        self.seeds = np.array(sorted(found), np.int64).reshape(-1, 3)
+        self.places = []  # of the seeds in each item
+        for item in self.items:
+            rarity = sum(bits[item[k : len(item) - SEED_WORDS + 1 + k]] for k in range(SEED_WORDS))
+            stretches = np.pad(rarity, (0, -len(rarity) % STRETCH), constant_values=-1).reshape(-1, STRETCH)
+            rarest = np.arange(0, len(rarity), STRETCH) + stretches.argmax(axis=1)
+            self.places.append(np.union1d(np.flatnonzero(rarity >= SEED_BITS), rarest))
+        self.codes_of = [self.codes(item)[places] for item, places in zip(self.items, self.places)]
+        self.enough = np.ones(len(self.items), np.int64)  # seeds that a document must hold to be aligned with the item
+        codes, items = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.unique, self.codes_of)]), return_counts=True)
+        for i, seeds in enumerate(self.codes_of):
+            own = items[np.searchsorted(codes, seeds)] <= FEW_ITEMS
+            if own.mean() < OWN_SHARE:
+                self.enough[i] = np.ceil(COUNTED_SHARE * len(np.unique(seeds)))
+            else:
+                self.codes_of[i], self.places[i] = seeds[own], self.places[i][own]
+        seeds = [np.unique(codes) for codes in self.codes_of]
+        codes = np.concatenate([np.zeros(0, np.int64), *seeds])
+        order = np.argsort(codes, kind="stable")
+        self.seeds, self.holder = codes[order], np.repeat(np.arange(len(seeds)), np.array([len(x) for x in seeds], np.int64))[order]
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """One number for each run of three words; negative where a word is not of the benchmark."""
         a, b, c = words[:-2], words[1:-1], words[2:]
         return np.where((a > 0) & (b > 0) & (c > 0), (a * self.base + b) * self.base + c, -1)
 
+    def candidates(self, codes: np.ndarray) -> np.ndarray:
+        """Items to align with a document that holds these seeds (sorted, each once)."""
+        first, last = (np.searchsorted(self.seeds, codes, side) for side in ("left", "right"))
+        n = last - first
+        rows = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        items, held = np.unique(self.holder[rows], return_counts=True)
+        return items[held >= self.enough[items]]
+
     def copies(self, text: str | None) -> list[dict]:
         """The items that a whole text holds copies of, with the score and the last word's place of the best one."""
         words = self.numbers.of(words_of(text))
-        if len(words) < SEED_WORDS or not len(self.seeds):
+        if len(words) < SEED_WORDS:
+            return [{"item_id": i, "score": 1.0, "last_word": len(words) - 1} for i in self.short.get(tuple(words.tolist()), [])]
+        if not len(self.seeds):
             return []
         codes = self.codes(words)
-        known = np.flatnonzero(codes >= 0)
-        first, last = (np.searchsorted(self.seeds[:, 0], codes[known], side) for side in ("left", "right"))
-        windows: dict[int, list[list[int]]] = {}
-        for at, a, b in zip(known[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist()):
-            for _, i, place in self.seeds[a:b].tolist():
-                length = len(self.items[i])
-                windows.setdefault(i, []).append([max(at - place - length // 4, 0), at - place + length + length // 4])
+        at = np.flatnonzero(codes >= 0)
+        at = at[self.seeds[np.minimum(np.searchsorted(self.seeds, codes[at]), len(self.seeds) - 1)] == codes[at]]
+        at = at[np.argsort(codes[at], kind="stable")]
+        codes = codes[at]
         found = []
-        for i, spans in sorted(windows.items()):
-            length = len(self.items[i])
+        for i in self.candidates(np.unique(codes)).tolist():
+            item, length = self.items[i], len(self.items[i])
+            first, last = (np.searchsorted(codes, self.codes_of[i], side) for side in ("left", "right"))
+            starts = np.unique(np.concatenate([at[a:b] - place for a, b, place in zip(first, last, self.places[i])]))
+            spans = [[max(start - length // 4, 0), start + length + length // 4] for start in starts.tolist()]
             needed = min(max(COPIED_SHARE * length, min(length, LEAST_WORDS)), MOST_WORDS)
-            best = max((score, start + end - 1) for start, stop in merged(spans) for score, end in [alignment(self.items[i], words[start:stop])])
+            best = max((score, start + end - 1) for start, stop in merged(spans) for score, end in [alignment(item, words[start:stop])])
             if best[0] >= needed:
-                found.append({"item_id": self.ids[i], "score": best[0] / length, "last_word": best[1]})
+                found += [{"item_id": item_id, "score": best[0] / length, "last_word": best[1]} for item_id in self.ids[i]]
         return found
 
 
@@ -162,7 +194,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. Columns: doc_id,
     item_id, score (1 for an exact copy), last_word (the place of the copy's last
-    word in the document). Items of fewer than three words are never found.
+    word in the document). An item of one or two words is found where it is the whole
+    document, since any text may hold such words; an item without words never is.
     """
     found = None
     for items in benchmark_blocks(docs, benchmark):

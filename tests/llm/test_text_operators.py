@@ -213,11 +213,11 @@ def test_decontamination_finds_edited_copies(spark):
     edited = [w if i % 5 else "changed" for i, w in enumerate(item)]
     filler = "one two three four five six seven eight nine ten".split() * 30
     texts = [None, "", " ".join(item), " ".join(filler + item + filler), " ".join(filler + edited), " ".join(filler + item[:4] + filler), "over the"]
-    benchmark = spark.createDataFrame([(5, " ".join(item).upper()), (6, None), (7, ""), (8, "hi")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item).upper()), (6, None), (7, ""), (8, "Over the")], "item_id long, text string")
     docs = docs_of(spark, texts)
     found = by_id(decontamination.find_copies(docs, benchmark), "item_id", "score", "last_word")
-    assert found.keys() == {5, 4, 3} and found[5] == (5, 1.0, 14) and found[4] == (5, 1.0, 314)
-    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 2, 6, 7]
+    assert found.keys() == {5, 4, 3, 1} and found[1] == (8, 1.0, 1) and found[5] == (5, 1.0, 14) and found[4] == (5, 1.0, 314)
+    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [2, 6, 7]
     assert decontamination.find_copies(docs, benchmark.limit(0)).count() == 0
 
 
@@ -232,6 +232,27 @@ def test_edited_copies_are_found_beside_many_exact_ones(spark):
     assert found.where("doc_id > 700").count() == sum(aligned) > 280 and found.where("doc_id <= 700").count() == 700
 
 
+def test_a_phrase_that_many_items_share_is_not_aligned_with_each(monkeypatch):
+    """Made-up questions with one beginning, and questions that differ in a single word."""
+    rng = np.random.default_rng(2)
+    phrase = "which of the following is the best answer to this"
+    questions = [f"{phrase} {' '.join(f'w{w}' for w in rng.integers(0, 3000, 12))}" for _ in range(2000)]
+    alike = [f"how much is the sum of all the numbers from one up to number{i}" for i in range(100)]
+    texts = questions + alike + questions[:5]
+    numbers = decontamination.WordNumbers({w for t in texts for w in decontamination.words_of(t)})
+    items = decontamination.BenchmarkItems(list(range(len(texts))), texts, numbers, np.full(len(numbers.number) + 1, 1e-3))
+    aligned, alignment = [], decontamination.alignment
+    monkeypatch.setattr(decontamination, "alignment", lambda *a: aligned.append(1) or alignment(*a))
+    clean = f"so {phrase} question " * 50
+    assert items.copies(clean) == [] and not aligned
+    for i in range(20):
+        words = questions[i].split()
+        words[rng.integers(10, 22)] = words[3] = "edited"
+        assert i in {c["item_id"] for c in items.copies(f"{clean} {' '.join(words)} {clean}")}
+    assert {c["item_id"] for c in items.copies(questions[0])} >= {0, 2100}
+    assert {c["item_id"] for c in items.copies(alike[7])} == set(range(2000, 2100))
+
+
 def test_alignment_equals_plain_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
