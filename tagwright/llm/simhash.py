@@ -24,6 +24,7 @@ BYTES = 8
 SHARED_BYTES = BYTES - MAX_BITS  # that two linked fingerprints have in common at least
 SEED = 42
 BLOCK = 1 << 16  # shingles counted at a time
+MOST_CROWDED = 1000  # fingerprints whose documents are not shuffled
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> bytes:
@@ -101,13 +102,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     component_id. Texts without words share the fingerprint zero and are linked.
     """
     marked = materialize(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
     linked = connected_components(link_fingerprints(distinct.select("fingerprint")))
     linked = linked.withColumnRenamed("node", "fingerprint")
     firsts = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first_doc").alias("group_doc"))
     groups = distinct.join(linked.join(firsts, "root").select("fingerprint", "group_doc"), "fingerprint", "left")
-    component = groups.select("fingerprint", F.coalesce("group_doc", "first_doc").alias("component_id"))
-    return marked.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = materialize(groups.select("fingerprint", "n", F.coalesce("group_doc", "first_doc").alias("component_id")))
+    # Fingerprints with more than a thousandth of all documents are fewer than a thousand. They are broadcast, so that
+    # their documents stay where they are; no other fingerprint is large enough to fill a task.
+    crowded = F.broadcast(component.where(F.col("n") * MOST_CROWDED > marked.count()))
+    spread = marked.join(crowded.select("fingerprint"), "fingerprint", "left_anti").join(component, "fingerprint")
+    return marked.join(crowded, "fingerprint").union(spread).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

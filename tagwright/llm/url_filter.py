@@ -8,6 +8,7 @@ several different soft terms reject the URL.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,7 +82,7 @@ class UrlVocabulary:
             self.terms.make_automaton()
 
     def rejects(self, url: str) -> bool:
-        url, soft = url.lower(), set()
+        url, soft = unquote_plus(url).lower(), set()  # a term may stand between escaped characters, or hold some
         for last, (term, strict) in self.terms.iter(url) if len(self.terms) else ():
             first = last + 1 - len(term)
             if url[first - 1 : first].isalnum() or url[last + 1 : last + 2].isalnum():

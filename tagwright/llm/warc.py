@@ -113,17 +113,19 @@ def write_archives(
 
     ``pages`` needs page_id, url and html; the payload is the html in UTF-8, null
     counting as empty. Of pages with equal payloads of at least ``revisit_bytes``
-    the one with the smallest id is stored and the others refer to it.
+    the one with the smallest id is stored and the others refer to it. Rows that repeat
+    an id each become a record, and every payload is stored.
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keys = materialize(pages.select("page_id", F.octet_length(html).cast("long").alias("bytes"), F.sha1(html).alias("digest")))
     repeated = keys.where(F.col("bytes") >= revisit_bytes).groupBy("digest")
     firsts = repeated.agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = keys.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    revisits = keys.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
     shard, shards = id_ranges(keys, shard_bytes)
 
     # The note that a page is a revisit sorts right before the page itself, so one shuffle brings both together.
-    notes = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to")
+    # It has the payload's digest in place of html, since an id may occur with several payloads.
+    notes = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("html"), "refers_to")
     records = pages.select("page_id", "url", "html", F.lit(None).cast("long").alias("refers_to")).withColumn("is_page", F.lit(1))
     both = records.union(notes.withColumn("is_page", F.lit(0))).withColumn("shard", shard)
     sorted_records = both.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
@@ -132,13 +134,15 @@ def write_archives(
         from pyspark import TaskContext
 
         attempt, done = TaskContext.get().taskAttemptId(), []
-        archive, at, number, noted = None, None, 0, (None, None)
+        archive, at, number, noted, originals = None, None, 0, None, {}
         for batch in batches:
             columns = [batch.column(c) for c in ("shard", "page_id", "url", "html", "refers_to", "is_page")]
             for row in zip(*columns):
                 shard, page_id, url, html, refers_to, is_page = (x.as_py() for x in row)
+                if page_id != noted:
+                    noted, originals = page_id, {}
                 if not is_page:
-                    noted = page_id, refers_to
+                    originals[html] = refers_to
                     continue
                 if archive and (shard != at or archive.bytes >= file_bytes):
                     done.append(archive.close())
@@ -146,8 +150,9 @@ def write_archives(
                 if archive is None:
                     at = shard
                     archive = ArchiveFile(folder, f"pages-{shard:05d}-{number:05d}.warc.gz", attempt)
-                original = noted[1] if noted[0] == page_id else None
-                archive.add(page_id, warc_record(page_id, url, (html or "").encode(), original, date))
+                payload = (html or "").encode()
+                original = originals.get(hashlib.sha1(payload).hexdigest()) if originals else None
+                archive.add(page_id, warc_record(page_id, url, payload, original, date))
         if archive:
             done.append(archive.close())
         if done:

@@ -92,6 +92,7 @@ def test_url_rules_and_terms(spark):
         "x://b.net/fr/#a": ("b.net", "/fr/", "net/fr/", "block"), "http://b.org/xxx/1": ("b.org", "/xxx/1", None, "block"),
         "http://b.org/sussex/poker": ("b.org", "/sussex/poker", None, "allow"), "http://b.org/poker-poker": ("b.org", "/poker-poker", None, "allow"),
         "http://casino.b.org/free": ("casino.b.org", "/free", None, "block"),
+        "http://b.org/?free%20casino": ("b.org", "/", None, "block"), "http://b.org/%78xx": ("b.org", "/%78xx", None, "block"),
     }
     pages = spark.createDataFrame([(u, "old") for u in cases], "url string, host string")
     got = {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, url_filter.PAGE_RULES).collect()}
@@ -178,7 +179,9 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)).to_bytes(8, "big")
 
 
-def test_simhash_and_its_groups(spark):
+@pytest.mark.parametrize("most_crowded", [1000, 4])
+def test_simhash_and_its_groups(spark, monkeypatch, most_crowded):
+    monkeypatch.setattr(simhash, "MOST_CROWDED", most_crowded)
     words = [f"w{i}" for i in range(60)]
     texts = [None, "", "ONE", "one", "É é", *ODD_TEXTS[4:], *(" ".join(words[:i] + ["x"] + words[i + 1 :]) for i in range(60)), " ".join(words)]
     assert [simhash.fingerprint(t) for t in texts] == [plain_fingerprint(t) for t in texts]
@@ -331,3 +334,11 @@ def test_threshold_search_equals_full_search(spark, monkeypatch):
         order = sorted((i for i in range(300) if i != q), key=lambda i: (-int(whole[i] @ whole[q]), i))[:10]
         want |= {(q, n): (i, int(whole[i] @ whole[q])) for n, i in enumerate(order, 1)}
     assert got == want
+
+
+def test_archives_keep_every_payload_of_a_repeated_id(spark):
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other"), (2, "u", "third"), (3, "u", "third"), (4, "u", "new"), (4, "u", "new")]
+    folder = warc.new_folder(spark, "repeated-ids")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = sorted((r["page_id"], bytes(r["payload"] or b"").decode(), r["refers_to"] or 0) for r in warc.read_archives(spark, folder).collect())
+    assert got == [(1, "same", 0), (2, "", 1), (2, "other", 0), (2, "third", 0), (3, "", 2), (4, "new", 0), (4, "new", 0)]
