@@ -25,6 +25,7 @@ from tagwright.sources.tables import FACT_MEASURES, scan_facts
 
 METRIC_SCHEMA = "entity_id bigint, name string, value string"
 TAG_SCHEMA = "entity_id bigint, tag_name string, tag_value string, status string"
+BATCH_BYTES = 4 << 30  # of fact files in a batch
 DEDUPE_COLUMNS = ("statt_dt", "gu_indv_id", "prod_grp_id", "statt_indx_id", "data_dt", "day_indx_val")
 
 
@@ -54,14 +55,18 @@ class TagCountStores:
 
 
 def fact_stream(
-    spark: SparkSession, folder: str, schema, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw facts read as a stream of the Parquet files in ``folder``, whatever their names."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Raw facts read as a stream of the Parquet files in ``folder``, whatever their names.
+
+    Every batch updates the stored tables, so a batch takes files up to ``BATCH_BYTES`` and
+    not a fixed number of them, unless ``files_per_batch`` says so. A backlog of many
+    small files is then caught up in few batches.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _upsert_into(store: S.ChangeStore) -> Callable[[DataFrame, int], None]:

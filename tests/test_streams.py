@@ -44,6 +44,15 @@ def test_stream_dedupe_equals_batch(spark, sf001, landing):
     assert rows(got, *ST.DEDUPE_COLUMNS) == rows(want, *ST.DEDUPE_COLUMNS)
 
 
+def test_many_small_files_arrive_in_one_batch(spark, landing):
+    folder, schema = landing
+    batches = []
+    stream = ST.fact_stream(spark, folder, schema).writeStream.foreachBatch(lambda batch, number: batches.append(number))
+    checkpoint = S.new_folder(spark, "test-small-files")
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    assert batches == [0]
+
+
 def test_stream_bitmaps_equal_batch(spark, sf001):
     tags = jobs.assign_tags(spark, sf001)
     root = S.new_folder(spark, "test-stream-bits")
