@@ -35,6 +35,13 @@ def test_stream_metrics_equal_batch(spark, sf001, landing):
     assert rows(again, "entity_id", "name", "value") == rows(got, "entity_id", "name", "value")
 
 
+def test_small_files_update_the_metrics_once(spark, sf001, landing):
+    folder, schema = landing
+    run, store = Run.from_folder(spark, sf001), ST.metric_store(spark, S.new_folder(spark, "test-small-metrics"))
+    ST.stream_fact_metrics(ST.fact_stream(spark, folder, schema), run.resolved("0", "2000"), "2026-12-28", store, f"{store.root}/cp", run.hint)
+    assert len(store.log.read()) == 1
+
+
 def test_stream_dedupe_equals_batch(spark, sf001, landing):
     folder, schema = landing
     root = S.new_folder(spark, "test-stream-dedupe")
