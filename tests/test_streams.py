@@ -60,6 +60,13 @@ def test_many_small_files_arrive_in_one_batch(spark, landing):
     assert batches == [0]
 
 
+def test_small_files_update_the_facts_once(spark, landing):
+    folder, schema = landing
+    store = ST.FactVersionStore(spark, S.new_folder(spark, "test-small-facts"))
+    ST.stream_dedupe_facts(ST.fact_stream(spark, folder, schema), store, f"{store.root}/cp")
+    assert len(store.log.read()) == 1
+
+
 def test_stream_bitmaps_equal_batch(spark, sf001):
     tags = jobs.assign_tags(spark, sf001)
     root = S.new_folder(spark, "test-stream-bits")
