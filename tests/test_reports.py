@@ -112,3 +112,8 @@ def test_top_k_with_one_hot_group(spark):
     got = rows(top, "name", "rank", "entity_id")
     hot = sorted(((i % 97, i) for i in range(4990)), key=lambda t: (-t[0], t[1]))[:3]
     assert [r for r in got if r[0] == "hot"] == [("hot", k + 1, e) for k, (_, e) in enumerate(hot)]
+
+
+def test_tags_of_many_dates_keep_all_partitions(spark, sf001):
+    tags = D.tags_by_date(D.Run.from_folder(spark, sf001), "0", "2000", "2026-12-27", "2026-12-28")
+    assert tags.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
