@@ -1,8 +1,7 @@
 """Score documents by cross-entropy difference between a target and a background language model.
 
 Both are bigram models with the same vocabulary and smoothing. The background model
-counts every document, the target model a bounded sample of the documents labelled
-as good. A document's score is its loss per token under the target model less that
+counts every document, the target model every document labelled as good. A document's score is its loss per token under the target model less that
 under the background model: the lower, the more it reads like the target.
 
 Every token and every pair of tokens is counted under its own text, so the models
@@ -24,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tagwright.llm.common import materialize, read_table
+from tagwright.llm.common import materialize_alone, read_table
 
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 SMOOTHING = 50.0  # occurrences that the single-token model weighs in a pair's probability
-TARGET_DOCS = 20_000  # labelled documents that the target model is trained on, on average
 BLOCK_CHARS = 1 << 24  # of text in a block of documents, and about as many for each part of the counts
 BEFORE = ""  # stands before the first token of each text
 
@@ -178,14 +176,15 @@ def score_block(blocks: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def entropy_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Score ``docs`` (doc_id, text) by models of all of them and of those in ``target_ids`` (doc_id; a bounded set).
+    """Score ``docs`` (doc_id, text) by models of all of them and of those in ``target_ids`` (doc_id).
 
     Columns: doc_id, n_tokens, and target_loss, background_loss and score in nats
     per token, which are null if a text has no token.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(target_ids.select("doc_id", F.lit(True).alias("_target")).distinct()), "doc_id", "left")
+    targets = target_ids.select("doc_id", F.lit(True).alias("_target")).distinct()
+    marked = docs.select("doc_id", "text").join(targets.hint("shuffle_hash"), "doc_id", "left")  # texts are not sorted for this
     parts = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    numbered = materialize(number_documents(marked, parts))
+    numbered = materialize_alone(number_documents(marked, parts))
     asked = numbered.where("part is not null").select("block", "part", "n", "keys", "counts")
     answers = asked.groupBy("part").applyInArrow(add_up, "block long, part int, totals binary, kinds long, target long, background long")
     blocks = numbered.where("part is null").select("block", "keys", "counts", "ids", "sizes")
@@ -202,5 +201,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return entropy_differences(docs, good.where(draw < TARGET_DOCS / max(good.count(), 1)))
+    return entropy_differences(docs, good)

@@ -277,6 +277,13 @@ def test_cross_entropy_difference_prefers_the_target(spark, sf001):
     assert lm_selection.entropy_differences(odd.limit(0), odd.select("doc_id")).count() == 0
 
 
+def test_every_good_document_is_in_the_target_model(spark, tmp_path):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word w"), F.col("id") % 500).alias("text"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    assert lm_selection.document_scores(spark, str(tmp_path)).where("score <> 0").count() == 0
+
+
 def test_losses_equal_exact_counts_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(lm_selection, "BLOCK_CHARS", 9000)
     rng = np.random.default_rng(3)
