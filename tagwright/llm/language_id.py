@@ -102,9 +102,9 @@ def excess(text: Column, bits: Column) -> Column:
 
 
 def length_limits(labelled: DataFrame, models: LanguageModels) -> dict[str, float]:
-    """The most bits per byte that text of each language takes, by labelled documents that ``models`` was not trained on."""
-    sample = sample_by_language(labelled, SAMPLE_DOCS)
-    found = sample.select("model", "text", predict_language(labelled.sparkSession, F.col("text"), models).alias("found"))
+    """The most bits per byte that text of each language takes, by all of ``labelled``, which ``models`` was not trained on."""
+    known = labelled.where(F.col("lang").isin(models.languages) & (F.length("text") > 0)).select(F.col("lang").alias("model"), "text")
+    found = known.select("model", "text", predict_language(labelled.sparkSession, F.col("text"), models).alias("found"))
     right = found.where("found.lang = model").groupBy("model")
     most = right.agg(F.percentile_approx(excess(F.col("text"), F.col("found.bits")), F.lit(LIMIT_QUANTILE), F.lit(10_000)).alias("most"))
     return {row["model"]: row["most"] for row in most.collect()}

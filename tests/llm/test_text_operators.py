@@ -284,6 +284,13 @@ def test_every_good_document_is_in_the_target_model(spark, tmp_path):
     assert lm_selection.document_scores(spark, str(tmp_path)).where("score <> 0").count() == 0
 
 
+def test_length_limits_use_all_documents(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    models = language_id.learn_languages(docs)
+    monkeypatch.setattr(language_id, "SAMPLE_DOCS", 0)
+    assert set(language_id.length_limits(docs, models)) == set(models.languages)
+
+
 def test_losses_equal_exact_counts_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(lm_selection, "BLOCK_CHARS", 9000)
     rng = np.random.default_rng(3)
