@@ -122,3 +122,8 @@ def test_tags_of_many_dates_keep_all_partitions(spark, sf001):
 def test_pooled_tags_keep_all_partitions(spark, sf001):
     tags = jobs._dated_tags(spark, sf001, "2026-12-27", "2026-12-28", "2000")
     assert tags.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_metrics_of_many_dates_keep_all_partitions(spark, sf001):
+    metrics = D.metric_set(D.Run.from_folder(spark, sf001), "0", "2000", "2026-12-27", "2026-12-28")
+    assert metrics.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
