@@ -1,12 +1,12 @@
 """Removes passages that an earlier document already has, byte by byte.
 
 A passage counts from 50 bytes on. Each 50-byte string belongs to the seed in it whose
-hash is smallest, so equal strings have equal seeds wherever they stand. Texts are cut
-into runs of neighbouring strings with one seed, and the runs are dealt by seed to
-shards of bounded size. A shard drops seeds that only one document has and sorts the
-strings of the others with suffix arrays; common prefixes of neighbours then tell which
-strings are equal. If one seed has more runs than an array holds, they are sorted in
-blocks that are merged by binary search.
+hash is smallest, so equal strings have equal seeds wherever they stand. The seeds alone
+are compared first. Texts are then cut into runs of neighbouring strings with one seed,
+and runs whose seed several documents have are dealt by seed to shards of bounded size.
+A shard sorts their strings with suffix arrays; common prefixes of neighbours then tell
+which strings are equal. If one seed has more runs than an array holds, they are sorted
+in blocks that are merged by binary search.
 """
 
 from __future__ import annotations
@@ -25,14 +25,19 @@ PASSAGE = 50
 SEED = 16
 SLICE = 1 << 21  # bytes of text looked at together
 RUN_STARTS = 64  # strings in a run at most
-SHARD_BYTES = 1 << 23  # bytes of text for each shard
-FAN_OUT = 1024  # packages that one task makes from a slice; more shards are reached in several steps
+UNIT_BYTES = 1 << 24  # bytes of text whose runs are cut and dealt together
+SEED_SHARD_BYTES = 1 << 26  # bytes of text whose seeds are compared together
+SEED_BITS = 40  # bits of a seed that are compared first; a chance match only costs the sorting of its runs
+SHARD_BYTES = 1 << 23  # bytes of runs for each shard
+FAN_OUT = 4096  # packages that one task makes from a unit; more shards are reached in several steps
 BLOCK_BYTES = 1 << 18  # bytes of runs in one suffix array
 GAP = 8  # zeros behind each run in a suffix array
 LAST_ID = (1 << 63) - 1
+RUN_BYTES = 67  # bytes of a run on average: 18 strings of 50 bytes that begin side by side
 RUNS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.int64()), ("start", pa.int64()), ("starts", pa.int64()), ("text", pa.binary()),
 ])
+NO_PACKAGES = pa.table({"shard": pa.array([], pa.int64()), "runs": pa.array([], pa.binary())})
 CUT_OUT = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 
 
@@ -60,11 +65,10 @@ def seeds_of(texts: pa.Array) -> np.ndarray:
     return seeds
 
 
-def cut_runs(ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """The runs of some documents' texts, a slice at a time, with the numbers that deal them to shards.
+def seed_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The runs of neighbouring strings with one seed, a slice of the texts at a time.
 
-    These are the seeds. A run that an earlier document of the slice has too needs no
-    search, as all of it is to go; it is passed on without its text, to any shard.
+    Gives where the slice begins, its bytes, and for each run its start in the slice, its number of strings and its seed.
     """
     for begin in range(0, len(data) - PASSAGE + 1, SLICE):
         part = data[begin : begin + SLICE + PASSAGE - 1]
@@ -80,6 +84,46 @@ def cut_runs(ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.n
         starts = np.concatenate([[0], new])
         lengths = np.diff(starts, append=len(least))
         starts, lengths = starts[inside[starts]], lengths[inside[starts]]
+        yield begin, part, starts, lengths, least[starts]
+
+
+def short_seeds(seeds: np.ndarray) -> np.ndarray:
+    return seeds >> np.uint64(64 - SEED_BITS)
+
+
+def seeds_by_unit(units: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The short seeds of some texts, a slice at a time, with the numbers that deal them to shards.
+
+    A seed is given once for each text, with the text's unit and whether another text of the
+    slice has it. These are shared already: only the first goes where all equal seeds meet.
+    """
+    for begin, _, starts, _, seeds in seed_runs(data, offsets):
+        row, seeds = np.searchsorted(offsets, begin + starts, "right") - 1, short_seeds(seeds)
+        order = np.lexsort([row, seeds])
+        row, seeds = row[order], seeds[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (seeds[1:] != seeds[:-1]))[: len(row)]
+        unit, seeds = units[row[new]], seeds[new]
+        same = seeds[1:] == seeds[:-1]
+        again, ahead = np.append(False, same)[: len(seeds)], np.append(same, False)[: len(seeds)]
+        dealt_by = np.where(again, unit.astype(np.uint64), seeds)
+        by_unit = np.argsort(unit, kind="stable")  # packages are smaller for it
+        yield pa.table({"unit": unit, "seed": seeds, "shared": again | ahead}).take(by_unit), dealt_by[by_unit]
+
+
+def cut_runs(
+    ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.ndarray, shared: np.ndarray | None = None
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The runs of some documents' texts, a slice at a time, with the numbers that deal them to shards.
+
+    These are the seeds. With ``shared``, some short seeds in ascending order, only runs with
+    one of these are cut. A run that an earlier document of the slice has too needs no
+    search, as all of it is to go; it is passed on without its text, to any shard.
+    """
+    for begin, part, starts, lengths, seeds in seed_runs(data, offsets):
+        if shared is not None:
+            short = short_seeds(seeds)
+            wanted = shared[np.minimum(np.searchsorted(shared, short), len(shared) - 1)] == short
+            starts, lengths, seeds = starts[wanted], lengths[wanted], seeds[wanted]
         pieces = -(-lengths // RUN_STARTS)
         before = RUN_STARTS * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
         starts, lengths = np.repeat(starts, pieces) + before, np.minimum(np.repeat(lengths, pieces) - before, RUN_STARTS)
@@ -91,7 +135,7 @@ def cut_runs(ids: np.ndarray, marks: np.ndarray, data: np.ndarray, offsets: np.n
         known = ids[row] > first_ids(texts, ids[row])
         texts = pc.if_else(pa.array(known), pa.scalar(None, pa.binary()), texts)
         runs = pa.table([ids[row], marks[row], begin + starts - offsets[row], lengths, texts], RUNS)
-        yield runs, np.where(known, marks[row].astype(np.uint64), least[starts])
+        yield runs, np.where(known, marks[row].astype(np.uint64), np.repeat(seeds, pieces))
 
 
 def first_ids(texts: pa.Array, ids: np.ndarray) -> np.ndarray:
@@ -103,21 +147,21 @@ def first_ids(texts: pa.Array, ids: np.ndarray) -> np.ndarray:
 
 
 def packed(runs: pa.Table, dealt_by: np.ndarray, shards: int, step: int) -> pa.RecordBatch:
-    """Compressed packages of runs, one for each group of ``step`` shards."""
+    """Compressed packages of runs, or of seeds, one for each group of ``step`` shards."""
     group = dealt_by % np.uint64(shards) // np.uint64(step)
     order = np.argsort(group, kind="stable")
     groups, firsts = np.unique(group[order], return_index=True)
     runs, packages = runs.take(order), []
     for a, b in zip(firsts, [*firsts[1:], len(runs)]):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, RUNS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+        with pa.ipc.new_stream(sink, runs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
             out.write_table(runs.slice(a, b - a).combine_chunks())
         packages.append(sink.getvalue().to_pybytes())
     return pa.record_batch({"shard": groups.astype(np.int64) * step, "runs": pa.array(packages, pa.binary())})
 
 
-def unpacked(packages: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
-    for package in packages.column("runs"):
+def unpacked(packages: pa.Table | pa.RecordBatch, column: str = "runs") -> Iterator[pa.Table]:
+    for package in packages.column(column):
         yield pa.ipc.open_stream(package.as_buffer()).read_all()
 
 
@@ -206,17 +250,24 @@ def earliest_owners(texts: pa.Array, owners: np.ndarray) -> np.ndarray:
     return np.concatenate([least[np.searchsorted(strings, found)][number] for found, number in blocks])
 
 
+def shared_seeds(packages: pa.Table, units: int) -> pa.Table:
+    """The seeds of this shard that several texts have, in a package for each unit where they occur."""
+    seeds = pa.concat_tables(unpacked(packages))
+    unit, seed, shared = (seeds.column(c).to_numpy() for c in ("unit", "seed", "shared"))
+    order = np.lexsort([unit, seed])
+    unit, seed, shared = unit[order], seed[order], shared[order]
+    same = seed[1:] == seed[:-1]
+    shared = shared | np.append(False, same) | np.append(same, False)
+    unit, seed = unit[shared], seed[shared]
+    new = np.append(True, (unit[1:] != unit[:-1]) | (seed[1:] != seed[:-1]))[: len(unit)]
+    made = packed(pa.table({"seed": seed[new]}), unit[new].astype(np.uint64), units, 1)
+    sizes = np.bincount(unit[new], minlength=units)[made.column("shard").to_numpy()]
+    return pa.table([made.column("shard"), pa.array(sizes, pa.int64()), made.column("runs")], ["unit", "seeds", "package"])
+
+
 def repeats_in_shard(packages: pa.Table) -> pa.Table:
     """The spans of each document that an earlier one has, as far as their runs are in this shard."""
-    # Packages are opened one at a time, first for the seeds, then for the runs whose seed several documents have.
-    opened = [(seeds_of(runs.column("text").combine_chunks()), runs.column("doc_id").to_numpy().copy()) for runs in unpacked(packages)]
-    seeds, ids = (np.concatenate(c) for c in zip(*opened))
-    by_seed = np.argsort(seeds, kind="stable")
-    firsts = np.flatnonzero(np.append(True, np.diff(seeds[by_seed]) > 0))
-    several = np.minimum.reduceat(ids[by_seed], firsts) < np.maximum.reduceat(ids[by_seed], firsts)
-    shared = seeds[by_seed[firsts[several]]]
-    kept = [runs.filter(pa.array(np.isin(of, shared) | (of == 0))) for runs, (of, _) in zip(unpacked(packages), opened)]
-    runs, spans = pa.concat_tables(kept), []
+    runs, spans = pa.concat_tables(unpacked(packages)), []
 
     def whole(which: np.ndarray) -> None:
         gone = runs.filter(pa.array(which))
@@ -277,18 +328,39 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has doc_id, mark (to tell texts of one id apart) and text, none null.
     Columns: doc_id, mark, start, end.
     """
+    texts = texts.where(F.octet_length("text") >= PASSAGE)
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards, step = max(-(-size // SHARD_BYTES), 1), 1
-    while step * FAN_OUT < shards:
-        step *= FAN_OUT
+    units, seed_shards = (max(-(-size // most), 1) for most in (UNIT_BYTES, SEED_SHARD_BYTES))
+    texts = texts.select("doc_id", "mark", "text", F.pmod(F.xxhash64("doc_id", "mark"), F.lit(units)).alias("unit"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
-            for runs, dealt_by in cut_runs(ids, marks, *utf8_bytes(batch.column("text"))):
-                yield packed(runs, dealt_by, shards, step)
+            for found, dealt_by in seeds_by_unit(batch.column("unit").to_numpy(), *utf8_bytes(batch.column("text"))):
+                yield packed(found, dealt_by, seed_shards, 1)
+
+    def compare(packages: pa.Table) -> pa.Table:
+        return shared_seeds(packages, units)
+
+    shared = texts.select("unit", "text").mapInArrow(seeds, "shard long, runs binary")
+    shared = materialize_alone(shared.groupBy("shard").applyInArrow(compare, "unit long, seeds long, package binary"))
+    found = shared.agg(F.sum("seeds")).first()[0] or 0
+    shards, step = max(-(-found * RUN_BYTES // SHARD_BYTES), 1), 1
+    while step * FAN_OUT < shards:
+        step *= FAN_OUT
 
-    packages = texts.select("doc_id", "mark", "text").mapInArrow(cut, "shard long, runs binary")
+    def cut(texts: pa.Table, packages: pa.Table) -> pa.Table:
+        wanted = [table.column("seed").to_numpy() for table in unpacked(packages, "package")]
+        if not wanted or not len(texts):
+            return NO_PACKAGES
+        ids, marks = texts.column("doc_id").to_numpy(), texts.column("mark").to_numpy()
+        data, offsets = utf8_bytes(texts.column("text").cast(pa.large_string()).combine_chunks())
+        parts = list(cut_runs(ids, marks, data, offsets, np.sort(np.concatenate(wanted))))
+        if not parts:
+            return NO_PACKAGES
+        runs, dealt_by = zip(*parts)
+        return pa.Table.from_batches([packed(pa.concat_tables(runs), np.concatenate(dealt_by), shards, step)])
+
+    packages = texts.groupBy("unit").cogroup(shared.groupBy("unit")).applyInArrow(cut, "shard long, runs binary")
     while step > 1:
         step //= FAN_OUT
 

@@ -91,3 +91,19 @@ def test_small_slices_runs_and_merged_blocks(monkeypatch):
         own = [{"start": s["start"], "end": s["end"]} for s in spans if s["doc_id"] == doc_id]
         found = rp.take_out((text or "").encode(), own)
         assert [([[s["start"], s["end"]] for s in found["removed"]], found["kept"])] == expected[doc_id]
+
+
+def test_only_runs_that_several_documents_share_are_dealt():
+    draw = random.Random(5)
+    passage, *own = ("".join(draw.choices("abcdefgh ", k=n)) for n in (200, 5000, 5000, 5000))
+    texts = [own[0] + passage, passage + own[1], own[2]]  # made up for the test
+    units, ids = np.array([0, 1, 1]), np.arange(3)
+    data, offsets = rp.utf8_bytes(pa.array(texts))
+    packages = pa.Table.from_batches([rp.packed(*seeds, 1, 1) for seeds in rp.seeds_by_unit(units, data, offsets)])
+    by_unit = {r["unit"]: r["package"] for r in rp.shared_seeds(packages, 2).to_pylist()}
+    assert set(by_unit) == {0, 1}
+    shared = np.sort(pa.ipc.open_stream(by_unit[1]).read_all().column("seed").to_numpy())
+    runs = pa.concat_tables([runs for runs, _ in rp.cut_runs(ids, ids, data, offsets, shared)])
+    assert set(runs.column("doc_id").to_pylist()) == {0, 1}
+    strings = sum(s for s, i in zip(runs.column("starts").to_pylist(), runs.column("doc_id").to_pylist()) if i == 1)
+    assert 151 <= strings < 300
