@@ -187,6 +187,7 @@ def entropy_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     numbered = materialize_alone(number_documents(marked, parts))
     asked = numbered.where("part is not null").select("block", "part", "n", "keys", "counts")
     answers = asked.groupBy("part").applyInArrow(add_up, "block long, part int, totals binary, kinds long, target long, background long")
+    answers = materialize_alone(answers)  # the questions are far larger and need not stay on disk beside the blocks
     blocks = numbered.where("part is null").select("block", "keys", "counts", "ids", "sizes")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -356,3 +356,11 @@ def test_archives_keep_every_payload_of_a_repeated_id(spark):
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
     got = sorted((r["page_id"], bytes(r["payload"] or b"").decode(), r["refers_to"] or 0) for r in warc.read_archives(spark, folder).collect())
     assert got == [(1, "same", 0), (2, "", 1), (2, "other", 0), (2, "third", 0), (3, "", 2), (4, "new", 0), (4, "new", 0)]
+
+
+def test_questions_to_the_counts_are_not_kept_beside_the_blocks(spark, monkeypatch):
+    alone, written = lm_selection.materialize_alone, []
+    monkeypatch.setattr(lm_selection, "materialize_alone", lambda df: written.append(df.columns) or alone(df))
+    docs = spark.createDataFrame([(1, "one two"), (2, "two three")], "doc_id long, text string")
+    assert lm_selection.entropy_differences(docs, docs.where("doc_id = 1")).count() == 2
+    assert any("totals" in columns for columns in written)
