@@ -1,12 +1,17 @@
 """Cells, bitmaps, stores and batched export."""
 
+import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
+from tagwright.operators import profiles as P
 from tagwright.operators import sinks as S
+from tagwright.operators import tags as T
+from tagwright.plans import daily as D
 
 
 def test_row_key_is_big_endian_hex(spark):
@@ -72,3 +77,18 @@ def test_export_writes_every_cell_once(spark):
     assert written.count() == 2000
     assert written.select("row_key", "qualifier").distinct().count() == 2000
     assert len([f for f in os.listdir(target.replace("file:", "")) if f.endswith(".parquet")]) >= 3
+
+
+def test_rows_are_sorted_by_what_tells_customers_apart(spark, tmp_path):
+    long = "run_segment string, as_of date, entity_id bigint, name string, value string"
+    day = dt.date(2026, 12, 28)
+    metrics = spark.createDataFrame([("2000", day, 1, "n", "v")], long)
+    merged = P.merge_metrics(metrics, metrics.drop("as_of").withColumn("priority", F.lit(2)), [day])
+    tags = T.assign_tags(merged.selectExpr("*", "name as tag_name", "value as tag_value", "'ok' as status"))
+    cells = D.cells_later_wins(merged, "name", "value", "run_segment")
+    store = S.CellStore(spark, f"{tmp_path}/cells")
+    cell = spark.createDataFrame([("000000000000000A", "cf", "q", "v")], S.CELL_SCHEMA)
+    store.upsert(cell)
+    for df, first in (merged, "entity_id"), (tags, "entity_id"), (cells, "entity_id"), (store.upsert(cell), "substring"):
+        orders = re.findall(r"Sort \[(\w+)", df._jdf.queryExecution().executedPlan().toString())
+        assert orders and all(order in (first, "_groupingexpression") for order in orders)
