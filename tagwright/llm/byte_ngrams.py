@@ -33,14 +33,11 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
             for model in table.column("model").unique().to_pylist():
                 own = table.filter(pa.compute.equal(table.column("model"), model)).column("text").combine_chunks()
                 data, starts = utf8_bytes(own)
-                left = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(data))
-                codes = np.zeros(len(data), np.int64)
-                for size in range(1, order + 1):
-                    codes = codes[: len(data) - size + 1] << 8 | data[size - 1 :]
-                    grams, n = np.unique(codes[left[: len(codes)] >= size], return_counts=True)
-                    yield pa.RecordBatch.from_pydict(
-                        {"model": pa.array([model] * len(grams), pa.string()), "size": np.full(len(grams), size, np.int32), "gram": grams, "n": n}
-                    )
+                for a in range(0, len(data), BLOCK):
+                    for size, grams, n in block_ngrams(data, starts, a, min(a + BLOCK, len(data)), order):
+                        yield pa.RecordBatch.from_pydict(
+                            {"model": pa.array([model] * len(grams), pa.string()), "size": np.full(len(grams), size, np.int32), "gram": grams, "n": n}
+                        )
 
     counted = texts.select("model", "text").where("model is not null").mapInArrow(
         count, "model string, size int, gram long, n long"
@@ -48,8 +45,34 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("model", "size", "gram").agg(F.sum("n").alias("n"))
 
 
+def block_ngrams(data: np.ndarray, starts: np.ndarray, a: int, b: int, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Size, n-grams and counts of those that begin at positions ``a`` to ``b``, longest first.
+
+    Only the longest are sorted: shorter ones are their beginnings, and what stands at the end of a text.
+    """
+    ends = starts[1:]
+    whole = np.ones(b - a, bool)
+    codes = np.zeros(b - a, np.int64)
+    for i in range(order):
+        ahead = data[a + i : b + i]
+        codes = codes << 8
+        codes[: len(ahead)] |= ahead
+        if i:  # an n-gram that begins here would run into the next text
+            over = ends - i
+            whole[over[(over >= np.maximum(starts[:-1], a)) & (over < b)] - a] = False
+    grams, n = np.unique(codes[whole], return_counts=True)
+    for size in range(order, 0, -1):
+        if size < order:
+            last = ends - size
+            last = last[(last >= np.maximum(starts[:-1], a)) & (last < b)]
+            begin = np.concatenate([grams >> 8, codes[last - a] >> 8 * (order - size)])
+            grams, row = np.unique(begin, return_inverse=True)
+            n = np.bincount(row, np.concatenate([n, np.ones(len(last))]), len(grams)).astype(np.int64)
+        yield size, grams, n
+
+
 class NgramCounts:
-    """Counts of a bounded training sample as arrays: per size the sorted n-grams, and a column of counts per model."""
+    """Counts of training text as arrays: per size the sorted n-grams, and a column of counts per model."""
 
     def __init__(self, counts: DataFrame, order: int):
         table = counts.toArrow()
@@ -93,12 +116,11 @@ class ByteTree:
 
     def __init__(self, counts: NgramCounts, cost: list[np.ndarray], escape: list[np.ndarray]):
         self.order = order = len(counts.grams) - 1
-        seen = counts.grams[1]
-        self.symbol = np.zeros(256, np.int32)
-        self.symbol[seen] = np.arange(1, len(seen) + 1)
-        self.width = len(seen) + 1
         first = np.cumsum([1, *map(len, counts.grams)])  # node 0 is the dead end, node 1 the root
-        self.step = np.zeros(first[order] * self.width, np.int32)
+        # The nodes after a context have successive numbers. Four words of 64 bits tell which bytes
+        # may follow it, and with each word goes the node of its first byte.
+        self.follow = np.zeros(first[order] * 4, np.uint64)
+        self.node = np.zeros(first[order] * 4, np.int32)
         models = cost[0].shape[1]
         self.path = np.zeros((first[-1], models))  # summed weights from the root to each node
         self.leave = np.zeros((first[-1], models))
@@ -106,7 +128,12 @@ class ByteTree:
         for k in range(1, order + 1):
             context, suffix = counts.context(k), counts.suffix(k)
             nodes = first[k] + np.arange(len(context))
-            self.step[(first[k - 1] + context) * self.width + self.symbol[counts.grams[k] & 255]] = nodes
+            if len(nodes):
+                byte = counts.grams[k] & 255
+                word = (first[k - 1] + context) * 4 + (byte >> 6)
+                begin = np.flatnonzero(np.diff(word, prepend=-1))
+                self.follow[word[begin]] = np.bitwise_or.reduceat(np.uint64(1) << (byte & 63).astype(np.uint64), begin)
+                self.node[word[begin]] = nodes[begin]
             if k < order:
                 self.leave[nodes] = escape[k]
             weight = cost[k] - escape[k - 1][context] - cost[k - 1][suffix] + self.leave[nodes]
@@ -120,13 +147,15 @@ class ByteTree:
         begin = starts[filled]
         for a in range(0, len(data), BLOCK):
             b = min(a + BLOCK, len(data))
-            symbols = np.zeros(b - a + self.order, np.int32)
-            ahead = self.symbol[data[a : b + self.order]]
-            symbols[: len(ahead)] = ahead
+            ahead = np.zeros(b - a + self.order, np.uint8)
+            ahead[: len(data) - a] = data[a : b + self.order]
+            word, bit = (ahead >> 6).astype(np.int32), np.uint64(1) << (ahead & 63).astype(np.uint64)
             node = np.ones(b - a, np.int32)
             deepest = node
             for k in range(1, self.order + 1):
-                node = self.step[node * self.width + symbols[k - 1 : k - 1 + b - a]]
+                at, own = node * 4 + word[k - 1 : k - 1 + b - a], bit[k - 1 : k - 1 + b - a]
+                follow = self.follow[at]
+                node = np.where(follow & own, self.node[at] + np.bitwise_count(follow & (own - np.uint64(1))), 0)
                 if k > 1:
                     over = ends - (k - 1)  # an n-gram that begins here would run into the next text
                     node[over[(over >= a) & (over < b)] - a] = 0

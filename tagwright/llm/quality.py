@@ -1,9 +1,9 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over bytes. It is trained
-on a bounded sample of the documents labelled as good. Perplexity thresholds are
-set per language, at the quantile of the trusted documents that it was not trained
-on which best tells them from the documents labelled as bad.
+The model is an interpolated modified Kneser-Ney model over bytes, trained on all
+documents labelled as good. Perplexity thresholds are set per language, at the
+quantile of the trusted documents which best tells them from the documents labelled
+as bad. For that, each half of the trusted documents is read with a model of the other.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from tagwright.llm.byte_ngrams import ByteTree, NgramCounts, count_ngrams, sum_b
 from tagwright.llm.common import materialize, read_table, utf8_bytes
 
 ORDER = 4  # the byte predicted and up to three before it
-SAMPLE_DOCS = 3000  # trusted documents that the model is trained on, on average
-SAMPLE_CHARS = 50_000  # longer documents are not used for training
 QUANTILES = [0.98, 0.985, 0.99, 0.995, 0.999]  # of the trusted documents of a language that may pass
 PRIOR_BYTES = 200  # bytes of average text that every document is taken to have besides its own
+BROADCAST_IDS = 20_000_000  # up to so many trusted ids are sent to the texts; beyond, the texts are shuffled to them
 MAX_LANGUAGES = 200  # with thresholds of their own; others share the overall one
 
 
@@ -37,17 +36,18 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 
 class KneserNey:
-    """Costs in nats per byte of an interpolated modified Kneser-Ney model."""
+    """Costs in nats per byte of interpolated modified Kneser-Ney models, one for each column of counts."""
 
     def __init__(self, counts: NgramCounts):
         order = len(counts.grams) - 1
-        chance, cost, escape = np.full((1, 1), 1 / 256), [np.full((1, 1), np.log(256))], []
+        models = counts.counts[0].shape[1]
+        chance, cost, escape = np.full((1, models), 1 / 256), [np.full((1, models), np.log(256))], []
         for k in range(1, order + 1):
             n = counts.counts[k]
             if k < order:  # shorter n-grams count the different bytes before them, not their occurrences
-                n = np.bincount(counts.suffix(k + 1), minlength=len(n))[:, None].astype(float)
+                n = sum_by(counts.suffix(k + 1), (counts.counts[k + 1] > 0) * 1.0, len(n))
             context, contexts = counts.context(k), len(counts.grams[k - 1])
-            less = discounts(n)[np.minimum(n, 3).astype(int)]
+            less = np.column_stack([discounts(own)[np.minimum(own, 3).astype(int)] for own in n.T])
             total, taken = sum_by(context, n, contexts), sum_by(context, less, contexts)
             rest = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
             chance = (n - less) / np.maximum(total, 1)[context] + rest[context] * chance[counts.suffix(k)]
@@ -56,34 +56,37 @@ class KneserNey:
         self.tree = ByteTree(counts, cost, escape)
 
     def nats(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Summed cost and bytes of each text."""
+        """Summed cost under every model, and bytes, of each text."""
         data, starts = utf8_bytes(texts)
-        return self.tree.costs(data, starts)[:, 0], np.diff(starts)
+        return self.tree.costs(data, starts), np.diff(starts)
 
 
-def split_trusted(trusted: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[DataFrame, DataFrame]:
-    """About ``sample_docs`` ids to train on, half of all at most, and the rest to set thresholds by."""
-    share = min(sample_docs / max(trusted.count(), 1), 0.5)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return trusted.where(draw < share), trusted.where(draw >= share)
+def half(doc_id: Column) -> Column:
+    """0 or 1, by a hash of the id."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2))
 
 
-def train_on_trusted(docs: DataFrame, chosen: DataFrame) -> KneserNey | None:
-    """The model of the documents whose doc_id is in ``chosen``, a bounded set; None if there is no text."""
-    texts = docs.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen), "doc_id", "left_semi")
-    counts = NgramCounts(count_ngrams(texts.select(F.lit("trusted").alias("model"), "text"), ORDER), ORDER)
-    return KneserNey(counts) if counts.models else None
+def train_on_trusted(docs: DataFrame, trusted: DataFrame) -> KneserNey | None:
+    """Models of all documents whose doc_id is in ``trusted``, of half 0 and of half 1; None if a half has no text."""
+    ids = F.broadcast(trusted) if trusted.count() <= BROADCAST_IDS else trusted
+    texts = docs.where(F.length("text") > 0).join(ids, "doc_id", "left_semi")
+    counts = NgramCounts(count_ngrams(texts.select(half(F.col("doc_id")).cast("string").alias("model"), "text"), ORDER), ORDER)
+    if len(counts.models) < 2:
+        return None
+    counts.counts = [np.column_stack([n.sum(axis=1), n]) for n in counts.counts]
+    return KneserNey(counts)
 
 
 def text_cost(spark: SparkSession, text: Column, model: KneserNey) -> Column:
-    """A struct of nats and bytes for each whole text."""
+    """A struct for each whole text: nats under the model of all trusted text, by_half under those of its halves, and bytes."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("nats double, bytes long")
+    @F.arrow_udf("nats double, by_half array<double>, bytes long")
     def cost(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             nats, sizes = shared.value.nats(batch)
-            yield pa.StructArray.from_arrays([pa.array(nats), pa.array(sizes)], names=["nats", "bytes"])
+            by_half = pa.ListArray.from_arrays(np.arange(0, 2 * len(nats) + 1, 2, dtype=np.int32), nats[:, 1:].ravel())
+            yield pa.StructArray.from_arrays([pa.array(nats[:, 0]), by_half, pa.array(sizes)], names=["nats", "by_half", "bytes"])
 
     return cost(text)
 
@@ -108,19 +111,20 @@ class QualityClassifier:
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> tuple[QualityClassifier, DataFrame | None]:
-    """Train on a sample of the trusted documents and set thresholds by all others.
+    """Train on all trusted documents and set thresholds by what each would cost if it had not been among them.
 
     ``docs`` needs doc_id, text and lang; ``labels`` needs doc_id and quality, where
     1 marks trusted text and 0 bad text. Also returns the cost of every document, which the
     thresholds needed anyway: doc_id, lang and cost. With too little
     trusted text there is no model, and everything that has text passes.
     """
-    chosen, others = split_trusted(labels.where("quality = 1").select("doc_id").distinct())
-    model = train_on_trusted(docs, chosen)
+    trusted = labels.where("quality = 1").select("doc_id").distinct()
+    model = train_on_trusted(docs, trusted)
     if model is None:
         return QualityClassifier(None, {}), None
     costs = materialize(docs.select("doc_id", "lang", text_cost(docs.sparkSession, F.col("text"), model).alias("cost")))
-    known = costs.join(others, "doc_id").where("cost.bytes > 0")
+    unseen = F.col("cost.by_half")[1 - half(F.col("doc_id"))]
+    known = costs.join(trusted, "doc_id").where("cost.bytes > 0").withColumn("cost", F.struct(unseen.alias("nats"), "cost.bytes"))
     mean = F.sum("cost.nats") / F.sum("cost.bytes")
     means = known.rollup("lang").agg(mean.alias("mean"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
     # Row by row: the overall figures, then those of the most frequent languages.

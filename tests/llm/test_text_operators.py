@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagwright.llm import (
     byte_bpe,
+    byte_ngrams,
     components,
     decontamination,
     language_id,
@@ -164,6 +165,27 @@ def test_kneser_ney_sums_to_one_and_tells_junk(spark, sf001):
     assert quality.keep_good(docs_of(spark, ["a", None, ""]), labels.limit(0)).count() == 1
 
 
+def test_quality_model_counts_every_trusted_document(spark):
+    # Made-up texts, more of them than any bound on training documents, and a long one.
+    docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text")).unionByName(docs_of(spark, ["xy" * 30_000]).selectExpr("-1L doc_id", "text"))
+    model = quality.train_on_trusted(docs, docs.select("doc_id"))
+    counts = NgramCounts(count_ngrams(docs.select(F.lit("all").alias("model"), "text"), quality.ORDER), quality.ORDER)
+    assert counts.counts[1][:, 0].tolist() == [7000, 7000, 30_000, 30_000]
+    asked = pa.array(["abab", "xyxy", "ba", "q"])
+    assert np.allclose(model.nats(asked)[0][:, 0], quality.KneserNey(counts).nats(asked)[0][:, 0])
+
+
+def test_ngrams_across_blocks_are_counted_once():
+    texts = ["abcabcab", "", "a", "bc", "été abc"]
+    data, starts = byte_ngrams.utf8_bytes(pa.array(texts))
+    found = Counter()
+    for a in range(0, len(data), 3):
+        for size, grams, n in byte_ngrams.block_ngrams(data, starts, a, min(a + 3, len(data)), 4):
+            found.update({(size, int(g)): int(c) for g, c in zip(grams, n)})
+    want = Counter((k, int.from_bytes(t.encode()[i : i + k])) for t in texts for k in range(1, 5) for i in range(len(t.encode()) - k + 1))
+    assert found == want
+
+
 def test_limits_let_little_labelled_junk_pass(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     kept = quality.keep_good(docs, labels).join(labels, "doc_id").groupBy("quality").count().collect()
