@@ -1,8 +1,12 @@
 """Whole jobs: multi-date and multi-segment runs equal runs applied in turn."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows
+from helpers import fact, facts_df, rows, rule, rule_tables
+from tagwright.operators import profiles as P
 from tagwright.operators import sinks as S
 from tagwright.operators.audiences import audience_sizes
 from tagwright.plans import daily as D
@@ -161,3 +165,24 @@ def test_audience_changes_lead_from_one_delivery_to_the_next(spark, sf001):
     profile = jobs.audience_profile(spark, sf001).collect()
     assert {r["audience_id"] for r in profile} <= {a for a, n in sizes[1].items() if n}
     assert all(abs(r["share"] - r["customers"] / sizes[1][r["audience_id"]]) < 1e-12 for r in profile)
+
+
+@pytest.mark.parametrize("table, column", [("profile", "town"), ("metric", "g.k.day_indx_val.current")])
+def test_merged_values_equal_a_merge_of_all_rows(spark, table, column):
+    """Customers have repeated and partly empty profile rows; in the second case a column is named like a metric."""
+    registry = [("0", "facts", "", s, "20", "prod_grp_id") for s in ("1100", "2000")]
+    registry += [("0", table, "", "1100", "10", None), ("0", "common", "", "", "10", None)]
+    rules = [rule("day_indx_val", "k", "g", "10", segment=s) for s in ("1100", "2000")]
+    rules += [rule(column, "", "", "10", table), rule("n", "", "", "10", "common", ""), rule("absent", "", "", "10", "common", "")]
+    tables = {
+        "facts": facts_df(spark, [fact("2026-12-28", "1", "g", "k", "5"), fact("2026-12-28", "4", "g", "k", "6")]),
+        table: spark.createDataFrame([("1", "b"), ("1", "a"), ("2", ""), ("2", None), (None, "c")], f"gu_indv_id string, `{column}` string"),
+        "common": spark.createDataFrame([("1", 9), ("1", 10), ("3", None)], "gu_indv_id string, n int"),
+    }
+    run = D.Run(spark, tables.__getitem__, rule_tables(spark, rules, registry), facts_table="facts")
+    segments, day = ["1100", "2000"], dt.date(2026, 12, 28)
+    columns = ("run_segment", "as_of", "entity_id", "name", "value")
+    expected = P.merge_metrics(D.metric_set(run, "0", segments, day), D.attribute_set(run, "0", segments), [day])
+    found = rows(D.merged_set(run, "0", segments, day), *columns)
+    assert found == rows(expected, *columns)
+    assert ("1100", day, 1, f"{table}.{column}", "b") in found and ("2000", day, 1, "common.n", "9") in found

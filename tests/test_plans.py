@@ -32,3 +32,9 @@ def test_all_metrics_come_from_one_fact_scan_and_hash_aggregation(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert plan.count("FileScan parquet") == 1
         assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_the_merge_sorts_profile_rows_and_not_their_attributes(spark, sf001):
+    plan = _plan(jobs.merge_metrics(spark, sf001))
+    assert "Sort" not in plan[: plan.index("Generate")]
+    assert "SortAggregate" in plan[plan.index("Generate") :]
