@@ -92,3 +92,12 @@ def test_rows_are_sorted_by_what_tells_customers_apart(spark, tmp_path):
     for df, first in (merged, "entity_id"), (tags, "entity_id"), (cells, "entity_id"), (store.upsert(cell), "substring"):
         orders = re.findall(r"Sort \[(\w+)", df._jdf.queryExecution().executedPlan().toString())
         assert orders and all(order in (first, "_groupingexpression") for order in orders)
+
+
+def test_cells_of_several_writes_are_sorted_once(spark, tmp_path):
+    store = S.CellStore(spark, f"{tmp_path}/cells")
+    for value in "old", "new":
+        cells = store.upsert(spark.createDataFrame([("000000000000000A", "cf", "q", value)], S.CELL_SCHEMA))
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert rows(cells, "row_key", "qualifier", "value") == [("000000000000000A", "q", "new")]
