deliver_audience_changes: merge attributes without sorting each of them

Symptom: Merging sorted a row for every attribute, customer, segment and date, before and after a shuffle, which spills on large tables.
Evidence: the profiler's small input (0.01 GB) showed 875,270 rows sorted and shuffled for the merge, and the merge done twice.
Fix: Profile rows are reduced to one per customer while they are wide. Where no names collide, the merge then has nothing to compare and no longer sorts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1286 -> 999 s, shuffle 5.63 -> 2.21 GB, spill 0.88 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 5696 -> 4365 s, shuffle 31.12 -> 12.01 GB, spill 5.88 -> 3.88 GB, read 5.25 -> 5.25 GB, longest task 67 -> 94 s, peak JVM execution memory of a task 2919 -> 1074 MB; with hot keys, at 1 GB of input CPU 1301 -> 1026 s, shuffle 5.58 -> 2.17 GB, spill 0.88 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -82,19 +82,33 @@ def flatten_table(profile: DataFrame, table: str, columns: Iterable[str]) -> Dat
     )
 
 
+def greatest_texts(profile: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row per customer with the chosen columns as text; of repeated rows, the greatest text of each column."""
+    wanted = {c.lower() for c in columns}
+    texts = [
+        F.max(render_attribute(F.col(f"`{f.name}`"), f.dataType)).alias(f.name)
+        for f in profile.schema.fields
+        if f.name.lower() in wanted and f.name != "entity_id"
+    ]
+    return profile.groupBy("entity_id").agg(*texts) if texts else profile.select("entity_id")
+
+
 def flatten_attributes(
     read: TableSource,
     resolved: DataFrame,
     hint: Hint,
     tables: Iterable[str] | None = None,
     distinct: bool = True,
+    greatest: bool = False,
 ) -> DataFrame:
     """Long-form attributes of every run segment from the attribute rules.
 
     Each rule applies to the table it names. Rules whose registry segment is
     '' come from the common profile (merge priority 3), the rest from the
     segment's own profile (priority 2). Output: run_segment, entity_id, name,
-    value, priority.
+    value, priority. With ``greatest``, only the row that :func:`merge_metrics` would
+    choose of a customer's values of one column; profile rows are reduced for it before
+    they are flattened.
     """
     rules = attribute_rules(resolved)
     if tables is not None:
@@ -105,7 +119,8 @@ def flatten_attributes(
     spark = resolved.sparkSession
     if not wanted:
         return spark.createDataFrame([], LONG_SCHEMA)
-    parts = [flatten_table(scan_profile(read(t)), t, cols) for t, cols in sorted(wanted.items())]
+    reduce_rows = greatest_texts if greatest else lambda profile, columns: profile
+    parts = [flatten_table(reduce_rows(scan_profile(read(t)), cols), t, cols) for t, cols in sorted(wanted.items())]
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
@@ -114,6 +129,8 @@ def flatten_attributes(
         "run_segment",
         F.when(F.col("segment") == "", PRIORITY_COMMON).otherwise(PRIORITY_SEGMENT).alias("priority"),
     ).distinct()
+    if greatest:
+        routes = routes.groupBy("name", "run_segment").agg(F.max("priority").alias("priority"))
     out = long.join(hint(routes), "name").select(
         "run_segment", "entity_id", "name", "value", F.col("priority").cast("int")
     )
@@ -183,13 +200,14 @@ def attach_dates(df: DataFrame, dates: Iterable) -> DataFrame:
     return df.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in ds])))
 
 
-def merge_metrics(metrics: DataFrame, attrs: DataFrame, dates: Iterable) -> DataFrame:
+def merge_metrics(metrics: DataFrame, attrs: DataFrame, dates: Iterable, rivals: bool = True) -> DataFrame:
     """One value per (run_segment, as_of, entity_id, name) over all sources.
 
     Customers found in only one input survive. On equal keys the common
     profile beats the segment profile, which beats fact metrics; within one
     source the greatest value text wins. Rows are sorted by the customer first,
-    which tells most of them apart at once.
+    which tells most of them apart at once. Without ``rivals``, that is if no two rows
+    can have the same keys, nothing is compared and so nothing is sorted.
     """
     facts_part = metrics.select(
         "run_segment", "as_of", "entity_id", "name", "value", F.lit(PRIORITY_FACTS).alias("priority")
@@ -197,9 +215,11 @@ def merge_metrics(metrics: DataFrame, attrs: DataFrame, dates: Iterable) -> Data
     attr_part = attach_dates(attrs, dates).select(
         "run_segment", "as_of", "entity_id", "name", "value", "priority"
     )
+    both = facts_part.unionByName(attr_part)
+    if not rivals:
+        return both.drop("priority")
     return (
-        facts_part.unionByName(attr_part)
-        .groupBy("entity_id", "as_of", "name", "run_segment")
+        both.groupBy("entity_id", "as_of", "name", "run_segment")
         .agg(F.max_by("value", F.struct("priority", "value")).alias("value"))
         .select("run_segment", "as_of", "entity_id", "name", "value")
     )

@@ -126,9 +126,9 @@ def metric_set(run: Run, category: str, segments, first, last=None, modes=M.EMIT
     return M.compute_metrics(run.facts(first, last), resolved, first, last, modes=modes, hint=run.hint)
 
 
-def attribute_set(run: Run, category: str, segments, distinct: bool = False) -> DataFrame:
+def attribute_set(run: Run, category: str, segments, distinct: bool = False, greatest: bool = False) -> DataFrame:
     """Rule-selected profile attributes (run_segment, entity_id, name, value, priority)."""
-    return P.flatten_attributes(run.read, run.resolved(category, segments), run.hint, distinct=distinct)
+    return P.flatten_attributes(run.read, run.resolved(category, segments), run.hint, distinct=distinct, greatest=greatest)
 
 
 def merged_parts(run: Run, category: str, segments, first, last=None) -> tuple[DataFrame, DataFrame]:

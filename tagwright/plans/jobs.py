@@ -432,7 +432,9 @@ def _tags_of_segments(spark, source_dir, segments, *dates) -> DataFrame:
     """The tag sets of all segments on the given work dates, stored as several steps read them."""
     run, days = _run(spark, source_dir), [M.as_date(d) for d in dates]
     metrics = D.metric_set(run, CATEGORY, segments, min(days), max(days)).where(F.col("as_of").isin(*days))
-    return _stored(D.tag_set(run, P.merge_metrics(metrics, D.attribute_set(run, CATEGORY, segments), days)))
+    attributes = D.attribute_set(run, CATEGORY, segments, greatest=True)
+    rivals = P.names_collide(P.attribute_routes(run.resolved(CATEGORY, segments)))
+    return _stored(D.tag_set(run, P.merge_metrics(metrics, attributes, days, rivals)))
 
 
 def audience_profile(spark: SparkSession, source_dir: str, as_of=AS_OF, segments=SEGMENTS_ALL) -> DataFrame:

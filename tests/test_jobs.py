@@ -186,3 +186,6 @@ def test_merged_values_equal_a_merge_of_all_rows(spark, table, column):
     found = rows(D.merged_set(run, "0", segments, day), *columns)
     assert found == rows(expected, *columns)
     assert ("1100", day, 1, f"{table}.{column}", "b") in found and ("2000", day, 1, "common.n", "9") in found
+    rivals = P.names_collide(P.attribute_routes(run.resolved("0", segments)))
+    greatest = D.attribute_set(run, "0", segments, greatest=True)
+    assert rows(P.merge_metrics(D.metric_set(run, "0", segments, day), greatest, [day], rivals), *columns) == found

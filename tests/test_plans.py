@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from tagwright.operators import profiles as P
+from tagwright.plans import daily as D
 from tagwright.plans import jobs
 
 
@@ -38,3 +40,11 @@ def test_the_merge_sorts_profile_rows_and_not_their_attributes(spark, sf001):
     plan = _plan(jobs.merge_metrics(spark, sf001))
     assert "Sort" not in plan[: plan.index("Generate")]
     assert "SortAggregate" in plan[plan.index("Generate") :]
+
+
+def test_attributes_without_rivals_are_merged_unsorted(spark, sf001):
+    run, days = D.Run.from_folder(spark, sf001), ["2026-12-21", "2026-12-28"]
+    attributes = D.attribute_set(run, "0", jobs.SEGMENTS_ALL, greatest=True)
+    plan = _plan(P.merge_metrics(D.metric_set(run, "0", jobs.SEGMENTS_ALL, *days), attributes, days, rivals=False))
+    assert "Sort" not in plan[: plan.index("Generate")]
+    assert "SortAggregate" in plan[plan.index("Generate") :]
