@@ -189,3 +189,45 @@ def test_merged_values_equal_a_merge_of_all_rows(spark, table, column):
     rivals = P.names_collide(P.attribute_routes(run.resolved("0", segments)))
     greatest = D.attribute_set(run, "0", segments, greatest=True)
     assert rows(P.merge_metrics(D.metric_set(run, "0", segments, day), greatest, [day], rivals), *columns) == found
+
+
+@pytest.fixture
+def counted_run(spark):
+    """A run over small tables of two segments, and the number of rows read of each table so far."""
+    registry = [("0", "facts", "", s, "20", "prod_grp_id") for s in ("1100", "2000")]
+    registry += [("0", "profile", "", "1100", "10", None), ("0", "common", "", "", "10", None)]
+    rules = [rule("day_indx_val", "k", "g", "10", segment=s) for s in ("1100", "2000")]
+    rules += [rule("town", "", "", "10", "profile"), rule("n", "", "", "10", "common", "")]
+    mapping = [("t", "profile.town", 1, "R"), ("t", "common.n", 1, "R"), ("t", "common.n", 2, "R")]
+    tables = {
+        "facts": facts_df(spark, [fact("2026-12-28", "1", "g", "k", "5"), fact("2026-12-28", "4", "g", "k", "6")]),
+        "profile": spark.createDataFrame([("1", "b"), ("1", "a"), ("2", ""), ("2", None), (None, "c")], "gu_indv_id string, town string"),
+        "common": spark.createDataFrame([("1", 9), ("1", 10), ("3", None)], "gu_indv_id string, n int"),
+    }
+    read = {name: spark.sparkContext.accumulator(0) for name in tables}
+
+    def source(name):
+        def count(batches):
+            for batch in batches:
+                read[name].add(batch.num_rows)
+                yield batch
+
+        return tables[name].mapInArrow(count, tables[name].schema)
+
+    rule_side = rule_tables(spark, rules, registry, mapping, [("R", "", "10")], [("R", 1, "0"), ("R", 2, "9")])
+    return D.Run(spark, source, rule_side, facts_table="facts"), read
+
+
+READ_ONCE = {"facts": 2, "profile": 5, "common": 3}
+
+
+def test_a_refresh_reads_each_table_once(spark, counted_run):
+    run, read = counted_run
+    stores = D.Stores.fresh(spark, "test-read-once")
+    D.refresh_segment_profiles(run, "2026-12-28", "0", "1100", stores).release()
+    assert {name: n.value for name, n in read.items()} == READ_ONCE
+    assert rows(S.cells_to_long(stores.all_cells()), "entity_id", "name", "value") == [
+        (1, "common.n", "9"), (1, "ctgy_1", "Not numeric -> b"), (1, "ctgy_2", "201"),
+        (1, "metric.g.k.day_indx_val.current", "5.00"), (1, "profile.town", "b"),
+        (3, "common.n", "0"), (3, "ctgy_1", "102"), (3, "ctgy_2", "202"), (4, "metric.g.k.day_indx_val.current", "6.00"),
+    ]
