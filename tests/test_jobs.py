@@ -231,3 +231,14 @@ def test_a_refresh_reads_each_table_once(spark, counted_run):
         (1, "metric.g.k.day_indx_val.current", "5.00"), (1, "profile.town", "b"),
         (3, "common.n", "0"), (3, "ctgy_1", "102"), (3, "ctgy_2", "202"), (4, "metric.g.k.day_indx_val.current", "6.00"),
     ]
+
+
+def test_segments_refreshed_at_once_read_each_table_once(spark, counted_run):
+    run, read = counted_run
+    once, turn = D.Stores.fresh(spark, "test-shared"), D.Stores.fresh(spark, "test-turn")
+    D.refresh_segments_concurrently(run, "2026-12-28", "0", ["1100", "2000"], once)
+    assert {name: n.value for name, n in read.items()} == READ_ONCE
+    for segment in "1100", "2000":
+        D.refresh_segment_profiles(run, "2026-12-28", "0", segment, turn).release()
+    assert rows(once.metric_cells.read(), *CELL) == rows(turn.metric_cells.read(), *CELL)
+    assert rows(once.bitmaps.read(), *BITS) == rows(turn.bitmaps.read(), *BITS)
